@@ -1,0 +1,41 @@
+-- Feed sessions per age group and first navigation step.
+WITH ev AS (
+    SELECT DISTINCT b.user_dim.user_id AS user_id, p.value.int_value AS session, e.name AS event_name,
+           e.timestamp_micros AS us
+    FROM app_events b, unnest(b.event_dim) AS t(e), unnest(e.params) AS u(p)
+    WHERE b.shard BETWEEN '$start' AND '$end' AND e.name IN ($navigation) AND p.key = 'ga_session_id'
+      AND b.user_dim.user_id IS NOT NULL
+),
+marked AS (
+    SELECT *,
+           lead(1) OVER w IS NULL OR lead(event_name) OVER w IS DISTINCT FROM event_name AS keep
+    FROM ev
+    WINDOW w AS (PARTITION BY user_id, session ORDER BY us ASC NULLS FIRST, event_name ASC NULLS FIRST)
+),
+ages AS (
+    SELECT user_id, $year - CAST(birthyear AS BIGINT) + 1 AS kr_age
+    FROM (SELECT DISTINCT user_id, string_value AS birthyear FROM user_profiles WHERE key = 'birthyear')
+),
+grp AS (
+    SELECT user_id,
+           CASE WHEN kr_age <= 19 THEN '10~19' WHEN kr_age <= 21 THEN '20~21' WHEN kr_age <= 23 THEN '22~23'
+                WHEN kr_age <= 26 THEN '24~26' WHEN kr_age <= 29 THEN '27~29' ELSE '30+' END AS age_group
+    FROM ages WHERE kr_age >= 10
+),
+labelled AS (
+    SELECT g.age_group, m.user_id, m.session, m.us, m.event_name
+    FROM marked m JOIN grp g ON g.user_id = m.user_id
+    WHERE m.keep
+),
+steps AS (
+    SELECT *,
+           lead(event_name, 1) OVER w AS next_action1, lead(event_name, 2) OVER w AS next_action2,
+           lead(event_name, 3) OVER w AS next_action3, lead(event_name, 4) OVER w AS next_action4,
+           lead(event_name, 5) OVER w AS next_action5, lead(event_name, 6) OVER w AS next_action6,
+           row_number() OVER w AS rn
+    FROM labelled
+    WINDOW w AS (PARTITION BY user_id, session ORDER BY us ASC NULLS FIRST, event_name ASC NULLS FIRST, age_group ASC)
+)
+SELECT age_group, event_name, count(us) AS cnt
+FROM steps WHERE rn = 1
+GROUP BY age_group, event_name
