@@ -101,10 +101,10 @@ def follow_up_rates(user_events: DataFrame, names: Sequence[str], lo=None, hi=No
     nxt = attach_next(rows, ["user_id"], ["timestamp_micros", "event_name"], ["event_name"],
                       time_bucket("timestamp_micros"), names=["next_name"])
     weekly = nxt.select(week_start("timestamp_micros").alias("event_week"), "user_id", "next_name")
-    users = weekly.groupBy("event_week", "user_id").agg().groupBy("event_week").agg(
-        F.count(F.lit(1)).alias("users"))
+    users = (weekly.select("event_week", "user_id").distinct()
+             .groupBy("event_week").agg(F.count(F.lit(1)).alias("users")))
     followers = (weekly.where(F.col("next_name").isNotNull())
-                 .groupBy("event_week", F.col("next_name").alias("action"), "user_id").agg()
+                 .select("event_week", F.col("next_name").alias("action"), "user_id").distinct()
                  .groupBy("event_week", "action").agg(F.count(F.lit(1)).alias("followers")))
     grid = users.select("event_week", "users", F.explode(F.array(*[F.lit(n) for n in names])).alias("action"))
     out = grid.join(followers, ["event_week", "action"], "left")

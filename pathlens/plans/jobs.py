@@ -17,6 +17,14 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pathlens.functions.clock import parse_date, utc_wall
+from pathlens.functions.lists import ACTIVITY_EVENTS, ENGAGEMENT_EVENTS, NAVIGATION_EVENTS
+from pathlens.operators import cohorts as _cohorts
+from pathlens.operators import events as _events
+from pathlens.operators import follow_up as _follow
+from pathlens.operators import growth as _growth
+from pathlens.operators import paths as _paths
+from pathlens.operators import segments as _segments
 from pathlens.plans import reports
 from pathlens.sources.scan import Tables
 
@@ -93,3 +101,125 @@ def wau_by_age_segmented_dormant(spark: SparkSession, folder: str, start=DEFAULT
                                  as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(folder)
     return reports.wau_by_age_segmented_dormant(t.user_events(spark), t.user_profiles(spark), start, end, as_of)
+
+
+# --- building blocks, runnable on their own --------------------------------------------------
+
+# Entry step and prefix used by the path drill-down jobs when none is given.
+DEFAULT_ENTRY = "visit_hot_feed"
+DEFAULT_PREFIX = ("visit_hot_feed", "visit_new_feed")
+
+
+def unnest_events(spark: SparkSession, folder: str) -> DataFrame:
+    return _events.unnest_events(Tables(folder).app_events(spark))
+
+
+def unnest_params(spark: SparkSession, folder: str) -> DataFrame:
+    return _events.unnest_params(Tables(folder).app_events(spark))
+
+
+def session_events(spark: SparkSession, folder: str, names=None, lo=None, hi=None) -> DataFrame:
+    return _events.session_events(Tables(folder).app_events(spark), names, lo, hi)
+
+
+def signup_cohort(spark: SparkSession, folder: str, lo=DEFAULT_START, hi=DEFAULT_END) -> DataFrame:
+    return _cohorts.signup_cohort(Tables(folder).new_users(spark), lo, hi)
+
+
+def birthyear_values(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _segments.birthyear_values(Tables(folder).user_profiles(spark), as_of)
+
+
+def age_groups_feed(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _segments.age_groups_feed(Tables(folder).user_profiles(spark), as_of)
+
+
+def age_groups_wau(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return _segments.age_groups_wau(Tables(folder).user_profiles(spark), as_of)
+
+
+def weekly_activity(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_END,
+                    names=ACTIVITY_EVENTS) -> DataFrame:
+    return _growth.weekly_activity(Tables(folder).user_events(spark), start, end, names)
+
+
+def first_active_week(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_END,
+                      names=ACTIVITY_EVENTS) -> DataFrame:
+    return _growth.first_active_week(Tables(folder).user_events(spark), start, end, names)
+
+
+def growth_accounting(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_END,
+                      names=ACTIVITY_EVENTS) -> DataFrame:
+    rows = _growth.activity_rows(Tables(folder).user_events(spark), start, end, names)
+    return _growth.growth_accounting(rows).orderBy("week")
+
+
+def adjacent_week_pairs(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_END,
+                        names=ACTIVITY_EVENTS) -> DataFrame:
+    rows = _growth.activity_rows(Tables(folder).user_events(spark), start, end, names)
+    return _growth.adjacent_week_pairs(rows)
+
+
+def next_event_pairs(spark: SparkSession, folder: str, names=NAVIGATION_EVENTS, lo=DEFAULT_START,
+                     hi=DEFAULT_END) -> DataFrame:
+    return _follow.next_event_pairs(Tables(folder).user_events(spark), names, lo, hi)
+
+
+def follow_up_rates(spark: SparkSession, folder: str, names=NAVIGATION_EVENTS, lo=DEFAULT_START,
+                    hi=DEFAULT_END) -> DataFrame:
+    return _follow.follow_up_rates(Tables(folder).user_events(spark), names, lo, hi)
+
+
+def _session_events_us(spark, folder, names, lo, hi):
+    return _events.session_events_us(Tables(folder).app_events(spark), names, lo, hi)
+
+
+def collapse_repeats(spark: SparkSession, folder: str, names=None, lo=None, hi=None) -> DataFrame:
+    return _events.with_event_time(_paths.collapse_repeats(_session_events_us(spark, folder, names, lo, hi)))
+
+
+def session_paths(spark: SparkSession, folder: str, names=None, lo=None, hi=None) -> DataFrame:
+    return _paths.format_paths(_paths.session_paths_us(_session_events_us(spark, folder, names, lo, hi)))
+
+
+def session_paths_padded(spark: SparkSession, folder: str, names=None, lo=None, hi=None) -> DataFrame:
+    paths = _paths.session_paths_us(_session_events_us(spark, folder, names, lo, hi))
+    return _paths.format_paths(paths, pad=_paths.PAD, steps=False, rn=True)
+
+
+def entry_event_counts(spark: SparkSession, folder: str, names=None, lo=None, hi=None) -> DataFrame:
+    return _paths.entry_event_counts(session_paths(spark, folder, names, lo, hi))
+
+
+def next_step_counts(spark: SparkSession, folder: str, entry: str = DEFAULT_ENTRY, names=NAVIGATION_EVENTS,
+                     lo=None, hi=None) -> DataFrame:
+    return _paths.next_step_counts(session_paths(spark, folder, names, lo, hi), entry)
+
+
+def path_drilldown(spark: SparkSession, folder: str, prefix=DEFAULT_PREFIX, names=NAVIGATION_EVENTS,
+                   lo=None, hi=None) -> DataFrame:
+    return _paths.path_drilldown(session_paths(spark, folder, names, lo, hi), prefix)
+
+
+def retained_users(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_COHORT_END,
+                   ret: str = reports.RETURN_EVENT) -> DataFrame:
+    t = Tables(folder)
+    cohort = _cohorts.signup_cohort(t.new_users(spark), start, end)
+    return _cohorts.retained_users(cohort, t.user_events(spark), parse_date(start),
+                                   parse_date(end) + _dt.timedelta(days=14), ret)
+
+
+def week0_events(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_COHORT_END,
+                 names=ENGAGEMENT_EVENTS) -> DataFrame:
+    t = Tables(folder)
+    cohort = _cohorts.signup_cohort(t.new_users(spark), start, end)
+    events = _events.session_events_us(t.app_events(spark), names, parse_date(start),
+                                       parse_date(end) + _dt.timedelta(days=7))
+    events = events.withColumn("event_time", utc_wall("us")).drop("us")
+    return _cohorts.events_since_signup(events, cohort, 0, _cohorts.WEEK_HOURS, clock="event_time")
+
+
+def exclude_cohort(spark: SparkSession, folder: str, end=DEFAULT_END, days: int = 28,
+                   names=ENGAGEMENT_EVENTS) -> DataFrame:
+    t = Tables(folder)
+    return reports.existing_user_session_events(t.app_events(spark), t.new_users(spark), end, days, names)

@@ -39,7 +39,7 @@ from pathlens.operators.cohorts import (
     retained_users,
     signup_cohort,
 )
-from pathlens.operators.events import session_event_rows, session_events_us
+from pathlens.operators.events import session_event_rows, session_events_us, with_event_time
 from pathlens.operators.growth import (
     GROWTH_COLUMNS,
     activity_rows,
@@ -92,6 +92,11 @@ def existing_user_paths(app_events: DataFrame, new_users: DataFrame, end, days:
     The window is the Seoul wall clock from ``end - days`` 00:00 to ``end``
     00:00, both included; shards of the same days are read from both tables.
     """
+    events = _existing_user_events_us(app_events, new_users, end, days, names)
+    return format_paths(session_paths_us(events), pad=pad, steps=False, rn=True)
+
+
+def _existing_user_events_us(app_events: DataFrame, new_users: DataFrame, end, days: int, names) -> DataFrame:
     hi = parse_datetime(parse_date(end))
     lo = hi - _dt.timedelta(days=days)
     cohort = signup_cohort(new_users, lo, hi)
@@ -99,8 +104,13 @@ def existing_user_paths(app_events: DataFrame, new_users: DataFrame, end, days:
     local_us = F.col("us") + F.lit(SEOUL_OFFSET_HOURS * MICROS_PER_HOUR)
     rows = rows.where(local_us.between(naive_micros(lo), naive_micros(hi)))
     events = rows.select("user_id", "session", "event_name", "us").distinct()
-    events = exclude_cohort(events, cohort)
-    return format_paths(session_paths_us(events), pad=pad, steps=False, rn=True)
+    return exclude_cohort(events, cohort)
+
+
+def existing_user_session_events(app_events: DataFrame, new_users: DataFrame, end, days: int = 28,
+                                 names=ENGAGEMENT_EVENTS) -> DataFrame:
+    """Engagement session events of the last ``days`` days by users outside that period's signups."""
+    return with_event_time(_existing_user_events_us(app_events, new_users, end, days, names))
 
 
 def retained_new_user_paths(app_events: DataFrame, user_events: DataFrame, new_users: DataFrame, start, end,

@@ -70,6 +70,28 @@ def _defaults() -> dict:
         "feed_paths_by_age": period,
         "feed_paths_latest_age": period,
         "entry_event_counts_by_age": period,
+        "unnest_events": {},
+        "unnest_params": {},
+        "session_events": {},
+        "signup_cohort": dict(start=j.DEFAULT_START, end=j.DEFAULT_END),
+        "birthyear_values": dict(as_of=j.DEFAULT_AS_OF),
+        "age_groups_feed": dict(as_of=j.DEFAULT_AS_OF),
+        "age_groups_wau": dict(as_of=j.DEFAULT_AS_OF),
+        "weekly_activity": period,
+        "first_active_week": period,
+        "growth_accounting": period,
+        "adjacent_week_pairs": period,
+        "next_event_pairs": period,
+        "follow_up_rates": period,
+        "collapse_repeats": {},
+        "session_paths": {},
+        "session_paths_padded": {},
+        "entry_event_counts": {},
+        "next_step_counts": dict(entry=j.DEFAULT_ENTRY),
+        "path_drilldown": dict(prefix1=j.DEFAULT_PREFIX[0], prefix2=j.DEFAULT_PREFIX[1]),
+        "retained_users": cohort,
+        "week0_events": cohort,
+        "exclude_cohort": last28,
     }
 
 
