@@ -1,0 +1,30 @@
+-- Feed-to-feed moves inside sessions per age group.
+WITH ev AS (
+    SELECT DISTINCT b.user_dim.user_id AS user_id, p.value.int_value AS session, e.name AS event_name,
+           e.timestamp_micros AS us
+    FROM app_events b, unnest(b.event_dim) AS t(e), unnest(e.params) AS u(p)
+    WHERE p.key = 'ga_session_id' AND e.name IN ($navigation) AND b.shard BETWEEN '$start' AND '$end' AND b.user_dim.user_id IS NOT NULL
+),
+marked AS (
+    SELECT *, lead(1) OVER w IS NULL OR lead(event_name) OVER w IS DISTINCT FROM event_name AS keep
+    FROM ev
+    WINDOW w AS (PARTITION BY user_id, session ORDER BY us ASC NULLS FIRST, event_name ASC NULLS FIRST)
+),
+pairs AS (
+    SELECT user_id, session, event_name AS from_event,
+           lead(event_name) OVER (PARTITION BY user_id, session ORDER BY us ASC NULLS FIRST, event_name ASC NULLS FIRST) AS to_event
+    FROM marked WHERE keep
+),
+grp AS (
+    SELECT DISTINCT user_id,
+           CASE WHEN kr_age <= 19 THEN '10~19' WHEN kr_age <= 21 THEN '20~21' WHEN kr_age <= 23 THEN '22~23'
+                WHEN kr_age <= 26 THEN '24~26' WHEN kr_age <= 29 THEN '27~29' ELSE '30+' END AS age_group
+    FROM (SELECT user_id, $year - CAST(string_value AS BIGINT) + 1 AS kr_age
+          FROM (SELECT DISTINCT user_id, string_value FROM user_profiles WHERE key = 'birthyear'))
+    WHERE kr_age >= 10
+)
+SELECT g.age_group, p.from_event, p.to_event, count(*) AS transitions,
+       count(DISTINCT (p.user_id, p.session)) AS sessions, count(DISTINCT p.user_id) AS users
+FROM pairs p JOIN grp g ON g.user_id = p.user_id
+WHERE p.to_event IS NOT NULL
+GROUP BY 1, 2, 3

@@ -25,6 +25,8 @@ from pathlens.operators import follow_up as _follow
 from pathlens.operators import growth as _growth
 from pathlens.operators import paths as _paths
 from pathlens.operators import segments as _segments
+from pathlens.plans import analytics as _analytics
+from pathlens.plans import quality as _quality
 from pathlens.plans import reports
 from pathlens.sources.scan import Tables
 
@@ -223,3 +225,99 @@ def exclude_cohort(spark: SparkSession, folder: str, end=DEFAULT_END, days: int
                    names=ENGAGEMENT_EVENTS) -> DataFrame:
     t = Tables(folder)
     return reports.existing_user_session_events(t.app_events(spark), t.new_users(spark), end, days, names)
+
+
+# --- audits and analyses ----------------------------------------------------------------------
+
+DEFAULT_TOP_K = 20
+
+
+def session_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality.session_key_audit(Tables(folder).app_events(spark))
+
+
+def multi_platform_users(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality.multi_platform_users(Tables(folder).app_events(spark))
+
+
+def event_name_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality.event_name_catalog(Tables(folder).user_events(spark))
+
+
+def profile_key_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality.profile_key_summary(Tables(folder).user_profiles(spark))
+
+
+def anonymous_event_share(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality.anonymous_event_share(Tables(folder).app_events(spark))
+
+
+def shard_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(folder)
+    return _quality.shard_lateness(t.app_events(spark), t.user_events(spark))
+
+
+def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(folder)
+    return _quality.duplicate_deliveries(t.app_events(spark), t.user_events(spark), t.new_users(spark))
+
+
+def birthyear_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality.birthyear_conflicts(Tables(folder).user_profiles(spark))
+
+
+def dedupe_user_events(spark: SparkSession, folder: str) -> DataFrame:
+    return _quality.dedupe_user_events(Tables(folder).user_events(spark))
+
+
+def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics.session_summary(Tables(folder).app_events(spark))
+
+
+def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics.daily_active_users(Tables(folder).app_events(spark))
+
+
+def cart_to_order_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    return _analytics.cart_to_order_funnel(Tables(folder).app_events(spark))
+
+
+def feed_transition_counts(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_END,
+                           as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(folder)
+    return _analytics.feed_transition_counts(t.app_events(spark), t.user_profiles(spark), NAVIGATION_EVENTS,
+                                             start, end, as_of)
+
+
+def path_prefix_counts(spark: SparkSession, folder: str, names=NAVIGATION_EVENTS, lo=None, hi=None) -> DataFrame:
+    return _analytics.path_prefix_counts(session_paths(spark, folder, names, lo, hi))
+
+
+def top_session_paths(spark: SparkSession, folder: str, k: int = DEFAULT_TOP_K, names=ENGAGEMENT_EVENTS,
+                      lo=None, hi=None) -> DataFrame:
+    return _analytics.top_session_paths(session_paths(spark, folder, names, lo, hi), k)
+
+
+def new_user_first_paths(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    t = Tables(folder)
+    return _analytics.new_user_first_paths(t.app_events(spark), t.new_users(spark), start, end)
+
+
+def hours_since_signup(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(folder)
+    return _analytics.hours_since_signup(t.user_events(spark), t.new_users(spark))
+
+
+def signup_week_retention(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    t = Tables(folder)
+    return _analytics.signup_week_retention(t.user_events(spark), t.new_users(spark), start, end)
+
+
+def stickiness_by_age(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_END,
+                      as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(folder)
+    return _analytics.stickiness_by_age(t.user_events(spark), t.user_profiles(spark), start, end, as_of)
+
+
+def growth_by_platform(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    return _analytics.growth_by_platform(Tables(folder).app_events(spark), start, end)

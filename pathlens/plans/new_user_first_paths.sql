@@ -1,0 +1,37 @@
+-- Collapsed path of each new user's first session.
+WITH signups AS (
+    SELECT CAST(id AS VARCHAR) AS user_id, epoch_us(min(created_at)) AS signup_us FROM new_users GROUP BY id
+    HAVING CAST(make_timestamp(epoch_us(min(created_at)) + 32400000000) AS DATE) BETWEEN DATE '$start_date' AND DATE '$end_date'
+),
+ev AS (
+    SELECT DISTINCT b.user_dim.user_id AS user_id, p.value.int_value AS session, e.name AS event_name,
+           e.timestamp_micros AS us
+    FROM app_events b, unnest(b.event_dim) AS t(e), unnest(e.params) AS u(p)
+    WHERE p.key = 'ga_session_id'
+),
+good AS (SELECT * FROM ev WHERE session IS NOT NULL AND us IS NOT NULL AND user_id IN (SELECT user_id FROM signups)),
+firsts AS (
+    SELECT user_id, session, start_us FROM (
+        SELECT user_id, session, min(us) AS start_us,
+               row_number() OVER (PARTITION BY user_id ORDER BY min(us), session) AS pick
+        FROM good GROUP BY 1, 2)
+    WHERE pick = 1
+),
+ev1 AS (SELECT g.* FROM good g JOIN firsts f ON f.user_id = g.user_id AND f.session = g.session),
+marked AS (
+    SELECT *, lead(1) OVER w IS NULL OR lead(event_name) OVER w IS DISTINCT FROM event_name AS keep
+    FROM ev1 WINDOW w AS (PARTITION BY user_id, session ORDER BY us ASC NULLS FIRST, event_name ASC NULLS FIRST)
+),
+steps AS (
+    SELECT user_id, session, event_name, us,
+           lead(event_name, 1) OVER w AS next_action1, lead(event_name, 2) OVER w AS next_action2, lead(event_name, 3) OVER w AS next_action3, lead(event_name, 4) OVER w AS next_action4, lead(event_name, 5) OVER w AS next_action5, lead(event_name, 6) OVER w AS next_action6,
+           row_number() OVER w AS rn
+    FROM marked WHERE keep
+    WINDOW w AS (PARTITION BY user_id, session ORDER BY us ASC NULLS FIRST, event_name ASC NULLS FIRST)
+)
+SELECT s.user_id, s.session, s.event_name, make_timestamp(s.us) AS event_time,
+       s.next_action1, s.next_action2, s.next_action3, s.next_action4, s.next_action5, s.next_action6,
+       CAST(floor((f.start_us - u.signup_us) / 60000000.0) AS BIGINT) AS minutes_from_signup
+FROM steps s JOIN firsts f ON f.user_id = s.user_id AND f.session = s.session
+JOIN signups u ON u.user_id = s.user_id
+WHERE s.rn = 1

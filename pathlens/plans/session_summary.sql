@@ -1,0 +1,16 @@
+-- Size, span, variety and collapsed length of every labelled session.
+WITH ev AS (
+    SELECT DISTINCT b.user_dim.user_id AS user_id, p.value.int_value AS session, e.name AS event_name,
+           e.timestamp_micros AS us
+    FROM app_events b, unnest(b.event_dim) AS t(e), unnest(e.params) AS u(p)
+    WHERE p.key = 'ga_session_id'
+),
+marked AS (
+    SELECT *, lead(1) OVER w IS NULL OR lead(event_name) OVER w IS DISTINCT FROM event_name AS keep
+    FROM ev
+    WINDOW w AS (PARTITION BY user_id, session ORDER BY us ASC NULLS FIRST, event_name ASC NULLS FIRST)
+)
+SELECT user_id, session, count(*) AS events, count(DISTINCT event_name) AS names,
+       make_timestamp(min(us)) AS start_time, make_timestamp(max(us)) AS end_time,
+       (max(us) - min(us)) / 1000000.0 AS duration_seconds, count(*) FILTER (WHERE keep) AS collapsed_steps
+FROM marked GROUP BY user_id, session

@@ -92,6 +92,26 @@ def _defaults() -> dict:
         "retained_users": cohort,
         "week0_events": cohort,
         "exclude_cohort": last28,
+        "session_key_audit": {},
+        "multi_platform_users": {},
+        "event_name_catalog": {},
+        "profile_key_summary": {},
+        "anonymous_event_share": {},
+        "shard_lateness": {},
+        "duplicate_deliveries": {},
+        "birthyear_conflicts": {},
+        "dedupe_user_events": {},
+        "session_summary": {},
+        "daily_active_users": {},
+        "cart_to_order_funnel": {},
+        "feed_transition_counts": period,
+        "path_prefix_counts": {},
+        "top_session_paths": dict(k=j.DEFAULT_TOP_K),
+        "new_user_first_paths": dict(start=j.DEFAULT_START, end=j.DEFAULT_END),
+        "hours_since_signup": {},
+        "signup_week_retention": dict(start=j.DEFAULT_START, end=j.DEFAULT_END),
+        "stickiness_by_age": period,
+        "growth_by_platform": dict(start=j.DEFAULT_START, end=j.DEFAULT_END),
     }
 
 
