@@ -26,9 +26,14 @@ from pathlens.operators import growth as _growth
 from pathlens.operators import paths as _paths
 from pathlens.operators import segments as _segments
 from pathlens.plans import analytics as _analytics
+from pathlens.plans import maintenance as _maintenance
 from pathlens.plans import quality as _quality
 from pathlens.plans import reports
-from pathlens.sources.scan import Tables
+from pathlens.plans import schedule as _schedule
+from pathlens.session import job_dir
+from pathlens.sources import load as _load
+from pathlens.sources.scan import Tables, table_path
+from pathlens.sources.schemas import APP_EVENTS_SCHEMA, NEW_USERS_SCHEMA, USER_EVENTS_SCHEMA, USER_PROFILES_SCHEMA
 
 DEFAULT_START = _dt.date(2025, 9, 1)
 DEFAULT_END = _dt.date(2025, 10, 26)
@@ -321,3 +326,61 @@ def stickiness_by_age(spark: SparkSession, folder: str, start=DEFAULT_START, end
 
 def growth_by_platform(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     return _analytics.growth_by_platform(Tables(folder).app_events(spark), start, end)
+
+
+# --- stored tables ----------------------------------------------------------------------------
+
+def _stored(spark: SparkSession, folder: str, name: str) -> str:
+    return job_dir(spark, folder, "tables", name)
+
+
+def load_app_events(spark: SparkSession, folder: str, shards=None, target: str | None = None) -> DataFrame:
+    target = target or _stored(spark, folder, "app_events")
+    return _load.load_table(spark, table_path(folder, "app_events"), target, APP_EVENTS_SCHEMA, shards)
+
+
+def load_user_events(spark: SparkSession, folder: str, shards=None, target: str | None = None,
+                     quarantine: str | None = None) -> DataFrame:
+    quarantine = quarantine or (f"{target}_quarantine" if target else _stored(spark, folder, "user_events_quarantine"))
+    target = target or _stored(spark, folder, "user_events")
+    return _load.load_user_events(spark, table_path(folder, "user_events"), target, quarantine,
+                                  USER_EVENTS_SCHEMA, shards)
+
+
+def load_new_users(spark: SparkSession, folder: str, shards=None, target: str | None = None) -> DataFrame:
+    target = target or _stored(spark, folder, "new_users")
+    return _load.load_table(spark, table_path(folder, "new_users"), target, NEW_USERS_SCHEMA, shards)
+
+
+def load_user_profiles(spark: SparkSession, folder: str, shards=None, target: str | None = None) -> DataFrame:
+    target = target or _stored(spark, folder, "user_profiles")
+    return _load.load_table(spark, table_path(folder, "user_profiles"), target, USER_PROFILES_SCHEMA, shards)
+
+
+def flatten_app_events(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    target = target or _stored(spark, folder, "flat_app_events")
+    return _load.store_flat_app_events(spark, Tables(folder).app_events(spark), target)
+
+
+def signup_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    return _load.signup_dimension(Tables(folder).new_users(spark))
+
+
+def event_clock(spark: SparkSession, folder: str) -> DataFrame:
+    return _load.event_clock(Tables(folder).user_events(spark))
+
+
+def merge_session_events(spark: SparkSession, folder: str, shards=None, target: str | None = None) -> DataFrame:
+    target = target or _stored(spark, folder, "session_events")
+    return _maintenance.merge_session_events(spark, Tables(folder).app_events(spark), target, shards)
+
+
+def latest_profile_values(spark: SparkSession, folder: str, shards=None, target: str | None = None) -> DataFrame:
+    target = target or _stored(spark, folder, "latest_profile_values")
+    return _maintenance.latest_profile_values(spark, Tables(folder).user_profiles(spark), target, shards)
+
+
+def scheduled_report_run(spark: SparkSession, folder: str, run_date=DEFAULT_END, output_root: str | None = None,
+                         start=None, as_of=None) -> DataFrame:
+    output_root = output_root or _stored(spark, folder, "reports")
+    return _schedule.scheduled_report_run(spark, Tables(folder), output_root, run_date, start, as_of)

@@ -112,6 +112,15 @@ def _defaults() -> dict:
         "signup_week_retention": dict(start=j.DEFAULT_START, end=j.DEFAULT_END),
         "stickiness_by_age": period,
         "growth_by_platform": dict(start=j.DEFAULT_START, end=j.DEFAULT_END),
+        "load_app_events": {},
+        "load_new_users": {},
+        "load_user_profiles": {},
+        "load_user_events": {},
+        "flatten_app_events": {},
+        "signup_dimension": {},
+        "event_clock": {},
+        "merge_session_events": {},
+        "latest_profile_values": {},
     }
 
 
