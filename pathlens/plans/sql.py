@@ -43,10 +43,15 @@ def period_params(start=None, end=None, as_of=None, **extra) -> dict:
     return p
 
 
-def job_sql(name: str, **params) -> str:
-    """The SQL of job ``name`` with its placeholders filled in."""
+def job_sql(name: str, raw: dict | None = None, **params) -> str:
+    """The SQL of job ``name`` with its placeholders filled in.
+
+    ``raw`` gives placeholder values used as they are, after the derived ones.
+    """
+    values = period_params(**params)
+    values.update(raw or {})
     with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as f:
-        return Template(f.read()).substitute(period_params(**params))
+        return Template(f.read()).substitute(values)
 
 
 def _defaults() -> dict:
