@@ -26,6 +26,8 @@ from pathlens.operators import growth as _growth
 from pathlens.operators import paths as _paths
 from pathlens.operators import segments as _segments
 from pathlens.plans import analytics as _analytics
+from pathlens.plans import approx as _approx
+from pathlens.plans import models as _models
 from pathlens.plans import maintenance as _maintenance
 from pathlens.plans import quality as _quality
 from pathlens.plans import reports
@@ -384,3 +386,48 @@ def scheduled_report_run(spark: SparkSession, folder: str, run_date=DEFAULT_END,
                          start=None, as_of=None) -> DataFrame:
     output_root = output_root or _stored(spark, folder, "reports")
     return _schedule.scheduled_report_run(spark, Tables(folder), output_root, run_date, start, as_of)
+
+
+# --- approximate variants and models ----------------------------------------------------------
+
+# Last complete week whose following week still holds activity: the churn model scores it.
+DEFAULT_CHURN_WEEK = _dt.date(2025, 10, 13)
+
+
+def approx_wau_by_age(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_END,
+                      as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(folder)
+    return _approx.approx_wau_by_age(t.user_events(spark), t.user_profiles(spark), start, end, as_of)
+
+
+def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    return _approx.approx_daily_active_users(Tables(folder).app_events(spark))
+
+
+def approx_session_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return _approx.approx_session_length_quantiles(Tables(folder).app_events(spark))
+
+
+def approx_top_paths(spark: SparkSession, folder: str, names=ENGAGEMENT_EVENTS) -> DataFrame:
+    return _approx.approx_top_paths(session_paths(spark, folder, names))
+
+
+def feed_markov_stationary(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    return _models.feed_markov_stationary(Tables(folder).app_events(spark), NAVIGATION_EVENTS, start, end)
+
+
+def order_reach_probability(spark: SparkSession, folder: str) -> DataFrame:
+    return _models.order_reach_probability(Tables(folder).app_events(spark))
+
+
+def churn_next_week_model(spark: SparkSession, folder: str, last_week=DEFAULT_CHURN_WEEK) -> DataFrame:
+    return _models.churn_next_week_model(Tables(folder).user_events(spark), last_week)
+
+
+def next_action_model(spark: SparkSession, folder: str) -> DataFrame:
+    return _models.next_action_model(Tables(folder).app_events(spark))
+
+
+def age_group_imputation(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(folder)
+    return _models.age_group_imputation(t.user_events(spark), t.user_profiles(spark), as_of)
