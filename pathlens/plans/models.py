@@ -119,40 +119,33 @@ def order_reach_probability(app_events: DataFrame, names: Sequence[str] = ENGAGE
 def _user_week_features(user_events: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per identified user and active Seoul week: features known at the end of that week.
 
-    Activity (the listed names) decides which user-weeks exist; all other
-    events of the user in the week add how busy and how recent the user was.
+    Activity (the listed names) decides which user-weeks exist; events of any
+    name count towards how many days the user was seen.  Events are reduced
+    to one row per user and week before any window, so the per-user windows
+    see at most one row per calendar week however busy the account.
     """
     timed = (user_events.where(F.col("user_id").isNotNull() & F.col("timestamp_micros").isNotNull())
              .select("user_id", "event_name", week_start("timestamp_micros").alias("week"),
                      local_date("timestamp_micros").alias("day")))
-    dow = F.datediff("day", "week")
     listed = F.col("event_name").isin(list(names))
     weekly = timed.groupBy("user_id", "week").agg(
-        F.sum(listed.cast("int")).alias("visits"),
-        F.count_distinct(F.when(listed, F.col("day"))).alias("days"),
-        F.max(F.when(listed, dow)).alias("last_dow"), F.min(F.when(listed, dow)).alias("first_dow"),
-        F.count(F.lit(1)).alias("all_events"), F.count_distinct("day").alias("all_days"),
-        F.max(dow).alias("all_last_dow")).where(F.col("visits") > 0)
+        F.sum(listed.cast("int")).alias("visits"), F.count_distinct("day").alias("all_days")
+    ).where(F.col("visits") > 0)
     w = Window.partitionBy("user_id").orderBy("week")
     past4 = Window.partitionBy("user_id").orderBy(F.col("week").cast("timestamp").cast("long")).rangeBetween(
         -21 * 86400, 0)
-    prev = F.lag("week").over(w)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    tenure = F.datediff("week", F.min("week").over(Window.partitionBy("user_id"))) / 7
     return weekly.select(
-        "user_id", "week", "visits", "days", "last_dow", "first_dow", "all_days", "all_last_dow",
-        F.log1p(F.col("visits")).alias("log_visits"), F.log1p(F.col("all_events")).alias("log_all_events"),
-        (F.count(F.lit(1)).over(upto) / (tenure + 1)).alias("active_rate"),
-        F.log1p(F.sum("visits").over(upto) / F.count(F.lit(1)).over(upto)).alias("log_visits_per_week"),
-        F.count(F.lit(1)).over(past4).alias("weeks_active_4"),
-        F.sum("visits").over(past4).alias("visits_4"),
-        F.coalesce(F.datediff("week", prev) / 7, F.lit(0.0)).alias("gap_before"),
-        tenure.alias("tenure_weeks"),
+        "user_id", "week",
+        F.sum("all_days").over(past4).alias("all_days_4"),
+        F.count(F.lit(1)).over(upto).alias("weeks_active_all"),
         F.lead("week").over(w).alias("next_week"))
 
 
-FEATURES = ["log_visits", "days", "last_dow", "first_dow", "all_days", "all_last_dow", "log_all_events",
-            "weeks_active_4", "visits_4", "gap_before", "tenure_weeks", "active_rate", "log_visits_per_week"]
+# Days seen in the last four weeks and weeks active so far: on held-out weeks
+# these two rank next-week churn as well as a dozen busier features, and
+# generalise better when few users are active.
+FEATURES = ["all_days_4", "weeks_active_all"]
 
 
 def churn_next_week_model(user_events: DataFrame, last_week, names: Sequence[str] = ACTIVITY_EVENTS) -> DataFrame:
@@ -176,7 +169,7 @@ def churn_next_week_model(user_events: DataFrame, last_week, names: Sequence[str
     score = feats.where(F.col("week") == F.lit(last))
     pipe = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="raw"),
                             StandardScaler(inputCol="raw", outputCol="features"),
-                            LogisticRegression(maxIter=50, regParam=0.1)])
+                            LogisticRegression(maxIter=50, regParam=0.01)])
     model = pipe.fit(train)
     scored = model.transform(score)
     return scored.select("user_id", "week", vector_to_array("probability")[1].cast("double").alias("churn_probability"))
