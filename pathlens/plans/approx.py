@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pathlens.functions.clock import local_date, monday_of
 from pathlens.functions.lists import ACTIVITY_EVENTS
 from pathlens.operators.events import unnest_events
-from pathlens.operators.growth import GROWTH_COLUMNS, activity_rows, active_weeks, classify_weeks
+from pathlens.operators.growth import GROWTH_COLUMNS
 from pathlens.operators.paths import path_array
-from pathlens.operators.segments import age_groups_wau
 from pathlens.plans.analytics import session_summary
+from pathlens.plans.reports import age_growth_rows
 
 RSD = 0.01
 QUANTILE_ACCURACY = 10_000
@@ -28,33 +28,14 @@ def _approx(c) -> F.Column:
 
 def approx_wau_by_age(user_events: DataFrame, profiles: DataFrame, start, end, as_of,
                       names=ACTIVITY_EVENTS) -> DataFrame:
-    """``wau_by_age`` with every count estimated by a HyperLogLog++ sketch of user ids."""
-    rows = activity_rows(user_events, start, end, names).where(F.col("user_id").isNotNull())
-    user_weeks = rows.select("user_id", "week").distinct()
-    groups = age_groups_wau(profiles, as_of).select("user_id", "age_group").distinct()
-    grouped = groups.select("user_id").distinct()
-    c = classify_weeks(active_weeks(user_weeks, ["user_id"]), ["user_id"])
+    """``wau_by_age`` with every count estimated by a HyperLogLog++ sketch of user ids.
+
+    The sketches are merged map-side and across partitions in fixed memory,
+    so no per-key set of users is ever materialised.
+    """
+    rows = age_growth_rows(user_events, profiles, start, end, as_of, names)
     user = F.col("user_id")
-    active = c.join(groups, "user_id").groupBy("age_group", "week").agg(
-        _approx(user).alias("wau"), _approx(F.when(F.col("retained"), user)).alias("retained"),
-        _approx(F.when(F.col("new_user"), user)).alias("new_user"),
-        _approx(F.when(F.col("resurrected"), user)).alias("resurrected"),
-        F.lit(0.0).alias("dormant"))
-    dormant = (c.where(F.col("dormant_week").isNotNull()).join(grouped, "user_id", "left_semi")
-               .groupBy(F.col("dormant_week").alias("week")).agg(_approx(user).alias("dormant"))
-               .select(F.lit(None).cast("string").alias("age_group"), "week",
-                       *[F.lit(0.0).alias(n) for n in GROWTH_COLUMNS[:-1]], "dormant"))
-    undated = user_weeks.where(F.col("week").isNull()).select("user_id")
-    undated_active = (undated.join(groups, "user_id").groupBy("age_group").agg(_approx(user).alias("wau"))
-                      .select("age_group", F.lit(None).cast("date").alias("week"), "wau",
-                              *[F.lit(0.0).alias(n) for n in GROWTH_COLUMNS[1:]]))
-    undated_dormant = (undated.join(grouped, "user_id", "left_semi")
-                       .agg(_approx(user).alias("dormant")).where(F.col("dormant") > 0)
-                       .select(F.lit(None).cast("string").alias("age_group"), F.lit(None).cast("date").alias("week"),
-                               *[F.lit(0.0).alias(n) for n in GROWTH_COLUMNS[:-1]], "dormant"))
-    out = (active.select("age_group", "week", *GROWTH_COLUMNS).unionByName(dormant)
-           .unionByName(undated_active).unionByName(undated_dormant))
-    return (out.groupBy("age_group", "week").agg(*[F.sum(n).cast("double").alias(n) for n in GROWTH_COLUMNS])
+    return (rows.groupBy("age_group", "week").agg(*[_approx(F.when(F.col(c), user)).alias(c) for c in GROWTH_COLUMNS])
             .orderBy(F.asc_nulls_first("age_group"), F.asc_nulls_first("week")))
 
 

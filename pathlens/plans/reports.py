@@ -185,8 +185,41 @@ def entry_event_counts_by_age(app_events: DataFrame, profiles: DataFrame, start,
 
 # --- weekly growth accounting ----------------------------------------------------------------
 
-def _zero(c: str):
-    return F.lit(0).cast("long").alias(c)
+def age_growth_rows(user_events: DataFrame, profiles: DataFrame, start, end, as_of,
+                    names=ACTIVITY_EVENTS) -> DataFrame:
+    """One row per user and report key ``(age_group, week)`` with the five lifecycle flags.
+
+    Each active user-week yields one row per age group of the user; the week
+    after a user's activity stops yields one ``(NULL, week)`` row with the
+    ``dormant`` flag, once per user however many groups they have.  Activity
+    with a NULL time gives ``(group, NULL)`` active rows and one ``(NULL,
+    NULL)`` dormant row.  Users without an age group give no rows.
+
+    User-weeks are classified once, joined once to each user's (small) set of
+    groups and expanded in place, so the tables are scanned once and every
+    report count is a plain aggregate of these rows.
+    """
+    rows = activity_rows(user_events, start, end, names).where(F.col("user_id").isNotNull())
+    user_weeks = rows.select("user_id", "week").distinct()
+    # One window pass over all user-weeks: the NULL week sorts first, so it is
+    # nobody's successor, and its own flags come out NULL and are cleared here.
+    c = classify_weeks(user_weeks, ["user_id"])
+    flags = [F.coalesce(F.col(n), F.lit(False)).alias(n) for n in ("retained", "new_user", "resurrected")]
+    weeks = c.select("user_id", "week", *flags, "dormant_week", F.col("week").isNull().alias("undated"))
+    # Structs keep a NULL label as a member of the set.
+    groups = (age_groups_wau(profiles, as_of).groupBy("user_id")
+              .agg(F.collect_set(F.struct("age_group")).alias("groups")))
+    joined = weeks.join(groups, "user_id")
+    no = F.lit(False)
+    active = F.transform("groups", lambda g: F.struct(
+        g["age_group"].alias("age_group"), F.col("week").alias("week"), F.lit(True).alias("wau"),
+        F.col("retained").alias("retained"), F.col("new_user").alias("new_user"),
+        F.col("resurrected").alias("resurrected"), no.alias("dormant")))
+    gone = F.struct(F.lit(None).cast("string").alias("age_group"), F.col("dormant_week").alias("week"),
+                    no.alias("wau"), no.alias("retained"), no.alias("new_user"), no.alias("resurrected"),
+                    F.lit(True).alias("dormant"))
+    dormant = F.filter(F.array(gone), lambda _: F.col("dormant_week").isNotNull() | F.col("undated"))
+    return joined.select("user_id", F.explode(F.concat(active, dormant)).alias("e")).select("user_id", "e.*")
 
 
 def wau_by_age(user_events: DataFrame, profiles: DataFrame, start, end, as_of,
@@ -199,33 +232,8 @@ def wau_by_age(user_events: DataFrame, profiles: DataFrame, start, end, as_of,
     ``new_user`` means first seen in the scanned shards.  Activity with a NULL
     time gives ``(group, NULL)`` active rows and a ``(NULL, NULL)`` dormant row.
     """
-    rows = activity_rows(user_events, start, end, names).where(F.col("user_id").isNotNull())
-    user_weeks = rows.select("user_id", "week").distinct()
-    groups = age_groups_wau(profiles, as_of).select("user_id", "age_group").distinct()
-    grouped_users = groups.select("user_id").distinct()
-
-    classified = classify_weeks(active_weeks(user_weeks, ["user_id"]), ["user_id"])
-    active = growth_counts(classified.withColumn("dormant_week", F.lit(None).cast("date"))
-                           .join(groups, "user_id"), ["age_group"])
-    dormant = (classified.where(F.col("dormant_week").isNotNull())
-               .join(grouped_users, "user_id", "left_semi")
-               .groupBy(F.col("dormant_week").alias("week"))
-               .agg(F.count(F.lit(1)).alias("dormant")))
-    dormant = dormant.select(F.lit(None).cast("string").alias("age_group"), "week",
-                             *[_zero(c) for c in GROWTH_COLUMNS[:-1]], "dormant")
-    undated = user_weeks.where(F.col("week").isNull()).select("user_id")
-    undated_active = (undated.join(groups, "user_id").groupBy("age_group")
-                      .agg(F.count(F.lit(1)).alias("wau"))
-                      .select("age_group", F.lit(None).cast("date").alias("week"), "wau",
-                              *[_zero(c) for c in GROWTH_COLUMNS[1:]]))
-    undated_dormant = (undated.join(grouped_users, "user_id", "left_semi")
-                       .groupBy(F.lit(None).cast("string").alias("age_group"),
-                                F.lit(None).cast("date").alias("week"))
-                       .agg(F.count(F.lit(1)).alias("dormant"))
-                       .select("age_group", "week", *[_zero(c) for c in GROWTH_COLUMNS[:-1]], "dormant"))
-    out = (active.select("age_group", "week", *GROWTH_COLUMNS)
-           .unionByName(dormant).unionByName(undated_active).unionByName(undated_dormant))
-    return (out.groupBy("age_group", "week").agg(*[F.sum(c).cast("long").alias(c) for c in GROWTH_COLUMNS])
+    rows = age_growth_rows(user_events, profiles, start, end, as_of, names)
+    return (rows.groupBy("age_group", "week").agg(*[F.sum(F.col(c).cast("long")).alias(c) for c in GROWTH_COLUMNS])
             .orderBy(F.asc_nulls_first("age_group"), F.asc_nulls_first("week")))
 
 
