@@ -39,25 +39,29 @@ def attach_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry:
     (NULL keys form a group).  ``names`` are the new columns, ``next_<col>`` by
     default; they are NULL for the last row of a key.  ``has_next`` optionally
     names a boolean column telling whether a next row exists at all.
+
+    One window over ``(keys, bucket)`` finds the next row inside the bucket.
+    Only the first and last row of each bucket go on to a second window over
+    ``keys``, where each bucket's last row meets the first row of the next
+    non-empty bucket.  Both windows read the same shuffle of the rows, so the
+    input is scanned and shuffled once.
     """
     keys, order, carry = list(keys), list(order), list(carry)
     names = list(names) if names else [f"next_{c}" for c in carry]
     carry_struct = F.struct(*[F.col(c).alias(f"c{j}") for j, c in enumerate(carry)])
-    order_struct = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])
 
-    rows = df.withColumn(_B, bucket)
-    first = (rows.groupBy(*keys, _B)
-             .agg(F.min(F.struct(order_struct.alias("o"), carry_struct.alias("c"))).alias("__first")))
-    sentinels = (first
-                 .select(*keys, _B,
-                         F.lead(F.col("__first.c")).over(Window.partitionBy(*keys).orderBy(_B)).alias("__carry"))
-                 .where(F.col("__carry").isNotNull())
-                 .withColumn(_S, F.lit(1)))
-    body = rows.withColumn(_S, F.lit(0)).withColumn("__carry", carry_struct)
-    both = body.unionByName(sentinels, allowMissingColumns=True)
-    w = Window.partitionBy(*keys, _B).orderBy(F.col(_S).asc(), *_ordering(order))
-    out = (both.withColumn("__next", F.lead("__carry").over(w))
-           .where(F.col(_S) == 0))
+    rows = df.withColumn(_B, bucket).withColumn("__carry", carry_struct)
+    in_bucket = Window.partitionBy(*keys, _B).orderBy(*_ordering(order))
+    win = rows.select("*", F.lead("__carry").over(in_bucket).alias("__next"),
+                      F.lag(F.lit(True)).over(in_bucket).isNull().alias("__first"))
+    inside = win.where(F.col("__next").isNotNull())
+    # Per bucket: its first row, then its last (one row when they coincide).
+    edges = (win.where(F.col("__next").isNull() | F.col("__first"))
+             .withColumn("__last", F.col("__next").isNull()))
+    across_buckets = Window.partitionBy(*keys).orderBy(F.col(_B).asc_nulls_first(), F.col("__last").asc())
+    across = (edges.withColumn("__next", F.lead("__carry").over(across_buckets))
+              .where(F.col("__last")).drop("__last"))
+    out = inside.unionByName(across)
     extra = [F.col(f"__next.c{j}").alias(n) for j, n in enumerate(names)]
     if has_next:
         extra.append(F.col("__next").isNotNull().alias(has_next))
