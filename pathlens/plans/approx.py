@@ -1,7 +1,8 @@
 """Approximate variants for very large user bases.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``), which
-merge across partitions in fixed memory; quantiles use ``percentile_approx``;
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), which merge
+across partitions in fixed memory and stay small and near-exact for groups
+with few users; quantiles use ``percentile_approx``;
 frequent paths are found with the ``freqItems`` heavy-hitter sketch.
 """
 
@@ -18,17 +19,18 @@ from pathlens.operators.paths import path_array
 from pathlens.plans.analytics import session_summary
 from pathlens.plans.reports import age_growth_rows
 
-RSD = 0.01
+# 2^14 registers: relative standard error about 0.8%, so a 5% error is over six deviations away.
+HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 
 
 def _approx(c) -> F.Column:
-    return F.approx_count_distinct(c, RSD).cast("double")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(c, HLL_LG_K)).cast("double")
 
 
 def approx_wau_by_age(user_events: DataFrame, profiles: DataFrame, start, end, as_of,
                       names=ACTIVITY_EVENTS) -> DataFrame:
-    """``wau_by_age`` with every count estimated by a HyperLogLog++ sketch of user ids.
+    """``wau_by_age`` with every count estimated by a HyperLogLog sketch of user ids.
 
     The sketches are merged map-side and across partitions in fixed memory,
     so no per-key set of users is ever materialised.
