@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pathlens.functions.clock import week_start
+from pathlens.functions.clock import NULL_BUCKET, week_start
 from pathlens.functions.lists import ACTIVITY_EVENTS, ENGAGEMENT_EVENTS
 from pathlens.operators.events import session_event_rows
 from pathlens.operators.follow_up import follow_up_rates
@@ -31,8 +31,6 @@ from pathlens.sources.load import write_shards
 from pathlens.sources.merge import partition_values, read_if_present
 from pathlens.sources.schemas import APP_EVENTS_SCHEMA, USER_EVENTS_SCHEMA
 
-PATH_BUCKETS = 16
-
 
 def _run(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str,
          handle: Callable[[DataFrame, int], None], max_files: int) -> None:
@@ -150,28 +148,34 @@ SESSION_DELTA = T.StructType([
     T.StructField("session", T.LongType()),
     T.StructField("event_name", T.StringType()),
     T.StructField("us", T.LongType()),
-    T.StructField("bucket", T.IntegerType()),
+    T.StructField("bucket", T.LongType()),
     T.StructField("batch_id", T.LongType()),
 ])
 PATH_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()), T.StructField("session", T.LongType()),
     T.StructField("event_name", T.StringType()), T.StructField("event_time", T.TimestampNTZType()),
     *[T.StructField(f"next_action{i}", T.StringType()) for i in range(1, 7)],
-    T.StructField("steps", T.LongType()), T.StructField("bucket", T.IntegerType()),
+    T.StructField("steps", T.LongType()), T.StructField("bucket", T.LongType()),
 ])
 
 
 def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("user_id", "session"), F.lit(PATH_BUCKETS)).cast("int")
+    """The UTC day the session started: its id is the session start in epoch seconds.
+
+    A day's delivery touches the sessions of that day and a few late ones, so
+    a batch rebuilds the paths of a handful of days however long the history.
+    NULL sessions share a bucket of their own.
+    """
+    return F.coalesce(F.floor(F.col("session") / F.lit(86_400)).cast("long"), F.lit(NULL_BUCKET))
 
 
 def stream_session_paths(spark: SparkSession, source: str, out: str, names: Sequence[str] = ENGAGEMENT_EVENTS,
                          max_files: int = 8) -> DataFrame:
-    """Session paths kept in a table partitioned by a hash bucket of the session.
+    """Session paths kept in a table partitioned by the session's start day.
 
     A batch stores its session events, then recomputes the paths of the
-    buckets it touched from all stored events of those buckets and replaces
-    just those bucket partitions.  Sessions whose events arrive over several
+    days it touched from all stored events of those days and replaces
+    just those day partitions.  Sessions whose events arrive over several
     files, or days late, are revised as their events land.
     """
     names = list(names)
