@@ -228,12 +228,15 @@ def next_action_model(app_events: DataFrame) -> DataFrame:
 
 # --- age-group imputation ---------------------------------------------------------------------
 
-def age_group_imputation(user_events: DataFrame, profiles: DataFrame, as_of, max_names: int = 200) -> DataFrame:
+def age_group_imputation(user_events: DataFrame, profiles: DataFrame, as_of, max_names: int = 200,
+                         reg_param: float = 1.0) -> DataFrame:
     """Age group for users without a recorded birth year, inferred from what they do.
 
     Each user is described by the share of each canonical event name among
     their events; a multinomial logistic regression is trained on users with
-    exactly one age group and applied to users who have none.
+    exactly one age group and applied to users who have none.  The default
+    penalty is strong: where behaviour says little about age, predictions
+    fall back towards the most common group instead of fitting noise.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -256,7 +259,7 @@ def age_group_imputation(user_events: DataFrame, profiles: DataFrame, as_of, max
     cols = [f"f{i}" for i in range(len(names))] + ["f_total"]
     assembler = VectorAssembler(inputCols=cols, outputCol="features")
     indexer = StringIndexer(inputCol="age_group", outputCol="label").fit(known)
-    model = LogisticRegression(maxIter=100, regParam=0.01, family="multinomial").fit(
+    model = LogisticRegression(maxIter=100, regParam=reg_param, family="multinomial").fit(
         indexer.transform(assembler.transform(known)))
     labels = indexer.labels
     scored = model.transform(assembler.transform(unknown))

@@ -171,3 +171,25 @@ def test_age_group_imputation_labels_only_users_without_a_birth_year(spark, data
     rows = out.collect()
     assert len({r.user_id for r in rows}) == len(rows)
     assert all(r.age_group in known and 0 <= r.confidence <= 1 for r in rows)
+
+
+def test_age_group_imputation_holds_up_on_hidden_birth_years(spark, sf001):
+    """Hide the birth years of a fifth of the labelled users and predict them back."""
+    from pathlens.operators.segments import age_groups_wau
+
+    t = jobs.Tables(sf001)
+    profiles = t.user_profiles(spark)
+    labelled = (age_groups_wau(profiles, jobs.DEFAULT_AS_OF).groupBy("user_id")
+                .agg(F.min("age_group").alias("truth"), F.count_distinct("age_group").alias("n"))
+                .where(F.col("n") == 1))
+    hidden = labelled.where(F.pmod(F.xxhash64("user_id"), F.lit(5)) == 0).select("user_id", "truth")
+    masked = profiles.join(hidden, "user_id", "left_anti")
+    out = models.age_group_imputation(t.user_events(spark), masked, jobs.DEFAULT_AS_OF)
+    majority = (labelled.join(hidden, "user_id", "left_anti").groupBy("truth").count()
+                .orderBy(F.desc("count"), "truth").first()[0])
+    stats = out.join(hidden, "user_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg((F.col("age_group") == F.col("truth")).cast("double")).alias("acc"),
+        F.avg((F.col("truth") == F.lit(majority)).cast("double")).alias("base")).first()
+    assert stats.n > 0
+    assert stats.acc >= stats.base - 0.02, (stats.acc, stats.base)
