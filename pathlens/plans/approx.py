@@ -18,6 +18,7 @@ from pathlens.operators.growth import GROWTH_COLUMNS
 from pathlens.operators.paths import path_array
 from pathlens.plans.analytics import session_summary
 from pathlens.plans.reports import age_growth_rows
+from pathlens.session import reliable_checkpoint
 
 # 2^14 registers: relative standard error about 0.8%, so a 5% error is over six deviations away.
 HLL_LG_K = 14
@@ -69,8 +70,11 @@ def approx_top_paths(paths: DataFrame, report: float = 0.0075, support: float =
     returns every path above ``support`` (and possibly a few below).  Those
     candidates, a list whose size that bound proves, are then counted exactly
     with a broadcast semi-join, and paths below ``report`` are dropped.
+
+    The three passes (total, sketch, recount) read one key per session from a
+    reliable checkpoint, so the session paths are built once.
     """
-    keyed = paths.select(F.array_join(path_array(paths), _SEP).alias("k"))
+    keyed = reliable_checkpoint(paths.select(F.array_join(path_array(paths), _SEP).alias("k")))
     total = keyed.count()
     if total == 0:
         return paths.sparkSession.createDataFrame([], "path array<string>, est_sessions bigint")

@@ -23,7 +23,6 @@ from pathlens.operators.events import session_events_us
 from pathlens.operators.paths import SESSION_KEYS, collapse_repeats
 from pathlens.operators.segments import age_groups_wau
 from pathlens.operators.sequence import attach_next
-from pathlens.plans.analytics import collapsed_transitions
 
 DAMPING = 0.85
 ORDER_EVENT = "visit_order_complete"
@@ -37,6 +36,18 @@ def _bounded_collect(df: DataFrame, limit: int) -> list:
     return rows
 
 
+def _transition_counts(app_events: DataFrame, names: Sequence[str], lo=None, hi=None) -> list:
+    """Moves between consecutive collapsed session events, and to ``END`` after the last.
+
+    One pass over the events; the result has at most ``(len(names) + 1) ** 2`` rows.
+    """
+    ev = session_events_us(app_events, names, lo, hi).where(F.col("user_id").isNotNull())
+    nxt = attach_next(collapse_repeats(ev), SESSION_KEYS, ["us", "event_name"], ["event_name"], time_bucket("us"),
+                      names=["to_event"])
+    moves = nxt.select(F.col("event_name").alias("from_event"), F.coalesce("to_event", F.lit(END)).alias("to_event"))
+    return _bounded_collect(moves.groupBy("from_event", "to_event").count(), (len(names) + 1) ** 2)
+
+
 def feed_markov_stationary(app_events: DataFrame, names: Sequence[str], lo=None, hi=None,
                            damping: float = DAMPING, tol: float = 1e-12) -> DataFrame:
     """Long-run share of feed visits under observed feed-to-feed moves, with restarts.
@@ -45,14 +56,14 @@ def feed_markov_stationary(app_events: DataFrame, names: Sequence[str], lo=None,
     outgoing moves leave uniformly.
     """
     names = list(dict.fromkeys(names))
-    ev = session_events_us(app_events, names, lo, hi).where(F.col("user_id").isNotNull())
-    states = sorted(r[0] for r in _bounded_collect(collapse_repeats(ev).select("event_name").distinct(),
-                                                   len(names)))
     spark = app_events.sparkSession
+    counts = _transition_counts(app_events, names, lo, hi)
+    # Every collapsed event leaves to a next event or to the session's end, so
+    # the sources of the counts are exactly the states.
+    states = sorted({r["from_event"] for r in counts})
     if not states:
         return spark.createDataFrame([], "event_name string, probability double")
-    pairs = collapsed_transitions(app_events, names, lo, hi)
-    counts = _bounded_collect(pairs.groupBy("from_event", "to_event").count(), len(names) ** 2)
+    counts = [r for r in counts if r["to_event"] != END]
     n = len(states)
     idx = {s: i for i, s in enumerate(states)}
     m = np.zeros((n, n))
@@ -75,12 +86,7 @@ def order_reach_probability(app_events: DataFrame, names: Sequence[str] = ENGAGE
                             target: str = ORDER_EVENT) -> DataFrame:
     """Probability that a session at each engagement step reaches ``target`` before it ends."""
     names = list(dict.fromkeys(names))
-    ev = session_events_us(app_events, names).where(F.col("user_id").isNotNull())
-    collapsed = collapse_repeats(ev)
-    nxt = attach_next(collapsed, SESSION_KEYS, ["us", "event_name"], ["event_name"], time_bucket("us"),
-                      names=["to_event"])
-    moves = nxt.select(F.col("event_name").alias("from_event"), F.coalesce("to_event", F.lit(END)).alias("to_event"))
-    counts = _bounded_collect(moves.groupBy("from_event", "to_event").count(), (len(names) + 1) ** 2)
+    counts = _transition_counts(app_events, names)
     spark = app_events.sparkSession
     states = sorted({r["from_event"] for r in counts} | {r["to_event"] for r in counts} - {END})
     if not states:

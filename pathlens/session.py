@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -22,6 +22,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the cluster's shared checkpoint folder.
+
+    When the folder is named only in the session's ``spark.checkpoint.dir``
+    setting, it is handed to the SparkContext first.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def input_key(folder: str) -> str:
     """A short stable name for an input folder."""
     norm = folder if "://" in folder else os.path.abspath(folder)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
+from pathlens.session import reliable_checkpoint
 from pathlens.sources.load import write_shards
 
 LOG_SCHEMA = T.StructType([T.StructField("shard", T.StringType()),
@@ -54,7 +55,7 @@ def merge_partitions(spark: SparkSession, target: str, updates: DataFrame, parti
         if any(v is None for v in touched):
             cond = cond | F.col(partition).isNull()
         rows = current.where(cond).unionByName(rows)
-    merged = reduce(rows).select(*schema.fieldNames()).checkpoint(eager=True)
+    merged = reliable_checkpoint(reduce(rows).select(*schema.fieldNames()))
     write_shards(merged, target, partition)
 
 

@@ -27,6 +27,7 @@ from pathlens.operators.events import session_event_rows
 from pathlens.operators.follow_up import follow_up_rates
 from pathlens.operators.growth import growth_accounting
 from pathlens.operators.paths import format_paths, session_paths_us
+from pathlens.session import reliable_checkpoint
 from pathlens.sources.load import write_shards
 from pathlens.sources.merge import partition_values, read_if_present
 from pathlens.sources.schemas import APP_EVENTS_SCHEMA, USER_EVENTS_SCHEMA
@@ -108,7 +109,7 @@ def stream_growth_accounting(spark: SparkSession, source: str, out: str, names:
         weeks = read_if_present(spark, deltas, ACTIVE_WEEK_DELTA)
         growth = growth_accounting(weeks.select("user_id", "week"))
         changed = growth.where(F.col("week") >= F.lit(min(touched))).select(*GROWTH_SCHEMA.fieldNames())
-        write_shards(changed.checkpoint(eager=True), result, "week")
+        write_shards(reliable_checkpoint(changed), result, "week")
 
     _run(spark, source, USER_EVENTS_SCHEMA, f"{out}/checkpoint", handle, max_files)
     stored = read_if_present(spark, result, GROWTH_SCHEMA)
@@ -191,7 +192,7 @@ def stream_session_paths(spark: SparkSession, source: str, out: str, names: Sequ
         events = (read_if_present(spark, deltas, SESSION_DELTA).where(F.col("bucket").isin(touched))
                   .select("user_id", "session", "event_name", "us").distinct())
         paths = format_paths(session_paths_us(events)).withColumn("bucket", _bucket())
-        write_shards(paths.select(*PATH_SCHEMA.fieldNames()).checkpoint(eager=True), result, "bucket")
+        write_shards(reliable_checkpoint(paths.select(*PATH_SCHEMA.fieldNames())), result, "bucket")
 
     _run(spark, source, APP_EVENTS_SCHEMA, f"{out}/checkpoint", handle, max_files)
     stored = read_if_present(spark, result, PATH_SCHEMA)
