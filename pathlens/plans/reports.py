@@ -6,7 +6,7 @@
 * :func:`feed_paths_by_age`: feed-navigation paths labelled by age group.
 * :func:`wau_by_age`: weekly growth accounting per age group.
 
-By default each report computes exactly what its original definition computes,
+By default each report computes exactly its standard definition,
 including behaviour that may look unintended (for example, week 0 of new
 users compares a UTC event clock with a Seoul signup clock).  Keyword options
 select the likely intent; the variants below are those options pre-set.
@@ -66,8 +66,8 @@ from pathlens.sources.scan import shard_range
 def after_action_rate(app_events: DataFrame, names, end, day: int, platform: str = "ios") -> DataFrame:
     """Per Seoul week, share of iOS users whose listed event was followed by entry 1, and by entry 2.
 
-    Each listed event gives one row per parameter, as the original report's
-    double unnest does, so an event with two parameters follows itself.
+    Events and their parameters are both unnested, so each listed event gives
+    one row per parameter and an event with two parameters follows itself.
     """
     return _fu.after_action_rate(app_events, names, end, day, platform)
 
@@ -121,7 +121,7 @@ def retained_new_user_paths(app_events: DataFrame, user_events: DataFrame, new_u
     Week 1 is 168 to 335 hour boundaries after the Seoul signup clock, on the
     Seoul clock of a ``ret`` flat event.  Week 0 is 0 to 168 hours; by default
     it is measured on the UTC event clock against the Seoul signup clock, as
-    in the original report; ``align_timezones`` uses the Seoul clock on both
+    the standard report defines it; ``align_timezones`` uses the Seoul clock on both
     sides and reports Seoul event times.
     """
     start_d, end_d = parse_date(start), parse_date(end)
@@ -166,7 +166,7 @@ def feed_paths_by_age(app_events: DataFrame, profiles: DataFrame, start, end, as
     """First seven collapsed feed-navigation steps of each session, with the user's age group.
 
     A user recorded with two birth years has every step repeated, and the
-    session takes the smaller group label, as the original report's join does.
+    session takes the smaller group label, as the standard report's join on user does.
     """
     return _labelled_paths(app_events, age_groups_feed(profiles, as_of), start, end, names)
 
@@ -226,7 +226,7 @@ def wau_by_age(user_events: DataFrame, profiles: DataFrame, start, end, as_of,
                names=ACTIVITY_EVENTS) -> DataFrame:
     """Weekly active, retained, new, resurrected and dormant users per age group.
 
-    As in the original report, dormant users are counted in rows whose
+    As the standard report defines them, dormant users are counted in rows whose
     ``age_group`` is NULL (the week after their activity, including the week
     after the last), users with several birth years count in each group, and
     ``new_user`` means first seen in the scanned shards.  Activity with a NULL
