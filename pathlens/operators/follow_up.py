@@ -111,3 +111,34 @@ def follow_up_rates(user_events: DataFrame, names: Sequence[str], lo=None, hi=No
     return out.select("event_week", "action", F.col("users").cast("long").alias("users"),
                       F.coalesce(F.col("followers"), F.lit(0)).cast("long").alias("followers"),
                       (F.coalesce(F.col("followers"), F.lit(0)) / F.col("users")).cast("double").alias("rate"))
+
+
+LATENCY_ACCURACY = 10_000
+
+
+def follow_up_latency(user_events: DataFrame, names: Sequence[str], lo=None, hi=None,
+                      accuracy: int = LATENCY_ACCURACY) -> DataFrame:
+    """How long users take to move from one listed event to the next, per pair and Seoul week.
+
+    Each user's distinct timed listed events form one timeline (repeated
+    deliveries count once, so a copy never follows itself after zero
+    seconds).  For every event with a successor, the gap in seconds is
+    grouped by the week of the event and the pair of names.  ``pairs`` is an
+    exact count; ``p50_seconds`` and ``p90_seconds`` come from
+    ``percentile_approx``, whose per-group state is bounded by ``accuracy``
+    however many pairs a group holds.
+    """
+    rows = (shard_range(user_events, lo, hi)
+            .where(F.col("event_name").isin(list(names)) & F.col("user_id").isNotNull()
+                   & F.col("timestamp_micros").isNotNull())
+            .select("user_id", "event_name", "timestamp_micros").distinct())
+    nxt = attach_next(rows, ["user_id"], ["timestamp_micros", "event_name"], ["event_name", "timestamp_micros"],
+                      time_bucket("timestamp_micros"), names=["next_event_name", "__next_us"])
+    gaps = nxt.where(F.col("next_event_name").isNotNull()).select(
+        week_start("timestamp_micros").alias("week"), "event_name", "next_event_name",
+        ((F.col("__next_us") - F.col("timestamp_micros")) / F.lit(1_000_000.0)).alias("seconds"))
+    q = F.percentile_approx("seconds", [0.5, 0.9], accuracy)
+    per = gaps.groupBy("week", "event_name", "next_event_name").agg(
+        F.count(F.lit(1)).alias("pairs"), q.alias("q"))
+    return per.select("week", "event_name", "next_event_name", "pairs",
+                      F.col("q")[0].alias("p50_seconds"), F.col("q")[1].alias("p90_seconds"))

@@ -179,6 +179,11 @@ def follow_up_rates(spark: SparkSession, folder: str, names=NAVIGATION_EVENTS, l
     return _follow.follow_up_rates(Tables(folder).user_events(spark), names, lo, hi)
 
 
+def follow_up_latency(spark: SparkSession, folder: str, names=NAVIGATION_EVENTS, lo=DEFAULT_START,
+                      hi=DEFAULT_END) -> DataFrame:
+    return _follow.follow_up_latency(Tables(folder).user_events(spark), names, lo, hi)
+
+
 def _session_events_us(spark, folder, names, lo, hi):
     return _events.session_events_us(Tables(folder).app_events(spark), names, lo, hi)
 

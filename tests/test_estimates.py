@@ -77,3 +77,35 @@ def test_approx_top_paths_finds_every_frequent_path(spark, sf001):
     for k, est in got.items():
         assert exact[k] >= 0.005 * n
         assert abs(est - exact[k]) <= 0.001 * n
+
+
+def test_follow_up_latency_matches_a_direct_computation(spark, sf001):
+    import datetime as dt
+
+    from pathlens.functions.lists import NAVIGATION_EVENTS
+    from pathlens.sources.scan import shard_range
+
+    got = {(r.week, r.event_name, r.next_event_name): r for r in jobs.follow_up_latency(spark, sf001).collect()}
+    rows = (shard_range(jobs.Tables(sf001).user_events(spark), jobs.DEFAULT_START, jobs.DEFAULT_END)
+            .where(F.col("event_name").isin(list(NAVIGATION_EVENTS)) & F.col("user_id").isNotNull()
+                   & F.col("timestamp_micros").isNotNull())
+            .select("user_id", "event_name", "timestamp_micros").distinct().toPandas())
+    rows = rows.sort_values(["user_id", "timestamp_micros", "event_name"], kind="mergesort")
+    gaps = {}
+    for _, g in rows.groupby("user_id", sort=False):
+        names, times = g["event_name"].tolist(), g["timestamp_micros"].tolist()
+        for a, b, ta, tb in zip(names, names[1:], times, times[1:]):
+            seoul = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=ta + 9 * 3_600_000_000)
+            week = (seoul - dt.timedelta(days=seoul.weekday())).date()
+            gaps.setdefault((week, a, b), []).append((tb - ta) / 1e6)
+    assert gaps and set(got) == set(gaps)
+    for k, values in gaps.items():
+        values.sort()
+        n = len(values)
+        row = got[k]
+        assert row.pairs == n
+        assert row.p50_seconds <= row.p90_seconds
+        for q, v in ((0.5, row.p50_seconds), (0.9, row.p90_seconds)):
+            below = sum(1 for x in values if x < v)
+            at_most = sum(1 for x in values if x <= v)
+            assert below - 0.01 * n - 1 <= q * n <= at_most + 0.01 * n + 1, (k, q, v, below, at_most, n)
