@@ -231,3 +231,28 @@ def growth_by_platform(app_events: DataFrame, lo, hi, names: Sequence[str] = ACT
     return out.select("platform", "week", "wau", "retained", "new_user", "resurrected", "dormant")
 
 
+
+
+# Session depth bands: collapsed steps of 1, 2, 3-4, 5-7 and 8 or more.
+DEPTH_BANDS = ((1, 1, "1"), (2, 2, "2"), (3, 4, "3-4"), (5, 7, "5-7"))
+DEEPEST_BAND = "8+"
+
+
+def session_depth_by_age(app_events: DataFrame, profiles: DataFrame, names, lo, hi, as_of) -> DataFrame:
+    """Sessions per age group, Seoul week of the first step and band of collapsed step count.
+
+    Shows whether some age groups browse in shorter sessions.  Sessions of
+    identified users only; a user with several age groups counts in each, as
+    in the weekly growth report; a session whose first step has no time has a
+    NULL week.  ``users`` is the exact number of distinct users in the cell.
+    """
+    ev = session_events_us(app_events, names, lo, hi).where(F.col("user_id").isNotNull())
+    paths = first_steps(collapse_repeats(ev))
+    steps = F.col("steps")
+    band = F.lit(DEEPEST_BAND)
+    for low, high, label in reversed(DEPTH_BANDS):
+        band = F.when(steps.between(low, high), F.lit(label)).otherwise(band)
+    groups = age_groups_wau(profiles, as_of).select("user_id", "age_group").distinct()
+    per = paths.select("user_id", week_start("us").alias("week"), band.alias("depth")).join(groups, "user_id")
+    return per.groupBy("age_group", "week", "depth").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count_distinct("user_id").alias("users"))

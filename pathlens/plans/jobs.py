@@ -331,6 +331,12 @@ def stickiness_by_age(spark: SparkSession, folder: str, start=DEFAULT_START, end
     return _analytics.stickiness_by_age(t.user_events(spark), t.user_profiles(spark), start, end, as_of)
 
 
+def session_depth_by_age(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_END,
+                         as_of=DEFAULT_AS_OF, names=ENGAGEMENT_EVENTS) -> DataFrame:
+    t = Tables(folder)
+    return _analytics.session_depth_by_age(t.app_events(spark), t.user_profiles(spark), names, start, end, as_of)
+
+
 def growth_by_platform(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     return _analytics.growth_by_platform(Tables(folder).app_events(spark), start, end)
 
