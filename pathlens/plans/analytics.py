@@ -3,6 +3,7 @@ retention, stickiness and growth per platform."""
 
 from __future__ import annotations
 
+import datetime as _dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -18,7 +19,8 @@ from pathlens.functions.clock import (
     utc_wall,
     week_start,
 )
-from pathlens.functions.lists import ACTIVITY_EVENTS
+from pathlens.functions.lists import ACTIVITY_EVENTS, RETURN_EVENT
+from pathlens.operators.cohorts import retained_users, signup_cohort
 from pathlens.operators.events import session_events_us, unnest_events
 from pathlens.operators.growth import activity_rows, growth_accounting
 from pathlens.operators.paths import (
@@ -256,3 +258,27 @@ def session_depth_by_age(app_events: DataFrame, profiles: DataFrame, names, lo,
     per = paths.select("user_id", week_start("us").alias("week"), band.alias("depth")).join(groups, "user_id")
     return per.groupBy("age_group", "week", "depth").agg(
         F.count(F.lit(1)).alias("sessions"), F.count_distinct("user_id").alias("users"))
+
+
+def entry_event_retention(app_events: DataFrame, user_events: DataFrame, new_users: DataFrame, start, end,
+                          ret: str = RETURN_EVENT) -> DataFrame:
+    """Week-1 return rate of new users by the event that opened their first session.
+
+    New users are the signups of ``start..end`` (Seoul) that have a first
+    session; the entry event is that session's first collapsed step.  A user
+    returned when a ``ret`` event falls 168 to 335 hour boundaries after the
+    Seoul signup clock, as in the retained-user cohort.  One row per entry
+    event: ``new_users``, ``retained`` and ``retention_rate``.
+    """
+    first = new_user_first_paths(app_events, new_users, start, end).select(
+        "user_id", F.col("event_name").alias("entry_event"))
+    cohort = signup_cohort(new_users, start, end)
+    lo, hi = parse_date(start), parse_date(end) + _dt.timedelta(days=14)
+    back = retained_users(cohort, user_events, lo, hi, ret).select("user_id", F.lit(True).alias("back")).distinct()
+    members = cohort.select(F.col("id").alias("user_id")).distinct()
+    rows = first.join(members, "user_id", "left_semi").join(back, "user_id", "left")
+    per = rows.groupBy("entry_event").agg(
+        F.count(F.lit(1)).alias("new_users"),
+        F.count("back").alias("retained"))
+    return per.select("entry_event", "new_users", "retained",
+                      (F.col("retained") / F.col("new_users")).alias("retention_rate"))

@@ -315,6 +315,11 @@ def new_user_first_paths(spark: SparkSession, folder: str, start=DEFAULT_START,
     return _analytics.new_user_first_paths(t.app_events(spark), t.new_users(spark), start, end)
 
 
+def entry_event_retention(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFAULT_COHORT_END) -> DataFrame:
+    t = Tables(folder)
+    return _analytics.entry_event_retention(t.app_events(spark), t.user_events(spark), t.new_users(spark), start, end)
+
+
 def hours_since_signup(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(folder)
     return _analytics.hours_since_signup(t.user_events(spark), t.new_users(spark))

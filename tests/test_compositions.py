@@ -34,3 +34,22 @@ def test_session_depth_by_age_counts_sessions_and_users_per_cell(spark, sf001):
         cells[key] = (sessions + 1, users)
     want = {k: (s, len(u)) for k, (s, u) in cells.items()}
     assert want and got == want
+
+
+def test_entry_event_retention_matches_its_cohort_and_returners(spark, sf001):
+    start, end = jobs.DEFAULT_START, jobs.DEFAULT_COHORT_END
+    got = {r.entry_event: (r.new_users, r.retained, r.retention_rate)
+           for r in jobs.entry_event_retention(spark, sf001).collect()}
+    first = jobs.new_user_first_paths(spark, sf001, start, end).select("user_id", "event_name").toPandas()
+    members = set(jobs.signup_cohort(spark, sf001, start, end).toPandas()["id"])
+    back = set(jobs.retained_users(spark, sf001, start, end).toPandas()["user_id"])
+    want = {}
+    for r in first.itertuples():
+        if r.user_id not in members:
+            continue
+        n, k = want.get(r.event_name, (0, 0))
+        want[r.event_name] = (n + 1, k + int(r.user_id in back))
+    assert want and set(got) == set(want)
+    for name, (n, k) in want.items():
+        assert got[name][:2] == (n, k)
+        assert abs(got[name][2] - k / n) < 1e-12
