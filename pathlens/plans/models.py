@@ -27,12 +27,14 @@ from pathlens.operators.sequence import attach_next
 DAMPING = 0.85
 ORDER_EVENT = "visit_order_complete"
 END = "__end__"
+# Calendar weeks a table may span (devices with wrong clocks included): about two centuries.
+MAX_WEEKS = 10_000
 
 
 def _bounded_collect(df: DataFrame, limit: int) -> list:
     rows = df.limit(limit + 1).collect()
     if len(rows) > limit:
-        raise ValueError(f"expected at most {limit} rows of transition counts")
+        raise ValueError(f"expected at most {limit} rows, found more")
     return rows
 
 
@@ -200,8 +202,13 @@ def next_action_model(app_events: DataFrame) -> DataFrame:
     # the sessions of the busiest week), so a few devices with clocks years ahead, or a partial
     # week at the end of the data, do not become the whole test set.
     weekly = starts.where(F.col("start_us").isNotNull()).groupBy(week_start("start_us").alias("week")).count()
-    busiest = weekly.agg(F.max("count")).scalar()
-    last_week = weekly.where(F.col("count") >= busiest * F.lit(0.5)).agg(F.max("week")).scalar()
+    # One row per calendar week, so one small collect answers both questions in a single job.
+    per_week = _bounded_collect(weekly, MAX_WEEKS)
+    if not per_week:
+        return app_events.sparkSession.createDataFrame(
+            [], "user_id string, session bigint, event_time timestamp_ntz, event_name string, predicted_next string")
+    busiest = max(r["count"] for r in per_week)
+    last_week = max(r["week"] for r in per_week if r["count"] >= 0.5 * busiest)
     labelled = starts.select(*keys, (week_start("start_us") == last_week).alias("is_test"))
     cond = [seq[k].eqNullSafe(labelled[k]) for k in keys]
     seq = seq.join(labelled, cond).select(*[seq[c] for c in seq.columns], "is_test")
