@@ -1,15 +1,17 @@
 """Document fingerprints by consistent weighted sampling, in DataFrame functions only.
 
 A text is the set of its pairs of neighbouring words, weighted by how often each occurs. Every pair
-draws its sampling key from two gamma variables and a uniform one, all derived from its hash, and the
-least key in each of 128 cells leaves its mark. A mark also names the step of the weight at which it was
+draws its sampling key from two gamma variables and a uniform one, picked by its hash, and the least key
+in each of 128 cells leaves its mark. A mark also names the step of the weight at which it was
 drawn, so two texts agree on a cell as often as their weights overlap: the share of equal marks
 estimates the generalised Jaccard similarity, the sum of the smaller weights over that of the larger.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from random import Random
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 from pathlens.llm.storage import stored
 
 CELLS = 128
+DRAWS = 4096
+KEY_STEPS = 1 << 23
 def _once(x: Column, f: Callable[[Column], Column]) -> Column:
     """f(x), with x bound as the element of a one-element array so that it is computed once only."""
     return F.get(F.transform(F.array(x), f), 0)
@@ -29,28 +33,42 @@ def word_pairs(text: Column) -> Column:
     return F.when(text.rlike(r"[^\x20\x09-\x0D]"), _once(hashes, pairs)).otherwise(F.array().cast("array<bigint>"))
 
 
-def _mark(term: Column, weight: Column) -> Column:
-    """The term's cell (7 bits), sampling key (32 bits) and mark (16 bits) in one number that sorts in this order.
+def _table(values: list[float] | list[int], kind: str) -> Column:
+    return F.split(F.lit(",".join(map(repr, values))), ",").cast(f"array<{kind}>")
 
-    The two gamma variables are sums of two exponential ones, from four quarters of one more hash.
-    """
-    part = lambda x, bits: (F.shiftrightunsigned(x, bits).bitwiseAND(F.lit(0xFFFF)) + 0.5) / 65536.0
-    shift = part(term, 7)
 
-    def mark(h: Column, r: Column, step: Column) -> Column:
-        key = ((F.log(-F.log(part(h, 0) * part(h, 16))) - r * (step - shift + 1) + 64) * float(1 << 24)).cast("long")
-        return (F.shiftleft(term.bitwiseAND(F.lit(CELLS - 1)), 48) + F.shiftleft(key.bitwiseAND(F.lit((1 << 32) - 1)), 16)
-                + (F.shiftrightunsigned(term, 40) + step * 40503).bitwiseAND(F.lit(0xFFFF)))
+def _draws() -> tuple[Column, Column, Column, Column]:
+    """For each of DRAWS numbers of a term: two gamma variables (the second's logarithm), a uniform one, and the key at weight 1."""
+    rng = Random(5)
+    rows = [(rng.gammavariate(2, 1), math.log(rng.gammavariate(2, 1)), rng.random()) for _ in range(DRAWS)]
+    single = [int((other - scale * (1 - shift) + 128) * KEY_STEPS) << 16 for scale, other, shift in rows]
+    return (*(_table([r[k] for r in rows], "double") for k in range(3)), _table(single, "bigint"))
+
+
+def _marker() -> Callable[[Column, Column], Column]:
+    """Gives a term of some weight one number that sorts by its cell (7 bits), sampling key (32 bits) and mark (16 bits)."""
+    scales, others, shifts, single = _draws()
+    cell_and_mark = F.lit((CELLS - 1) << 48 | 0xFFFF)
+
+    def heavy(term: Column, draw: Column, weight: Column) -> Column:
+        scale, shift = F.get(scales, draw), F.get(shifts, draw)
+        step = F.floor(F.log(weight) / scale + shift)
+        key = ((F.get(others, draw) - scale * (step - shift + 1) + 128) * KEY_STEPS).cast("bigint")
+        return (term.bitwiseAND(F.lit((CELLS - 1) << 48)) + F.shiftleft(F.greatest(key, F.lit(0)), 16)
+                + (term.bitwiseAND(F.lit(0xFFFF)) + step * 40503).bitwiseAND(F.lit(0xFFFF)))
+
+    def mark(term: Column, weight: Column) -> Column:
+        draw = F.shiftrightunsigned(term, 20).bitwiseAND(F.lit(DRAWS - 1)).cast("int")
+        return F.when(weight == 1, term.bitwiseAND(cell_and_mark).bitwiseOR(F.get(single, draw))).otherwise(heavy(term, draw, weight))
 
-    scale = lambda h: -F.log(part(h, 32) * part(h, 48))
-    return _once(F.xxhash64(term), lambda h: _once(scale(h), lambda r: _once(F.floor(F.log(weight) / r + shift), lambda step: mark(h, r, step))))
+    return mark
 
 
 def fingerprint(pairs: Column) -> Column:
     """The cells that have a mark, in order, as cell * 65536 + mark."""
-    terms = F.sort_array(pairs)
+    terms, mark = F.sort_array(pairs), _marker()
     counted = lambda terms: F.filter(F.transform(terms, lambda x, i: F.when((i == 0) | (x != F.get(terms, i - 1)), i)), lambda i: i.isNotNull())
-    marks = lambda terms, starts: F.sort_array(F.transform(starts, lambda i, k: _mark(F.get(terms, i), F.coalesce(F.get(starts, k + 1), F.size(terms)) - i)))
+    marks = lambda terms, starts: F.sort_array(F.transform(starts, lambda i, k: mark(F.get(terms, i), F.coalesce(F.get(starts, k + 1), F.size(terms)) - i)))
     first = lambda x: F.transform(F.filter(x, lambda m, i: (i == 0) | (F.shiftright(m, 48) != F.shiftright(F.get(x, i - 1), 48))),
                                   lambda m: (F.shiftleft(F.shiftright(m, 48), 16) + m.bitwiseAND(F.lit(0xFFFF))).cast("int"))
     return _once(terms, lambda t: _once(counted(t), lambda s: _once(marks(t, s), first)))
