@@ -13,7 +13,8 @@ keeps a passage that many documents share from bringing them all together.
 
 Candidates are first held against whole bit sketches, whose Hamming distance is never more than the
 number of differing shingles, and then against the sets themselves. Within a block's documents each is
-compared with one pivot; only those that this leaves in different components are compared pairwise.
+compared with one pivot; those that this leaves in different components are compared pairwise, first by
+sketches of fixed size within the join, so that only pairs near the threshold become rows.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ from pathlens.llm.storage import broadcast_if_small, stored
 from pathlens.llm.words import blocks, mix, shingles, words
 
 BLOCKS_A_SHINGLE = 0.25
-SKETCHED = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, sketch array<long>"
+BRIEF = 8
+SKETCHED = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, sketch array<long>, brief array<long>"
 
 
 def shingle_set(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -68,9 +70,12 @@ def block_keys(found: np.ndarray, alike: int) -> np.ndarray:
     return mix(sums ^ mix((number * 4 * half + modulus).astype(np.uint64)))[sizes >= least]
 
 
-def bit_sketch(found: np.ndarray) -> np.ndarray:
-    """A bit for each hash value modulo a power of two of at least twice the set: is it there an odd number of times?"""
-    size = max(64, 1 << (2 * len(found) - 1).bit_length())
+def bit_sketch(found: np.ndarray, size: int = 0) -> np.ndarray:
+    """A bit for each hash value modulo the size: is it there an odd number of times?
+
+    The size is a power of two, by default the first from twice the set on.
+    """
+    size = size or max(64, 1 << (2 * len(found) - 1).bit_length())
     odd = np.bincount((found & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
     return np.packbits(odd.astype(bool), bitorder="little").view(np.int64)
 
@@ -87,16 +92,17 @@ def _sketches(size: int, alike: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
         for batch in batches:
             for first, data, at in blocks(batch["text"]):
                 hashes, rows = words(data, at)
-                out: list[list] = [[], [], [], [], []]
+                out: list[list] = [[], [], [], [], [], []]
                 for a, b in zip(rows, rows[1:]):
                     found = shingle_set(hashes[a:b], size) if b > a else hashes[:0]
                     for to, value in zip(out, (
                             len(found), np.bitwise_xor.reduce(found).view(np.int64), mix(found).sum(dtype=np.uint64).view(np.int64),
-                            block_keys(found, alike) if b > a else found, bit_sketch(found) if b > a else found.view(np.int64))):
+                            block_keys(found, alike) if b > a else found, bit_sketch(found) if b > a else found.view(np.int64),
+                            bit_sketch(found, 64 * BRIEF))):
                         to.append(value)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(first, len(at) - 1), *(pa.array(x, pa.int64()) for x in out[:3]), *map(list_array, out[3:])],
-                    ["doc_id", "n_shingles", "set_a", "set_b", "keys", "sketch"])
+                    ["doc_id", "n_shingles", "set_a", "set_b", "keys", "sketch", "brief"])
     return run
 
 
@@ -167,11 +173,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, alike: int = 80) -> DataFram
     labelled = members.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "key", "doc_id", "pivot", F.coalesce("component", "doc_id").alias("component"))
     apart = labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    apart = stored(labelled.join(apart.select("key"), "key", "left_semi"))
-    left, right = (apart.select("key", F.col("doc_id").alias(x), F.col("component").alias(f"component_{x}"), "pivot")
-                   for x in ("a", "b"))
+    apart = stored(labelled.join(apart.select("key"), "key", "left_semi").join(
+        heads.select("doc_id", "n_shingles", *(F.get("brief", F.lit(k)).alias(f"bits{k}") for k in range(BRIEF))), "doc_id"))
+    left, right = (apart.select("key", "pivot", *(F.col(c).alias(f"{c}_{x}") for c in apart.columns if c not in ("key", "pivot"))) for x in "ab")
+    differing = sum(F.bit_count(F.col(f"bits{k}_a").bitwiseXOR(F.col(f"bits{k}_b"))) for k in range(BRIEF))
     rest = (left.join(right.drop("pivot"), "key")
-            .where("a < b and component_a != component_b and a != pivot").select("a", "b").distinct())
+            .where("doc_id_a < doc_id_b and component_a != component_b and doc_id_a != pivot")
+            .where(differing * (100 + alike) <= (F.col("n_shingles_a") + F.col("n_shingles_b")) * (100 - alike))
+            .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
     links = first.unionByName(_linked(rest, heads, docs, size, alike))
     copies = every.join(same, ["set_a", "set_b", "n_shingles"]).select(F.col("class_id").alias("a"), F.col("doc_id").alias("b")).where("a != b")
     found = components(links.unionByName(copies))
