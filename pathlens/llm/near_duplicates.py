@@ -30,7 +30,6 @@ from pathlens.llm.components import components
 from pathlens.llm.storage import broadcast_if_small, stored
 from pathlens.llm.words import blocks, mix, shingles, words
 
-BLOCKS_A_SHINGLE = 0.25
 BRIEF = 8
 SKETCHED = "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>, sketch array<long>, brief array<long>"
 
@@ -41,7 +40,9 @@ def shingle_set(hashes: np.ndarray, size: int) -> np.ndarray:
 
 
 def _block_count(n: float, alike: int) -> int:
-    return int(n * max(BLOCKS_A_SHINGLE, 2.5 * (100 - alike) / (100 + alike))) + 2
+    """A sixth more blocks than linked sets of this size need to have one in common."""
+    wider = 100 / alike
+    return int(n * 1.17 * (1 + wider) * (100 - alike) / (100 + alike) / (2 - wider)) + 3
 
 
 def _differing(n: int, alike: int) -> int:
@@ -54,7 +55,7 @@ def _differing(n: int, alike: int) -> int:
 def block_keys(found: np.ndarray, alike: int) -> np.ndarray:
     """One 64-bit key for each listed block of a set: which block it is and the XOR of its shingles."""
     n = len(found)
-    count = max(_block_count(n, alike), _differing(n, alike) + 1)
+    count = _block_count(n, alike)
     half = 1 << (count.bit_length() - 1)
     spread = (found >> np.uint64(24)).astype(np.int64)
     block = spread & (2 * half - 1)
@@ -154,8 +155,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, alike: int = 80) -> DataFram
     fewer words is one shingle; null or blank texts have none and link with nothing. Rows that repeat a
     doc_id are documents of their own under the same id.
     """
-    if not 50 <= alike <= 100:
-        raise ValueError("alike is a percentage from 50 to 100")
+    if not 60 <= alike <= 100:
+        raise ValueError("alike is a percentage from 60 to 100")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     every = stored(docs.mapInArrow(_sketches(size, alike), SKETCHED))
     same = every.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("class_id"))
