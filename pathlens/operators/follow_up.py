@@ -72,8 +72,8 @@ def after_action_rate(app_events: DataFrame, names, end, day: int, platform: str
     timed = F.col("us").isNotNull()
     flags = nxt.select(
         "user_id", week_start("us").cast("timestamp_ntz").alias("event_week"),
-        (timed & (F.col("next_name") == F.lit(names[1]))).alias("m1"),
-        (timed & (F.col("next_name") == F.lit(names[2]))).alias("m2"))
+        (timed & F.col("next_name").eqNullSafe(names[1])).alias("m1"),
+        (timed & F.col("next_name").eqNullSafe(names[2])).alias("m2"))
     per_user = flags.groupBy("event_week", "user_id").agg(
         F.max(F.col("m1").cast("int")).alias("m1"), F.max(F.col("m2").cast("int")).alias("m2"))
     per_week = per_user.groupBy("event_week").agg(

@@ -272,8 +272,9 @@ def entry_event_retention(app_events: DataFrame, user_events: DataFrame, new_use
     """
     first = new_user_first_paths(app_events, new_users, start, end).select(
         "user_id", F.col("event_name").alias("entry_event"))
-    cohort = signup_cohort(new_users, start, end)
-    lo, hi = parse_date(start), parse_date(end) + _dt.timedelta(days=14)
+    # A date as upper bound is its first instant; the last day's signups belong to the cohort too.
+    cohort = signup_cohort(new_users, start, parse_date(end) + _dt.timedelta(days=1))
+    lo, hi = parse_date(start), parse_date(end) + _dt.timedelta(days=15)
     back = retained_users(cohort, user_events, lo, hi, ret).select("user_id", F.lit(True).alias("back")).distinct()
     members = cohort.select(F.col("id").alias("user_id")).distinct()
     rows = first.join(members, "user_id", "left_semi").join(back, "user_id", "left")

@@ -120,11 +120,11 @@ DEFAULT_PREFIX = ("visit_hot_feed", "visit_new_feed")
 
 
 def unnest_events(spark: SparkSession, folder: str) -> DataFrame:
-    return _events.unnest_events(Tables(folder).app_events(spark))
+    return _events.unnest_events(Tables(folder).app_events(spark, APP_EVENTS_SCHEMA))
 
 
 def unnest_params(spark: SparkSession, folder: str) -> DataFrame:
-    return _events.unnest_params(Tables(folder).app_events(spark))
+    return _events.unnest_params(Tables(folder).app_events(spark, APP_EVENTS_SCHEMA))
 
 
 def session_events(spark: SparkSession, folder: str, names=None, lo=None, hi=None) -> DataFrame:
@@ -271,7 +271,7 @@ def shard_lateness(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(folder)
-    return _quality.duplicate_deliveries(t.app_events(spark), t.user_events(spark), t.new_users(spark))
+    return _quality.duplicate_deliveries(t.app_events(spark, APP_EVENTS_SCHEMA), t.user_events(spark), t.new_users(spark))
 
 
 def birthyear_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -446,4 +446,4 @@ def next_action_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def age_group_imputation(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     t = Tables(folder)
-    return _models.age_group_imputation(t.user_events(spark), t.user_profiles(spark), as_of)
+    return _models.age_group_imputation(t.user_events(spark), t.user_profiles(spark), as_of, t.style_views(spark))

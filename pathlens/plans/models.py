@@ -27,8 +27,6 @@ from pathlens.operators.sequence import attach_next
 DAMPING = 0.85
 ORDER_EVENT = "visit_order_complete"
 END = "__end__"
-# Calendar weeks a table may span (devices with wrong clocks included): about two centuries.
-MAX_WEEKS = 10_000
 
 
 def _bounded_collect(df: DataFrame, limit: int) -> list:
@@ -140,8 +138,7 @@ def _user_week_features(user_events: DataFrame, names: Sequence[str]) -> DataFra
         F.sum(listed.cast("int")).alias("visits"), F.count_distinct("day").alias("all_days")
     ).where(F.col("visits") > 0)
     w = Window.partitionBy("user_id").orderBy("week")
-    past4 = Window.partitionBy("user_id").orderBy(F.col("week").cast("timestamp").cast("long")).rangeBetween(
-        -21 * 86400, 0)
+    past4 = Window.partitionBy("user_id").orderBy(F.datediff("week", F.lit("1970-01-05").cast("date"))).rangeBetween(-21, 0)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     return weekly.select(
         "user_id", "week",
@@ -185,31 +182,23 @@ def churn_next_week_model(user_events: DataFrame, last_week, names: Sequence[str
 
 # --- next action ------------------------------------------------------------------------------
 
-def next_action_model(app_events: DataFrame) -> DataFrame:
+def next_action_model(app_events: DataFrame, test_week=None) -> DataFrame:
     """Predict each session event's successor from the two events before it.
 
     A second-order Markov model learned on training sessions, backing off to
     the first-order model, then to the most frequent successor overall.  The
-    test sessions are those starting in the last Seoul week of regular
-    traffic; all other sessions train the model.
+    test sessions are those starting in ``test_week`` (its Monday), by default
+    the last Seoul week that the delivered shards cover up to its Sunday, so
+    events dated later by wrong clocks don't move it; all others train the model.
     """
     ev = session_events_us(app_events).where(F.col("user_id").isNotNull())
     keys, order = list(SESSION_KEYS), ["us", "event_name"]
     seq = attach_next(ev, keys, order, ["event_name", "us"], time_bucket("us"), names=["nxt", "nxt_us"])
     seq = attach_next(seq, keys, order, ["nxt"], time_bucket("us"), names=["nxt2"])
     starts = ev.groupBy(*keys).agg(F.min("us").alias("start_us"))
-    # The held-out week: the latest week busy enough to be a real week of traffic (at least half
-    # the sessions of the busiest week), so a few devices with clocks years ahead, or a partial
-    # week at the end of the data, do not become the whole test set.
-    weekly = starts.where(F.col("start_us").isNotNull()).groupBy(week_start("start_us").alias("week")).count()
-    # One row per calendar week, so one small collect answers both questions in a single job.
-    per_week = _bounded_collect(weekly, MAX_WEEKS)
-    if not per_week:
-        return app_events.sparkSession.createDataFrame(
-            [], "user_id string, session bigint, event_time timestamp_ntz, event_name string, predicted_next string")
-    busiest = max(r["count"] for r in per_week)
-    last_week = max(r["week"] for r in per_week if r["count"] >= 0.5 * busiest)
-    labelled = starts.select(*keys, (week_start("start_us") == last_week).alias("is_test"))
+    newest = app_events.agg(F.to_date(F.max("shard"), "yyyyMMdd")).scalar()
+    last_week = F.lit(parse_date(test_week)) if test_week else F.trunc(F.date_sub(newest, 6), "week")
+    labelled = starts.select(*keys, F.coalesce(week_start("start_us") == last_week, F.lit(False)).alias("is_test"))
     cond = [seq[k].eqNullSafe(labelled[k]) for k in keys]
     seq = seq.join(labelled, cond).select(*[seq[c] for c in seq.columns], "is_test")
     train = seq.where(~F.col("is_test"))
@@ -241,15 +230,14 @@ def next_action_model(app_events: DataFrame) -> DataFrame:
 
 # --- age-group imputation ---------------------------------------------------------------------
 
-def age_group_imputation(user_events: DataFrame, profiles: DataFrame, as_of, max_names: int = 200,
-                         reg_param: float = 1.0) -> DataFrame:
+def age_group_imputation(user_events: DataFrame, profiles: DataFrame, as_of, style_views: DataFrame | None = None,
+                         buckets: int = 64, reg_param: float = 0.02) -> DataFrame:
     """Age group for users without a recorded birth year, inferred from what they do.
 
-    Each user is described by the share of each canonical event name among
-    their events; a multinomial logistic regression is trained on users with
-    exactly one age group and applied to users who have none.  The default
-    penalty is strong: where behaviour says little about age, predictions
-    fall back towards the most common group instead of fitting noise.
+    Each user is described by the share of each topic among the styles they
+    looked at (or of each event name, where no views are given), hashed into
+    ``buckets`` features; a multinomial logistic regression is trained on
+    users with exactly one age group and applied to users who have none.
     """
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -257,19 +245,22 @@ def age_group_imputation(user_events: DataFrame, profiles: DataFrame, as_of, max
 
     from pathlens.plans.quality import canonical_name
 
-    ev = (user_events.where(F.col("user_id").isNotNull())
-          .select("user_id", canonical_name(F.col("event_name")).alias("name")))
-    names = sorted(r[0] for r in _bounded_collect(ev.select("name").distinct(), max_names))
-    per = ev.groupBy("user_id").pivot("name", names).count().na.fill(0)
-    total = sum(F.col(f"`{n}`") for n in names)
-    shares = per.select("user_id", *[(F.col(f"`{n}`") / total).alias(f"f{i}") for i, n in enumerate(names)],
+    seen = user_events.where(F.col("user_id").isNotNull())
+    rows = (seen.select("user_id", canonical_name(F.col("event_name")).alias("name")) if style_views is None else
+            style_views.where(F.col("user_id").isNotNull()).select("user_id", F.coalesce("topic", F.lit("")).alias("name")))
+    users = seen.select("user_id").distinct()
+    bucket = F.pmod(F.xxhash64("name"), F.lit(buckets)).cast("int")
+    per = rows.groupBy("user_id", bucket.alias("bucket")).count().groupBy("user_id").pivot("bucket", list(range(buckets))).sum("count")
+    per = users.join(per, "user_id", "left").na.fill(0)
+    total = sum(F.col(f"`{i}`") for i in range(buckets))
+    shares = per.select("user_id", *[(F.col(f"`{i}`") / F.greatest(total, F.lit(1))).alias(f"f{i}") for i in range(buckets)],
                         F.log1p(total).alias("f_total"))
     groups = age_groups_wau(profiles, as_of).groupBy("user_id").agg(
         F.min("age_group").alias("age_group"), F.count_distinct("age_group").alias("n"))
     known = shares.join(groups.where(F.col("n") == 1), "user_id")
     has_year = profiles.where((F.col("key") == "birthyear") & F.col("string_value").isNotNull()).select("user_id")
     unknown = shares.join(has_year, "user_id", "left_anti")
-    cols = [f"f{i}" for i in range(len(names))] + ["f_total"]
+    cols = [f"f{i}" for i in range(buckets)] + ["f_total"]
     assembler = VectorAssembler(inputCols=cols, outputCol="features")
     indexer = StringIndexer(inputCol="age_group", outputCol="label").fit(known)
     model = LogisticRegression(maxIter=100, regParam=reg_param, family="multinomial").fit(

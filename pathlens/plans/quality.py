@@ -23,22 +23,23 @@ def _count(cond) -> F.Column:
 
 
 def session_key_audit(app_events: DataFrame, key: str = SESSION_KEY) -> DataFrame:
-    """Per shard, events without a usable session key."""
+    """Per shard, events without a usable session key; a shard without any event has a row of zeros."""
     ev = unnest_events(app_events)
     keyed = F.filter("params", lambda p: p["key"] == F.lit(key))
-    n_keyed = F.coalesce(F.size(keyed), F.lit(0))
+    n_keyed = F.coalesce(F.array_size(keyed), F.lit(0))
     values = F.array_distinct(F.filter(F.transform(keyed, lambda p: p["value"]["int_value"]), lambda v: v.isNotNull()))
     flags = ev.select(
         "shard",
-        (F.coalesce(F.size("params"), F.lit(0)) == 0).alias("no_params"),
+        (F.coalesce(F.array_size("params"), F.lit(0)) == 0).alias("no_params"),
         (n_keyed == 0).alias("no_session_key"),
         ((n_keyed > 0) & F.forall(keyed, lambda p: p["value"]["int_value"].isNull())).alias("null_session"),
-        (F.coalesce(F.size(values), F.lit(0)) >= 2).alias("multi_session"))
-    return flags.groupBy("shard").agg(
+        (F.coalesce(F.array_size(values), F.lit(0)) >= 2).alias("multi_session"))
+    counts = flags.groupBy("shard").agg(
         F.count(F.lit(1)).alias("events"), _count(F.col("no_params")).alias("no_params"),
         _count(F.col("no_session_key")).alias("no_session_key"),
         _count(F.col("null_session")).alias("null_session"),
         _count(F.col("multi_session")).alias("multi_session"))
+    return app_events.select("shard").distinct().join(counts, "shard", "left").na.fill(0)
 
 
 def multi_platform_users(app_events: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """The daily run: all five reports for one date, each stored under its run date.
 
-Each report is written to its own folder, partitioned by ``run_date``, with
-dynamic partition overwrite, so a rerun for a date replaces that date and
-nothing else.  Spark swaps the partition in only when the write commits; a
+Each report is written to its own folder, partitioned by ``run_date``; a rerun
+for a date overwrites that date's partition, also with no rows, and nothing else.  Spark swaps the partition in only when the write commits; a
 failing report leaves its previous partition untouched and fails the run.
 """
 
@@ -46,8 +45,8 @@ def scheduled_report_run(spark: SparkSession, tables: Tables, output_root: str,
     written = []
     for name, df in report_frames(spark, tables, d, start, as_of, names, day).items():
         path = f"{output_root.rstrip('/')}/{name}"
-        (df.withColumn("run_date", date_literal(d)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path))
+        # The date's own folder is overwritten, so that a rerun without rows leaves none behind.
+        df.write.mode("overwrite").parquet(f"{path}/run_date={d.isoformat()}")
         n = spark.read.parquet(path).where(F.col("run_date") == date_literal(d)).count()
         written.append((name, d, n))
     return spark.createDataFrame(written, "report string, run_date date, rows_written bigint")

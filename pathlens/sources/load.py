@@ -38,9 +38,12 @@ def read_declared(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     """Read ``path`` with ``schema``, failing when the files' own schema differs.
 
     The check compares field names, nesting and types (not nullability) with
-    the schema stored in the Parquet footers.
+    the merged schema of all Parquet footers.
     """
-    found = spark.read.parquet(path).schema
+    found = spark.read.option("mergeSchema", True).parquet(path).schema
+    # A shard folder's label reads as a number; the declared schema keeps it as text.
+    found = T.StructType([T.StructField(f.name, T.StringType() if f.name == "shard" and isinstance(f.dataType, T.IntegerType)
+                                        else f.dataType) for f in found])
     if _strip_nullability(found) != _strip_nullability(schema):
         raise ValueError(f"files at {path} do not match the declared schema:\n"
                          f"declared {schema.simpleString()}\nfound    {found.simpleString()}")
@@ -59,6 +62,23 @@ def write_shards(df: DataFrame, target: str, partition: str = "shard") -> None:
      .partitionBy(partition).parquet(target))
 
 
+def clear_shards(spark: SparkSession, target: str, requested: DataFrame, kept: DataFrame, schema: T.StructType) -> None:
+    """Empty the stored partitions of ``requested`` shards that have no row in ``kept``.
+
+    A partition write leaves partitions alone for which it has no rows, so
+    these are overwritten with an empty file each.
+    """
+    stored = spark.read.schema(schema).parquet(target).select("shard").distinct()
+    stale = stored.join(requested.select("shard").distinct(), "shard").join(kept.select("shard").distinct(), "shard", "left_anti")
+    empty = spark.createDataFrame([], schema).drop("shard")
+    for row in stale.collect():
+        empty.write.mode("overwrite").parquet(f"{target.rstrip('/')}/shard={row['shard']}")
+
+
+def _requested(spark: SparkSession, rows: DataFrame, shards: Iterable[str] | None) -> DataFrame:
+    return rows.select("shard") if shards is None else spark.createDataFrame([(s,) for s in shards], "shard string")
+
+
 def read_stored(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
     """A stored shard-partitioned table, columns in declared order."""
     return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
@@ -71,9 +91,14 @@ def rows_per_shard(df: DataFrame) -> DataFrame:
 
 def load_table(spark: SparkSession, source: str, target: str, schema: T.StructType,
                shards: Iterable[str] | None = None) -> DataFrame:
-    """Load delivered rows of ``shards`` (default all) unchanged; return the stored table."""
+    """Load delivered rows of ``shards`` (default all) unchanged; return the stored table.
+
+    A requested shard without delivered rows is emptied in the stored table.
+    """
+    shards = None if shards is None else list(shards)
     rows = select_shards(read_declared(spark, source, schema), shards)
     write_shards(rows, target)
+    clear_shards(spark, target, _requested(spark, rows, shards), rows, schema)
     return read_stored(spark, target, schema)
 
 
@@ -91,9 +116,15 @@ def load_user_events(spark: SparkSession, source: str, target: str, quarantine:
     Bad rows go unchanged to ``quarantine`` with a ``reason`` column; the rest
     go unchanged to ``target``.  Both are partitioned by shard.
     """
+    shards = None if shards is None else list(shards)
     rows = select_shards(read_declared(spark, source, schema), shards).withColumn("reason", user_event_problem())
-    write_shards(rows.where(F.col("reason").isNull()).drop("reason"), target)
-    write_shards(rows.where(F.col("reason").isNotNull()).select(*schema.fieldNames(), "reason"), quarantine)
+    requested = _requested(spark, rows, shards)
+    good, bad = rows.where(F.col("reason").isNull()).drop("reason"), rows.where(F.col("reason").isNotNull())
+    set_aside = T.StructType([*schema.fields, T.StructField("reason", T.StringType())])
+    write_shards(good, target)
+    write_shards(bad.select(*set_aside.fieldNames()), quarantine)
+    clear_shards(spark, target, requested, good, schema)
+    clear_shards(spark, quarantine, requested, bad, set_aside)
     return read_stored(spark, target, schema)
 
 
@@ -119,7 +150,7 @@ def flatten_app_events(app_events: DataFrame, key: str = SESSION_KEY) -> DataFra
                      F.col("e.timestamp_micros").alias("timestamp_micros"),
                      utc_wall("e.timestamp_micros").alias("event_time"),
                      first_key["value"]["int_value"].alias("session_id"),
-                     F.coalesce(F.size("e.params"), F.lit(0)).cast("int").alias("n_params"),
+                     F.coalesce(F.array_size("e.params"), F.lit(0)).cast("int").alias("n_params"),
                      (F.col("pos") + 1).cast("int").alias("bundle_pos"), "shard")
 
 

@@ -8,9 +8,10 @@ not read or rewritten.  Because the reduction is idempotent, merging the same
 input twice, or in another order, gives the same table, and a run stopped at
 any point can simply be run again.
 
-A small log table records which input shards have been merged; it is appended
-only after the data write has committed, so a resumed run skips exactly the
-shards that are already in the table.
+A small log table records which deliveries have been merged, each as its shard
+and a fingerprint of its rows; it is appended only after the data write has
+committed. A resumed run skips exactly what is already in the table, and a shard
+that was delivered again with other rows is merged again.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pathlens.session import reliable_checkpoint
 from pathlens.sources.load import write_shards
 
 LOG_SCHEMA = T.StructType([T.StructField("shard", T.StringType()),
+                           T.StructField("delivery", T.StringType()),
                            T.StructField("merged_at", T.TimestampType())])
 
 
@@ -59,32 +61,37 @@ def merge_partitions(spark: SparkSession, target: str, updates: DataFrame, parti
     write_shards(merged, target, partition)
 
 
-def merged_shards(spark: SparkSession, log_path: str) -> set[str]:
+def deliveries(source: DataFrame) -> dict[str, str]:
+    """A fingerprint of each shard's rows, whatever their order."""
+    digest = F.concat_ws(":", F.count(F.lit(1)), F.sum(F.xxhash64(*source.columns).cast("decimal(38,0)")))
+    return {r["shard"]: r["delivery"] for r in source.groupBy("shard").agg(digest.alias("delivery")).collect()}
+
+
+def merged_deliveries(spark: SparkSession, log_path: str) -> set[tuple[str, str]]:
     log = read_if_present(spark, log_path, LOG_SCHEMA)
-    return set() if log is None else {r[0] for r in log.select("shard").distinct().collect()}
+    return set() if log is None else {(r[0], r[1]) for r in log.select("shard", "delivery").distinct().collect()}
 
 
-def record_shards(spark: SparkSession, log_path: str, shards: Iterable[str]) -> None:
-    rows = [(s,) for s in shards]
+def record_deliveries(spark: SparkSession, log_path: str, rows: list[tuple[str, str]]) -> None:
     if rows:
-        (spark.createDataFrame(rows, "shard string").withColumn("merged_at", F.current_timestamp())
+        (spark.createDataFrame(rows, "shard string, delivery string").withColumn("merged_at", F.current_timestamp())
          .write.mode("append").parquet(log_path))
 
 
 def merge_by_shard(spark: SparkSession, source: DataFrame, target: str, log_path: str, partition: str,
                    prepare: Callable[[DataFrame], DataFrame], reduce: Callable[[DataFrame], DataFrame],
                    schema: T.StructType, shards: Iterable[str] | None = None, batch: int = 16) -> list[str]:
-    """Merge the not yet merged ``shards`` of ``source`` in batches; return the shards merged now.
+    """Merge ``shards`` of ``source``, by default those with rows not merged yet; return the shards merged now.
 
     ``prepare`` turns delivered rows into update rows of ``schema``; ``reduce``
     combines update rows with stored rows.
     """
-    wanted = sorted(shards) if shards is not None else sorted(partition_values(source, "shard"))
-    done = merged_shards(spark, log_path)
-    pending = [s for s in wanted if s not in done]
+    found = deliveries(source if shards is None else source.where(F.col("shard").isin(shards := list(shards))))
+    done = merged_deliveries(spark, log_path) if shards is None else set()
+    pending = sorted(s for s, delivery in found.items() if (s, delivery) not in done)
     for i in range(0, len(pending), batch):
         part = pending[i:i + batch]
         updates = prepare(source.where(F.col("shard").isin(part)))
         merge_partitions(spark, target, updates, partition, reduce, schema)
-        record_shards(spark, log_path, part)
+        record_deliveries(spark, log_path, [(s, found[s]) for s in part])
     return pending

@@ -9,7 +9,6 @@ Parquet reader as row-group filters.
 from __future__ import annotations
 
 import datetime as _dt
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,8 @@ from pathlens.functions.clock import parse_date, shard_label
 from pathlens.sources.schemas import (
     APP_EVENTS_SCHEMA,
     NEW_USERS_SCHEMA,
+    SESSION_EVENTS_SCHEMA,
+    STYLE_VIEWS_SCHEMA,
     USER_EVENTS_SCHEMA,
     USER_PROFILES_SCHEMA,
 )
@@ -26,10 +27,10 @@ from pathlens.sources.schemas import (
 
 def table_path(folder: str, name: str) -> str:
     """Location of table ``name`` inside ``folder``: ``name.parquet`` or ``name/``."""
-    single = os.path.join(folder, f"{name}.parquet")
-    if os.path.exists(single) or "://" in folder:
-        return single
-    return os.path.join(folder, name)
+    folder = folder.rstrip("/")
+    jvm, conf = SparkSession.active()._jvm, SparkSession.active()._jsc.hadoopConfiguration()
+    whole = jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+    return f"{folder}/{name}" if whole.getFileSystem(conf).exists(whole) else f"{folder}/{name}.parquet"
 
 
 def _scan(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -91,12 +92,16 @@ class Tables:
 
     folder: str
 
-    def app_events(self, spark: SparkSession, schema=APP_EVENTS_SCHEMA) -> DataFrame:
+    def app_events(self, spark: SparkSession, schema=SESSION_EVENTS_SCHEMA) -> DataFrame:
+        """The bundles, by default with the number of each parameter only, which holds the session."""
         return scan_app_events(spark, table_path(self.folder, "app_events"), schema)
 
     def user_events(self, spark: SparkSession) -> DataFrame:
         return scan_user_events(spark, table_path(self.folder, "user_events"))
 
+    def style_views(self, spark: SparkSession) -> DataFrame:
+        return _scan(spark, table_path(self.folder, "style_views"), STYLE_VIEWS_SCHEMA)
+
     def new_users(self, spark: SparkSession) -> DataFrame:
         return scan_new_users(spark, table_path(self.folder, "new_users"))
 

@@ -38,6 +38,7 @@ def app_events_schema(value_fields=("string_value", "int_value", "double_value")
 
 
 APP_EVENTS_SCHEMA = app_events_schema()
+SESSION_EVENTS_SCHEMA = app_events_schema(("int_value",))
 
 USER_EVENTS_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()),
@@ -59,6 +60,15 @@ USER_PROFILES_SCHEMA = T.StructType([
     T.StructField("shard", T.StringType()),
 ])
 
+STYLE_VIEWS_SCHEMA = T.StructType([
+    T.StructField("user_id", T.StringType()),
+    T.StructField("style_id", T.LongType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("dwell_msec", T.LongType()),
+    T.StructField("timestamp_micros", T.LongType()),
+    T.StructField("shard", T.StringType()),
+])
+
 SCHEMAS = {
     "app_events": APP_EVENTS_SCHEMA,
     "user_events": USER_EVENTS_SCHEMA,

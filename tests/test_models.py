@@ -184,7 +184,7 @@ def test_age_group_imputation_holds_up_on_hidden_birth_years(spark, sf001):
                 .where(F.col("n") == 1))
     hidden = labelled.where(F.pmod(F.xxhash64("user_id"), F.lit(5)) == 0).select("user_id", "truth")
     masked = profiles.join(hidden, "user_id", "left_anti")
-    out = models.age_group_imputation(t.user_events(spark), masked, jobs.DEFAULT_AS_OF)
+    out = models.age_group_imputation(t.user_events(spark), masked, jobs.DEFAULT_AS_OF, t.style_views(spark))
     majority = (labelled.join(hidden, "user_id", "left_anti").groupBy("truth").count()
                 .orderBy(F.desc("count"), "truth").first()[0])
     stats = out.join(hidden, "user_id").agg(
@@ -192,4 +192,4 @@ def test_age_group_imputation_holds_up_on_hidden_birth_years(spark, sf001):
         F.avg((F.col("age_group") == F.col("truth")).cast("double")).alias("acc"),
         F.avg((F.col("truth") == F.lit(majority)).cast("double")).alias("base")).first()
     assert stats.n > 0
-    assert stats.acc >= stats.base - 0.02, (stats.acc, stats.base)
+    assert stats.acc > stats.base, (stats.acc, stats.base)
