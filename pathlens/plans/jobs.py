@@ -205,12 +205,12 @@ def entry_event_counts(spark: SparkSession, folder: str, names=None, lo=None, hi
     return _paths.entry_event_counts(session_paths(spark, folder, names, lo, hi))
 
 
-def next_step_counts(spark: SparkSession, folder: str, entry: str = DEFAULT_ENTRY, names=NAVIGATION_EVENTS,
+def next_step_counts(spark: SparkSession, folder: str, entry: str = DEFAULT_ENTRY, names=None,
                      lo=None, hi=None) -> DataFrame:
     return _paths.next_step_counts(session_paths(spark, folder, names, lo, hi), entry)
 
 
-def path_drilldown(spark: SparkSession, folder: str, prefix=DEFAULT_PREFIX, names=NAVIGATION_EVENTS,
+def path_drilldown(spark: SparkSession, folder: str, prefix=DEFAULT_PREFIX, names=None,
                    lo=None, hi=None) -> DataFrame:
     return _paths.path_drilldown(session_paths(spark, folder, names, lo, hi), prefix)
 

@@ -1,9 +1,9 @@
--- For navigation sessions starting with the entry step, sessions per second step.
+-- For sessions starting with the entry step, sessions per second step.
 WITH ev AS (
     SELECT DISTINCT b.user_dim.user_id AS user_id, p.value.int_value AS session, e.name AS event_name,
            e.timestamp_micros AS us
     FROM app_events b, unnest(b.event_dim) AS t(e), unnest(e.params) AS u(p)
-    WHERE p.key = 'ga_session_id' AND e.name IN ($navigation)
+    WHERE p.key = 'ga_session_id'
 ),
 marked AS (
     SELECT *, lead(1) OVER w IS NULL OR lead(event_name) OVER w IS DISTINCT FROM event_name AS keep
