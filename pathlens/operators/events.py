@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pathlens.functions.clock import utc_wall
+from pathlens.functions.clock import time_bucket, utc_wall
 from pathlens.functions.lists import SESSION_KEY
 from pathlens.sources.scan import shard_range
 
@@ -71,16 +71,24 @@ def session_events_us(app_events: DataFrame, names: Sequence[str] | None = None,
     """Distinct ``(user_id, session, event_name, us)`` of labelled sessions.
 
     NULL users, sessions and times are kept as values; re-delivered bundles and
-    repeated events collapse into one row.  The distinct is a hash aggregate
-    with a map-side partial step, so copies are removed before the shuffle.
+    repeated events collapse into one row.  ``hour`` numbers the event's hour.
     """
-    rows = session_event_rows(shard_range(app_events, lo, hi), names, key)
-    return rows.select("user_id", "session", "event_name", "us").distinct()
+    return distinct_session_events(session_event_rows(shard_range(app_events, lo, hi), names, key))
+
+
+def distinct_session_events(rows: DataFrame) -> DataFrame:
+    """Session events without copies, dealt out by session and ``hour``.
+
+    The windows that order a session's events use the same keys, so that the
+    events are shuffled once for both.
+    """
+    rows = rows.select("user_id", "session", "event_name", "us", time_bucket("us").alias("hour"))
+    return rows.repartition("user_id", "session", "hour").distinct()
 
 
 def with_event_time(df: DataFrame, us: str = "us") -> DataFrame:
-    """Replace the ``us`` column by ``event_time``, its UTC wall clock."""
-    cols = [utc_wall(us).alias("event_time") if c == us else F.col(c) for c in df.columns]
+    """Replace the ``us`` column by ``event_time``, its UTC wall clock, and drop ``hour``."""
+    cols = [utc_wall(us).alias("event_time") if c == us else F.col(c) for c in df.columns if c != "hour"]
     return df.select(*cols)
 
 

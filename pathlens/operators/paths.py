@@ -8,52 +8,66 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pathlens.functions.clock import MICROS_PER_HOUR, local_wall, time_bucket
-from pathlens.operators.sequence import attach_next, rank_first
+from pathlens.functions.clock import local_wall
+from pathlens.operators.sequence import attach_next
 
 SESSION_KEYS = ("user_id", "session")
 PATH_DEPTH = 6
 PAD = "--"
 
 
-def collapse_repeats(events: DataFrame, keys: Sequence[str] = SESSION_KEYS,
-                     bucket_us: int = MICROS_PER_HOUR) -> DataFrame:
+def collapse_repeats(events: DataFrame, keys: Sequence[str] = SESSION_KEYS) -> DataFrame:
     """Reduce each run of consecutive equal event names to its last event.
 
-    ``events`` holds ``keys``, ``event_name`` and ``us``.  An event is dropped
+    ``events`` holds ``keys``, ``event_name``, ``us`` and ``hour``.  An event is dropped
     when the next event of its session has the same name; the last event of a
     session always stays.
     """
-    nxt = attach_next(events, keys, ["us", "event_name"], ["event_name"], time_bucket("us", bucket_us),
+    nxt = attach_next(events, keys, ["us", "event_name"], ["event_name"], F.col("hour"),
                       names=["__next_name"], has_next="__has_next")
     keep = ~F.col("__has_next") | ~F.col("event_name").eqNullSafe(F.col("__next_name"))
     return nxt.where(keep).drop("__next_name", "__has_next")
 
 
-def first_steps(collapsed: DataFrame, keys: Sequence[str] = SESSION_KEYS, depth: int = PATH_DEPTH,
-                bucket_us: int = MICROS_PER_HOUR) -> DataFrame:
-    """One row per session with its first ``depth + 1`` steps.
+def session_paths_us(events: DataFrame, keys: Sequence[str] = SESSION_KEYS, depth: int = PATH_DEPTH) -> DataFrame:
+    """One row per session with the first ``depth + 1`` steps left after collapsing repeats.
 
     Columns: ``keys``, ``event_name`` and ``us`` of the first step,
     ``next_action1..depth`` (NULL past the end) and ``steps``, the session's
-    number of steps.
-    """
-    ranked = rank_first(collapsed, keys, ["us", "event_name"], time_bucket("us", bucket_us), depth + 1,
-                        rank="__rank", total="__total")
-    r = F.col("__rank")
-    aggs = [F.max(F.when(r == 1, F.col("event_name"))).alias("event_name"),
-            F.max(F.when(r == 1, F.col("us"))).alias("us")]
-    aggs += [F.max(F.when(r == i + 1, F.col("event_name"))).alias(f"next_action{i}") for i in range(1, depth + 1)]
-    aggs.append(F.max("__total").alias("steps"))
-    return ranked.groupBy(*keys).agg(*aggs)
-
+    number of collapsed steps.
 
-def session_paths_us(events: DataFrame, keys: Sequence[str] = SESSION_KEYS, depth: int = PATH_DEPTH) -> DataFrame:
-    """Collapse, then take the first steps; keeps ``us`` for later time arithmetic."""
-    return first_steps(collapse_repeats(events, keys), keys, depth)
+    Events are collapsed within their ``hour``, each of which is reduced to one
+    row: its first event, its last one, its number of steps and the first few
+    of them.  Only these rows meet by session, where an hour loses its last
+    step if the next one goes on with the same name.
+    """
+    keys, most = list(keys), depth + 1
+    in_hour = Window.partitionBy(*keys, "hour").orderBy(F.col("us").asc_nulls_first(), F.col("event_name").asc_nulls_first())
+    # A struct tells an event without a name from no event at all.
+    rows = events.select(*keys, "hour", "us", F.struct("event_name").alias("name"), "event_name")
+    rows = rows.select("*", F.lead("name").over(in_hour).alias("next"), F.lag("name").over(in_hour).isNull().alias("opens"))
+    closes = F.col("next").isNull()
+    step = closes | ~F.col("name").eqNullSafe(F.col("next"))
+    rows = rows.withColumn("step", step).withColumn("rank", F.sum(F.col("step").cast("int")).over(in_hour.rowsBetween(Window.unboundedPreceding, 0)))
+    hours = rows.groupBy(*keys, "hour").agg(
+        F.max(F.when(F.col("opens"), F.col("name"))).alias("first"), F.max(F.when(closes, F.col("name"))).alias("last"),
+        F.max("rank").alias("n"),
+        F.sort_array(F.collect_list(F.when(F.col("step") & (F.col("rank") <= most), F.struct("rank", "us", "event_name")))).alias("shown"))
+
+    in_session = Window.partitionBy(*keys).orderBy("hour")
+    goes_on = F.lead("first").over(in_session).eqNullSafe(F.col("last"))
+    hours = (hours.withColumn("left", F.col("n") - goes_on.cast("int"))
+               .withColumn("shown", F.slice("shown", F.lit(1), F.least(F.col("left"), F.lit(most)).cast("int")))
+               .withColumn("before", F.coalesce(F.sum("left").over(in_session.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
+    needed = (F.col("left") > 0) & (F.col("before") < most)
+    path = F.flatten(F.transform(F.sort_array(F.collect_list(F.when(needed, F.struct("hour", "shown")))), lambda x: x["shown"]))
+    paths = hours.groupBy(*keys).agg(path.alias("path"), F.sum("left").alias("steps"))
+    at = lambda i: F.get("path", F.lit(i))
+    return paths.select(*keys, at(0)["event_name"].alias("event_name"), at(0)["us"].alias("us"),
+                        *(at(i)["event_name"].alias(c) for i, c in enumerate(next_action_cols(depth), start=1)), "steps")
 
 
 def next_action_cols(depth: int = PATH_DEPTH) -> list[str]:

@@ -3,12 +3,9 @@
 A plain ``Window.partitionBy(user)`` sends every row of a user to one task, and
 one in-house account can hold a large share of all events.  The functions here
 split each key's sequence into time buckets (an hour by default) and partition
-by ``(key, bucket)`` instead.  What crosses a bucket boundary (the first row of
-the next bucket, or the number of rows in earlier buckets) is computed on a
-per-bucket summary, which has one row per key and bucket, and is handed back
-to the rows as one extra sentinel row per bucket.  Every step is a shuffle, an
-aggregate or a window; no join of the large side is needed and no group is ever
-collected whole.
+by ``(key, bucket)`` instead.  Only the first and last row of each bucket go on
+to a window over the whole key.  No join of the large side is needed and no
+group is ever collected whole.
 
 The bucket column must never decrease along the sort order of the sequence;
 :func:`pathlens.functions.time_bucket` of the leading time column satisfies this,
@@ -23,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _B = "__bucket"
-_S = "__sentinel"
 
 
 def _ordering(order: Sequence[str]) -> list[Column]:
@@ -66,36 +62,3 @@ def attach_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry:
     if has_next:
         extra.append(F.col("__next").isNotNull().alias(has_next))
     return out.select(*df.columns, *extra)
-
-
-def rank_first(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, k: int,
-               rank: str = "rank", total: str | None = None) -> DataFrame:
-    """Keep the first ``k`` rows of every key, numbered 1..k in ``rank``.
-
-    ``total`` optionally names a column holding the key's full row count.
-    """
-    keys, order = list(keys), list(order)
-    rows = df.withColumn(_B, bucket)
-    counts = rows.groupBy(*keys, _B).agg(F.count(F.lit(1)).alias("__n"))
-    over_keys = Window.partitionBy(*keys)
-    before = over_keys.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    sentinels = (counts
-                 .select(*keys, _B,
-                         F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"),
-                         F.sum("__n").over(over_keys).alias("__total"))
-                 .where(F.col("__offset") < k)
-                 .withColumn(_S, F.lit(0)))
-    body = rows.withColumn(_S, F.lit(1))
-    both = body.unionByName(sentinels, allowMissingColumns=True)
-    w = Window.partitionBy(*keys, _B).orderBy(F.col(_S).asc(), *_ordering(order))
-    ranked = (both
-              .withColumn("__pos", F.row_number().over(w) - 1)
-              .withColumn("__off", F.max("__offset").over(w))
-              .withColumn("__tot", F.max("__total").over(w))
-              .where((F.col(_S) == 1) & F.col("__off").isNotNull())
-              .withColumn(rank, (F.col("__off") + F.col("__pos")).cast("long"))
-              .where(F.col(rank) <= k))
-    extra = [F.col(rank)]
-    if total:
-        extra.append(F.col("__tot").cast("long").alias(total))
-    return ranked.select(*df.columns, *extra)

@@ -15,7 +15,6 @@ from pathlens.functions.clock import (
     local_wall,
     monday_of,
     parse_date,
-    time_bucket,
     utc_wall,
     week_start,
 )
@@ -26,9 +25,9 @@ from pathlens.operators.growth import activity_rows, growth_accounting
 from pathlens.operators.paths import (
     SESSION_KEYS,
     collapse_repeats,
-    first_steps,
     format_paths,
     path_array,
+    session_paths_us,
 )
 from pathlens.operators.segments import age_groups_feed, age_groups_wau
 from pathlens.operators.sequence import attach_next
@@ -46,7 +45,7 @@ ORDER_EVENT = "visit_order_complete"
 def session_summary(app_events: DataFrame, names=None, lo=None, hi=None) -> DataFrame:
     """Size, span, variety and collapsed length of every labelled session."""
     ev = session_events_us(app_events, names, lo, hi)
-    nxt = attach_next(ev, SESSION_KEYS, ["us", "event_name"], ["event_name"], time_bucket("us"),
+    nxt = attach_next(ev, SESSION_KEYS, ["us", "event_name"], ["event_name"], F.col("hour"),
                       names=["__next"], has_next="__has_next")
     kept = ~F.col("__has_next") | ~F.col("event_name").eqNullSafe(F.col("__next"))
     per = nxt.groupBy(*SESSION_KEYS).agg(
@@ -108,7 +107,7 @@ def collapsed_transitions(app_events: DataFrame, names, lo=None, hi=None) -> Dat
     """Consecutive pairs of collapsed events of identified users' sessions."""
     ev = session_events_us(app_events, names, lo, hi).where(F.col("user_id").isNotNull())
     collapsed = collapse_repeats(ev)
-    nxt = attach_next(collapsed, SESSION_KEYS, ["us", "event_name"], ["event_name"], time_bucket("us"),
+    nxt = attach_next(collapsed, SESSION_KEYS, ["us", "event_name"], ["event_name"], F.col("hour"),
                       names=["to_event"], has_next="__has_next")
     return nxt.where(F.col("__has_next")).select(*SESSION_KEYS, F.col("event_name").alias("from_event"),
                                                  "to_event")
@@ -160,7 +159,7 @@ def new_user_first_paths(app_events: DataFrame, new_users: DataFrame, start, end
     first = (starts.groupBy("user_id").agg(F.min(F.struct("start_us", "session")).alias("f"))
              .select("user_id", F.col("f.session").alias("session"), F.col("f.start_us").alias("start_us")))
     first_ev = ev.join(first.select("user_id", "session"), ["user_id", "session"], "left_semi")
-    paths = format_paths(first_steps(collapse_repeats(first_ev)), steps=False)
+    paths = format_paths(session_paths_us(first_ev), steps=False)
     out = paths.join(first, ["user_id", "session"]).join(signups, "user_id")
     minutes = F.floor((F.col("start_us") - F.col("signup_us")) / F.lit(60_000_000)).cast("long")
     cols = [c for c in paths.columns] + [minutes.alias("minutes_from_signup")]
@@ -249,7 +248,7 @@ def session_depth_by_age(app_events: DataFrame, profiles: DataFrame, names, lo,
     NULL week.  ``users`` is the exact number of distinct users in the cell.
     """
     ev = session_events_us(app_events, names, lo, hi).where(F.col("user_id").isNotNull())
-    paths = first_steps(collapse_repeats(ev))
+    paths = session_paths_us(ev)
     steps = F.col("steps")
     band = F.lit(DEEPEST_BAND)
     for low, high, label in reversed(DEPTH_BANDS):

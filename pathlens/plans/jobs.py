@@ -229,7 +229,7 @@ def week0_events(spark: SparkSession, folder: str, start=DEFAULT_START, end=DEFA
     cohort = _cohorts.signup_cohort(t.new_users(spark), start, end)
     events = _events.session_events_us(t.app_events(spark), names, parse_date(start),
                                        parse_date(end) + _dt.timedelta(days=7))
-    events = events.withColumn("event_time", utc_wall("us")).drop("us")
+    events = events.withColumn("event_time", utc_wall("us")).drop("us", "hour")
     return _cohorts.events_since_signup(events, cohort, 0, _cohorts.WEEK_HOURS, clock="event_time")
 
 

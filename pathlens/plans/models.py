@@ -42,7 +42,7 @@ def _transition_counts(app_events: DataFrame, names: Sequence[str], lo=None, hi=
     One pass over the events; the result has at most ``(len(names) + 1) ** 2`` rows.
     """
     ev = session_events_us(app_events, names, lo, hi).where(F.col("user_id").isNotNull())
-    nxt = attach_next(collapse_repeats(ev), SESSION_KEYS, ["us", "event_name"], ["event_name"], time_bucket("us"),
+    nxt = attach_next(collapse_repeats(ev), SESSION_KEYS, ["us", "event_name"], ["event_name"], F.col("hour"),
                       names=["to_event"])
     moves = nxt.select(F.col("event_name").alias("from_event"), F.coalesce("to_event", F.lit(END)).alias("to_event"))
     return _bounded_collect(moves.groupBy("from_event", "to_event").count(), (len(names) + 1) ** 2)
@@ -193,8 +193,8 @@ def next_action_model(app_events: DataFrame, test_week=None) -> DataFrame:
     """
     ev = session_events_us(app_events).where(F.col("user_id").isNotNull())
     keys, order = list(SESSION_KEYS), ["us", "event_name"]
-    seq = attach_next(ev, keys, order, ["event_name", "us"], time_bucket("us"), names=["nxt", "nxt_us"])
-    seq = attach_next(seq, keys, order, ["nxt"], time_bucket("us"), names=["nxt2"])
+    seq = attach_next(ev, keys, order, ["event_name", "us"], F.col("hour"), names=["nxt", "nxt_us"])
+    seq = attach_next(seq, keys, order, ["nxt"], F.col("hour"), names=["nxt2"])
     starts = ev.groupBy(*keys).agg(F.min("us").alias("start_us"))
     newest = app_events.agg(F.to_date(F.max("shard"), "yyyyMMdd")).scalar()
     last_week = F.lit(parse_date(test_week)) if test_week else F.trunc(F.date_sub(newest, 6), "week")

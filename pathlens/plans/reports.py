@@ -39,7 +39,7 @@ from pathlens.operators.cohorts import (
     retained_users,
     signup_cohort,
 )
-from pathlens.operators.events import session_event_rows, session_events_us, with_event_time
+from pathlens.operators.events import distinct_session_events, session_event_rows, session_events_us, with_event_time
 from pathlens.operators.growth import (
     GROWTH_COLUMNS,
     activity_rows,
@@ -50,8 +50,6 @@ from pathlens.operators.growth import (
 from pathlens.operators.paths import (
     PAD,
     PATH_DEPTH,
-    collapse_repeats,
-    first_steps,
     format_paths,
     next_action_cols,
     path_array,
@@ -103,8 +101,7 @@ def _existing_user_events_us(app_events: DataFrame, new_users: DataFrame, end, d
     rows = session_event_rows(shard_range(app_events, lo.date(), hi.date()), list(names))
     local_us = F.col("us") + F.lit(SEOUL_OFFSET_HOURS * MICROS_PER_HOUR)
     rows = rows.where(local_us.between(naive_micros(lo), naive_micros(hi)))
-    events = rows.select("user_id", "session", "event_name", "us").distinct()
-    return exclude_cohort(events, cohort)
+    return exclude_cohort(distinct_session_events(rows), cohort)
 
 
 def existing_user_session_events(app_events: DataFrame, new_users: DataFrame, end, days: int = 28,
@@ -150,7 +147,7 @@ def _labelled_paths(app_events: DataFrame, groups: DataFrame, start, end, names)
     after the join instead of on every event.
     """
     events = session_events_us(app_events, list(names), start, end).where(F.col("user_id").isNotNull())
-    paths = first_steps(collapse_repeats(events))
+    paths = session_paths_us(events)
     summary = user_group_summary(groups)
     joined = paths.join(summary, "user_id")
     repeated = F.slice(F.flatten(F.transform(path_array(joined), lambda x: F.array_repeat(x, F.col("group_rows").cast("int")))),

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from pathlens.functions.clock import NULL_BUCKET, week_start
 from pathlens.functions.lists import ACTIVITY_EVENTS, ENGAGEMENT_EVENTS
-from pathlens.operators.events import session_event_rows
+from pathlens.operators.events import distinct_session_events, session_event_rows
 from pathlens.operators.follow_up import follow_up_rates
 from pathlens.operators.growth import growth_accounting
 from pathlens.operators.paths import format_paths, session_paths_us
@@ -189,9 +189,8 @@ def stream_session_paths(spark: SparkSession, source: str, out: str, names: Sequ
         touched = [b for b in partition_values(rows, "bucket") if b is not None]
         if not touched:
             return
-        events = (read_if_present(spark, deltas, SESSION_DELTA).where(F.col("bucket").isin(touched))
-                  .select("user_id", "session", "event_name", "us").distinct())
-        paths = format_paths(session_paths_us(events)).withColumn("bucket", _bucket())
+        events = read_if_present(spark, deltas, SESSION_DELTA).where(F.col("bucket").isin(touched))
+        paths = format_paths(session_paths_us(distinct_session_events(events))).withColumn("bucket", _bucket())
         write_shards(reliable_checkpoint(paths.select(*PATH_SCHEMA.fieldNames())), result, "bucket")
 
     _run(spark, source, APP_EVENTS_SCHEMA, f"{out}/checkpoint", handle, max_files)
