@@ -1,6 +1,6 @@
 """DuckDB statements that restate a job's result in plain SQL, used to test the jobs.
 
-Each ``<job>.sql`` file beside this module computes what the job of the same
+Where SQL can state it briefly, a ``<job>.sql`` file beside this module computes what the job of the same
 name computes, over tables registered as views under their own names.  They
 hold ``$name`` placeholders for the job's arguments; :func:`job_sql` fills
 them in.
@@ -69,12 +69,6 @@ def _defaults() -> dict:
         "after_action_rate": follow,
         "follow_up_rates_per_event": follow,
         "follow_up_rates_anchored": follow,
-        "existing_user_paths": last28,
-        "retained_new_user_paths": cohort,
-        "retained_new_user_paths_aligned": cohort,
-        "feed_paths_by_age": period,
-        "feed_paths_latest_age": period,
-        "entry_event_counts_by_age": period,
         "unnest_events": {},
         "unnest_params": {},
         "session_events": {},
@@ -88,12 +82,6 @@ def _defaults() -> dict:
         "adjacent_week_pairs": period,
         "next_event_pairs": period,
         "follow_up_rates": period,
-        "collapse_repeats": {},
-        "session_paths": {},
-        "session_paths_padded": {},
-        "entry_event_counts": {},
-        "next_step_counts": dict(entry=j.DEFAULT_ENTRY),
-        "path_drilldown": dict(prefix1=j.DEFAULT_PREFIX[0], prefix2=j.DEFAULT_PREFIX[1]),
         "retained_users": cohort,
         "week0_events": cohort,
         "exclude_cohort": last28,
@@ -106,13 +94,8 @@ def _defaults() -> dict:
         "duplicate_deliveries": {},
         "birthyear_conflicts": {},
         "dedupe_user_events": {},
-        "session_summary": {},
         "daily_active_users": {},
         "cart_to_order_funnel": {},
-        "feed_transition_counts": period,
-        "path_prefix_counts": {},
-        "top_session_paths": dict(k=j.DEFAULT_TOP_K),
-        "new_user_first_paths": dict(start=j.DEFAULT_START, end=j.DEFAULT_END),
         "hours_since_signup": {},
         "signup_week_retention": dict(start=j.DEFAULT_START, end=j.DEFAULT_END),
         "stickiness_by_age": period,

@@ -30,7 +30,7 @@ from pathlens.operators.paths import format_paths, session_paths_us
 from pathlens.session import reliable_checkpoint
 from pathlens.sources.load import write_shards
 from pathlens.sources.merge import partition_values, read_if_present
-from pathlens.sources.schemas import APP_EVENTS_SCHEMA, USER_EVENTS_SCHEMA
+from pathlens.sources.schemas import SESSION_EVENTS_SCHEMA, USER_EVENTS_SCHEMA
 
 
 def _run(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str,
@@ -57,23 +57,27 @@ WEEKLY_DELTA = T.StructType([
 
 def stream_weekly_activity(spark: SparkSession, source: str, out: str, names: Sequence[str] = ACTIVITY_EVENTS,
                            max_files: int = 8) -> DataFrame:
-    """Visits per Seoul week and user over every file that has arrived in ``source``.
+    """Visits per Seoul week and user, kept in a table partitioned by week.
 
-    Each batch stores its partial counts; the result sums them.
+    Each batch stores its partial counts, then sums up the weeks it touched.
     """
-    deltas = f"{out}/deltas"
+    deltas, result = f"{out}/deltas", f"{out}/weekly"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         part = (batch.where(F.col("event_name").isin(list(names)))
                 .groupBy(week_start("timestamp_micros").alias("week"), "user_id")
                 .agg(F.count("timestamp_micros").alias("visited_count")))
-        _write_delta(part, deltas, batch_id)
+        _write_delta(part, deltas, batch_id, extra_partition="week")
+        counts = read_if_present(spark, deltas, WEEKLY_DELTA)
+        touched = partition_values(counts.where(F.col("batch_id") == batch_id), "week") if counts else []
+        if touched:
+            week = F.col("week")
+            counts = counts.where(week.isin([w for w in touched if w]) | (week.isNull() & F.lit(None in touched)))
+            write_shards(counts.groupBy("week", "user_id").agg(F.sum("visited_count").alias("visited_count")), result, "week")
 
     _run(spark, source, USER_EVENTS_SCHEMA, f"{out}/checkpoint", handle, max_files)
-    stored = read_if_present(spark, deltas, WEEKLY_DELTA)
-    if stored is None:
-        return spark.createDataFrame([], "week date, user_id string, visited_count bigint")
-    return stored.groupBy("week", "user_id").agg(F.sum("visited_count").cast("long").alias("visited_count"))
+    stored = read_if_present(spark, result, T.StructType(WEEKLY_DELTA.fields[:3]))
+    return spark.createDataFrame([], "week date, user_id string, visited_count bigint") if stored is None else stored
 
 
 ACTIVE_WEEK_DELTA = T.StructType([
@@ -193,7 +197,7 @@ def stream_session_paths(spark: SparkSession, source: str, out: str, names: Sequ
         paths = format_paths(session_paths_us(distinct_session_events(events))).withColumn("bucket", _bucket())
         write_shards(reliable_checkpoint(paths.select(*PATH_SCHEMA.fieldNames())), result, "bucket")
 
-    _run(spark, source, APP_EVENTS_SCHEMA, f"{out}/checkpoint", handle, max_files)
+    _run(spark, source, SESSION_EVENTS_SCHEMA, f"{out}/checkpoint", handle, max_files)
     stored = read_if_present(spark, result, PATH_SCHEMA)
     if stored is None:
         return spark.createDataFrame([], PATH_SCHEMA).drop("bucket")

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from pathlens.functions.lists import ACTIVITY_EVENTS
+from pathlens.operators.follow_up import follow_up_rates
 from pathlens.operators.growth import activity_rows, growth_accounting, weekly_activity
 from pathlens.streaming import incremental
 from tests.helpers import rows_of
@@ -62,3 +63,28 @@ def test_growth_stream_matches_batch_after_late_rows(spark, scratch):
     got = incremental.stream_growth_accounting(spark, f"{land}/*", out, max_files=5)
     want = growth_accounting(activity_rows(_batch(spark, rows)))
     assert rows_of(got.select(*want.columns)) == rows_of(want)
+
+
+def test_follow_up_stream_takes_late_rows_into_account(spark, scratch):
+    rows, names = _rows(), ACTIVITY_EVENTS
+    land, out = f"{scratch}/land", f"{scratch}/out"
+    _land(spark, land, rows, [d for d in range(28) if d != 12])
+    incremental.stream_follow_up_rates(spark, f"{land}/*", out, names, max_files=9)
+    _land(spark, land, rows, [12])
+    got = incremental.stream_follow_up_rates(spark, f"{land}/*", out, names)
+    assert rows_of(got) == rows_of(follow_up_rates(_batch(spark, rows), names))
+
+
+def test_session_path_stream_revises_sessions(spark, scratch):
+    schema = ("user_dim struct<user_id: string, platform: string>, event_dim array<struct<name: string, timestamp_micros: bigint, "
+              "params: array<struct<key: string, value: struct<int_value: bigint>>>>>, shard string")
+    start = BASE // 1_000_000
+    # Made-up bundles for the test: two sessions, each event in a file of its own, the earliest last.
+    events = [(u, name, k) for u in ("u1", "u2") for k, name in enumerate("abbca")]
+    bundles = [((u, "ios"), [(name, BASE + k * 1_800_000_000, [("ga_session_id", (start,))])], "20250901") for u, name, k in events]
+    land, out = f"{scratch}/land", f"{scratch}/out"
+    for part in (bundles[1::2], bundles[::2]):
+        spark.createDataFrame(part, schema).repartition(3).write.mode("append").parquet(land)
+        got = incremental.stream_session_paths(spark, land, out, names=["a", "b", "c"], max_files=2)
+    assert sorted((r.user_id, r.event_name, r.next_action1, r.next_action2, r.next_action3, r.steps) for r in got.collect()) == [
+        (u, "a", "b", "c", "a", 4) for u in ("u1", "u2")]
