@@ -57,8 +57,11 @@ def select_shards(df: DataFrame, shards: Iterable[str] | None) -> DataFrame:
 
 
 def write_shards(df: DataFrame, target: str, partition: str = "shard") -> None:
-    """Write ``df`` partitioned by ``partition``, replacing only the partitions it holds."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write ``df`` partitioned by ``partition``, replacing only the partitions it holds.
+
+    Rows are dealt out by partition first, large ones to several tasks, so that a partition has few files.
+    """
+    (df.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition).parquet(target))
 
 

@@ -44,7 +44,7 @@ def _run(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str
 def _write_delta(df: DataFrame, path: str, batch_id: int, extra_partition: str | None = None) -> None:
     out = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
     parts = ["batch_id"] if extra_partition is None else [extra_partition, "batch_id"]
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+    (out.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
 
 
 WEEKLY_DELTA = T.StructType([
@@ -56,7 +56,7 @@ WEEKLY_DELTA = T.StructType([
 
 
 def stream_weekly_activity(spark: SparkSession, source: str, out: str, names: Sequence[str] = ACTIVITY_EVENTS,
-                           max_files: int = 8) -> DataFrame:
+                           max_files: int = 64) -> DataFrame:
     """Visits per Seoul week and user, kept in a table partitioned by week.
 
     Each batch stores its partial counts, then sums up the weeks it touched.
@@ -93,7 +93,7 @@ GROWTH_SCHEMA = T.StructType([
 
 
 def stream_growth_accounting(spark: SparkSession, source: str, out: str, names: Sequence[str] = ACTIVITY_EVENTS,
-                             max_files: int = 8) -> DataFrame:
+                             max_files: int = 64) -> DataFrame:
     """Weekly growth accounting kept in a table partitioned by week.
 
     A batch stores the user-weeks it saw, then rewrites every stored week from
@@ -127,7 +127,7 @@ FLAT_DELTA = T.StructType([*USER_EVENTS_SCHEMA.fields, T.StructField("batch_id",
 
 
 def stream_follow_up_rates(spark: SparkSession, source: str, out: str, names: Sequence[str],
-                           max_files: int = 8) -> DataFrame:
+                           max_files: int = 64) -> DataFrame:
     """Weekly follow-up rates over every arrived flat event of ``names``.
 
     Batches store their listed rows exactly once; the rates are then computed
@@ -175,7 +175,7 @@ def _bucket() -> F.Column:
 
 
 def stream_session_paths(spark: SparkSession, source: str, out: str, names: Sequence[str] = ENGAGEMENT_EVENTS,
-                         max_files: int = 8) -> DataFrame:
+                         max_files: int = 64) -> DataFrame:
     """Session paths kept in a table partitioned by the session's start day.
 
     A batch stores its session events, then recomputes the paths of the
