@@ -46,14 +46,18 @@ def _block_count(n: float, alike: int) -> int:
 
 
 def _differing(n: int, alike: int) -> int:
-    """Blocks of a set of n shingles that a linked set can lack or hold with other contents."""
+    """Blocks of a set of n shingles that a linked set can lack or hold with other contents.
+
+    Each block that a larger set has more comes from splitting one of these; each that a smaller set has less leaves two unmatched.
+    """
     most, fewest = n * 100 // alike, -(-n * alike // 100)
     own = _block_count(n, alike)
-    return (n + most) * (100 - alike) // (100 + alike) + max(_block_count(most, alike) - own, own - _block_count(fewest, alike))
+    changed = lambda other: (n + other) * (100 - alike) // (100 + alike) + 1
+    return max(changed(most) + _block_count(most, alike) - own, changed(fewest) + 2 * (own - _block_count(fewest, alike)))
 
 
 def block_keys(found: np.ndarray, alike: int) -> np.ndarray:
-    """One 64-bit key for each listed block of a set: which block it is and the XOR of its shingles."""
+    """One 64-bit key for each listed block of a set: which block it is, whatever the band, and the XOR of its shingles."""
     n = len(found)
     count = _block_count(n, alike)
     half = 1 << (count.bit_length() - 1)
@@ -68,7 +72,7 @@ def block_keys(found: np.ndarray, alike: int) -> np.ndarray:
     number = np.arange(count)
     modulus = np.where((number < count - half) | (number >= half), 2 * half, half)
     least = np.sort(sizes)[::-1][_differing(n, alike)]
-    return mix(sums ^ mix((number * 4 * half + modulus).astype(np.uint64)))[sizes >= least]
+    return mix(sums ^ mix(((number << 32) + modulus).astype(np.uint64)))[sizes >= least]
 
 
 def bit_sketch(found: np.ndarray, size: int = 0) -> np.ndarray:

@@ -51,16 +51,8 @@ def test_running_total_spreads_a_group(spark):
     assert found == {i: i * (i - 1) // 2 for i in range(500)}
 
 
-@pytest.mark.parametrize("size, alike", [(4, 85), (5, 80)])
-def test_near_duplicates_match_all_pairs(spark, size, alike):
-    texts = list(ODD)
-    for k in range(12):
-        base = prose(k, 60 + 10 * k).split()
-        for edits in range(5):
-            copy = list(base)
-            for i in range(edits):
-                copy[(7 * i + k) % len(copy)] = f"new{i}{edits}"
-            texts.append(" ".join(copy))
+def assert_near_duplicates(spark, texts, size, alike):
+    """Holds the components against links found by comparing all pairs."""
     sets = []
     for text in texts:
         w = words(text)
@@ -75,6 +67,36 @@ def test_near_duplicates_match_all_pairs(spark, size, alike):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in found} == {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
+@pytest.mark.parametrize("size, alike", [(4, 85), (5, 80)])
+def test_near_duplicates_match_all_pairs(spark, size, alike):
+    texts = list(ODD)
+    for k in range(12):
+        base = prose(k, 60 + 10 * k).split()
+        for edits in range(5):
+            copy = list(base)
+            for i in range(edits):
+                copy[(7 * i + k) % len(copy)] = f"new{i}{edits}"
+            texts.append(" ".join(copy))
+    assert_near_duplicates(spark, texts, size, alike)
+
+
+@pytest.mark.parametrize("size, alike, shingles", [(4, 85, [115, 243, 246, 498, 1008]), (5, 80, [74, 155, 319, 646])])
+def test_near_duplicates_where_the_number_of_blocks_doubles(spark, size, alike, shingles):
+    texts = []
+    for n in shingles:
+        text = prose(n, n + size - 1, "abcdefghijklmnop").split()
+        texts += [" ".join(x) for x in (text, text + prose(n + 1, 7).split(), text[:-n // 20])]
+    assert_near_duplicates(spark, texts, size, alike)
+
+
+def test_linked_sets_list_a_common_block_at_the_least_similarity():
+    for alike in (60, 80, 85):
+        for n in range(20, 1500, 37):
+            found = np.random.default_rng(n).integers(0, 1 << 63, n).astype(np.uint64)
+            part = found[:-(-n * alike // 100)]
+            assert set(near_duplicates.block_keys(np.sort(found), alike)) & set(near_duplicates.block_keys(np.sort(part), alike))
+
+
 @pytest.mark.parametrize("crowd", [50_000, 0])
 def test_repeated_bytes_match_every_window(spark, crowd):
     shared, n = prose(50, 200), 300
