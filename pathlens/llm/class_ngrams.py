@@ -7,9 +7,10 @@ the frequency of the class (Witten-Bell), emissions by adding one to every count
 one in each class for words never seen in training. With a single class this is the add-one unigram
 model, which is reported beside it.
 
-Every word's count is exact, however rare. Frequent words are clustered one by one; the others move in
-groups of words that end alike, so that a word's class is known without a lookup. Only tables of fixed
-size travel through the driver: counts of the most frequent words and class contexts of the groups.
+Every word is counted and clustered on its own, however rare. The most frequent words' contexts are summed
+up in tables of fixed size that travel through the driver; all others keep lists of their neighbours in
+Spark tables, and tasks choose their classes. Where the line between them falls changes no result. A word
+never seen takes the class of most words that end like it.
 """
 
 from __future__ import annotations
@@ -26,29 +27,37 @@ from pyspark.sql import functions as F
 from pathlens.llm.storage import stored
 from pathlens.llm.words import blocks, mix, powers, running_hash, word_bounds
 
-CLUSTERED = 1 << 15
+SUMMED_UP = 1 << 15
 LOOKED_UP = 1 << 19
 ENDINGS = 1 << 14
 END = np.uint64(1)
-END_SYMBOL = ENDINGS
+OTHER_SYMBOL, END_SYMBOL = 0, 1
 TOKENS_AT_ONCE = 1 << 21
 
 
 @dataclass
 class Vocabulary:
-    """The most frequent words by hash, with their counts; those clustered on their own have a symbol of their own."""
+    """The most frequent words by hash, in order, with a number for each."""
     words: np.ndarray
-    counts: np.ndarray
-    symbols: np.ndarray
+    values: np.ndarray
+
+    def look_up(self, tokens: np.ndarray) -> np.ndarray:
+        """The tokens' numbers; 0 for those that are not listed."""
+        if not len(self.words):
+            return np.zeros(len(tokens), self.values.dtype)
+        distinct, number = np.unique(tokens, return_inverse=True)
+        at = np.minimum(np.searchsorted(self.words, distinct), len(self.words) - 1)
+        return np.where(self.words[at] == distinct, self.values[at], 0)[number].astype(self.values.dtype)
 
 
 @dataclass
 class ClassModel:
-    vocabulary: Vocabulary
-    counts: DataFrame
-    """word, n: the count of every word in training."""
-    classes: np.ndarray
-    """The class of each symbol."""
+    known: Vocabulary
+    """The most frequent words' counts, times 256, plus their classes."""
+    others: DataFrame
+    """word, n, class: the count and class of every word whose neighbours are listed."""
+    endings: np.ndarray
+    """The class of unseen words by their ending."""
     moves: np.ndarray
     """log10 of the chance of a class after a class."""
     sizes: np.ndarray
@@ -58,28 +67,17 @@ class ClassModel:
 
 
 def _tokens(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of a block's tokens, the symbol by which each would be grouped, and each row's first token."""
+    """Hashes of a block's tokens, the group of each one's ending, and each row's first token."""
     starts, ends, rows = word_bounds(data, at)
     h, back = running_hash(data, fold=True), powers(len(data) + 1)[1]
     tail = np.maximum(ends - 3, starts)
     rows = rows + np.arange(len(rows))
     place = np.ones(rows[-1], bool)
     place[rows[1:] - 1] = False
-    tokens, symbols = np.full(rows[-1], END), np.full(rows[-1], END_SYMBOL, np.uint16)
+    tokens, endings = np.full(rows[-1], END), np.zeros(rows[-1], np.uint16)
     tokens[place] = mix((h[ends] - h[starts]) * back[starts]) | np.uint64(2)
-    symbols[place] = mix((h[ends] - h[tail]) * back[tail]) % np.uint64(ENDINGS)
-    return tokens, symbols, rows
-
-
-def _look_up(tokens: np.ndarray, symbols: np.ndarray, known: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of the tokens (0 if not among the most frequent) and their symbols."""
-    if not len(known.words):
-        return np.zeros(len(tokens), np.int64), symbols
-    distinct, number = np.unique(tokens, return_inverse=True)
-    at = np.minimum(np.searchsorted(known.words, distinct), len(known.words) - 1)
-    hit = known.words[at] == distinct
-    own = np.where(hit, known.symbols[at], 0)[number].astype(np.uint16)
-    return np.where(hit, known.counts[at], 0)[number], np.where(own > 0, own, symbols)
+    endings[place] = mix((h[ends] - h[tail]) * back[tail]) % np.uint64(ENDINGS)
+    return tokens, endings, rows
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,9 +85,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = 0
 
     def out() -> pa.RecordBatch:
-        tokens, symbols = map(np.concatenate, zip(*held))
+        tokens, endings = map(np.concatenate, zip(*held))
         word, where, n = np.unique(tokens, return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(symbols[where].astype(np.int32)), pa.array(n)],
+        return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(endings[where].astype(np.int32)), pa.array(n)],
                                           ["word", "ending", "n"])
 
     for batch in batches:
@@ -108,13 +106,68 @@ def _as_symbols(known: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Itera
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, at in blocks(batch["text"]):
-                tokens, symbols, _ = _tokens(data, at)
-                yield pa.RecordBatch.from_arrays([pa.array([_look_up(tokens, symbols, known)[1].tobytes()], pa.binary())], ["symbols"])
+                yield pa.RecordBatch.from_arrays([pa.array([known.look_up(_tokens(data, at)[0]).tobytes()], pa.binary())], ["symbols"])
+    return run
+
+
+def _neighbours(known: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each token without a symbol, what stands before it (slot 2 * symbol) and after it (one more).
+
+    A neighbour without a symbol is named by its hash.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, at in blocks(batch["text"]):
+                tokens = np.concatenate([[END], _tokens(data, at)[0]])
+                symbols = known.look_up(tokens).astype(np.int32)
+                symbols[tokens == END] = END_SYMBOL
+                before, after = np.flatnonzero(symbols[1:] == OTHER_SYMBOL) + 1, np.flatnonzero(symbols[:-1] == OTHER_SYMBOL)
+                near = np.concatenate([before - 1, after + 1])
+                slots = 2 * symbols[near]
+                slots[len(before):] += 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(tokens[np.concatenate([before, after])].view(np.int64)), pa.array(slots),
+                     pa.array(np.where(symbols[near] == OTHER_SYMBOL, tokens[near], 0).astype(np.uint64).view(np.int64))], ["word", "slot", "other"])
+    return run
+
+
+def _surroundings(classes: np.ndarray, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """How often each class surrounds a word, from its lists of neighbours (slots) and of their classes (more).
+
+    Rows without a word are what the task's words add to the contexts of a symbol, given as `class`.
+    """
+    names = ["word", "class", "around"]
+
+    def lists(counts: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.arange(0, counts.size + 1, 2 * k, dtype=np.int32)), pa.array(counts.ravel().astype(np.int64)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = np.zeros(len(classes) * 2 * k, np.int64)
+        for batch in batches:
+            own, n = batch["class"].to_numpy(), batch.num_rows
+            row = lambda x: np.repeat(np.arange(n), batch[x].value_lengths().to_numpy())
+            slots, at = batch["slots"].flatten().to_numpy(), row("slots")
+            around = np.bincount(at * 2 * k + (slots & 1) * k + classes[slots >> 1], minlength=n * 2 * k)
+            around += np.bincount(row("more") * 2 * k + batch["more"].flatten().to_numpy(), minlength=n * 2 * k)
+            given += np.bincount((slots >> 1) * 2 * k + (1 - (slots & 1)) * k + own[at], minlength=len(given))
+            yield pa.RecordBatch.from_arrays([batch["word"], batch["class"], lists(around)], names)
+        given = given.reshape(-1, 2 * k)
+        seen = np.flatnonzero(given.any(1))
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(seen), pa.int64()), pa.array(seen.astype(np.int32)), lists(given[seen])], names)
+    return run
+
+
+def _choose(moves: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contexts = batch["around"].flatten().to_numpy().reshape(-1, 2 * len(moves))
+            yield pa.RecordBatch.from_arrays(
+                [batch["word"], pa.array(exchange(contexts, moves, batch["class"].to_numpy()).astype(np.int32))], ["word", "class"])
     return run
 
 
 def _contexts(classes: np.ndarray, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """For each symbol of a task's texts, how often each class comes before it and after it."""
+    """For each symbol of a task's texts, how often each class of symbols comes before it and after it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = len(classes) * k
         before, after = np.zeros(size, np.int64), np.zeros(size, np.int64)
@@ -123,8 +176,9 @@ def _contexts(classes: np.ndarray, k: int) -> Callable[[Iterator[pa.RecordBatch]
                 s = np.frombuffer(text.as_buffer(), np.uint16)
                 s = np.concatenate([[END_SYMBOL], s]).astype(np.int32)
                 c = classes[s].astype(np.int32)
-                before += np.bincount(s[1:] * k + c[:-1], minlength=size)
-                after += np.bincount(s[:-1] * k + c[1:], minlength=size)
+                both = np.flatnonzero((s[1:] != OTHER_SYMBOL) & (s[:-1] != OTHER_SYMBOL))
+                before += np.bincount(s[both + 1] * k + c[both], minlength=size)
+                after += np.bincount(s[both] * k + c[both + 1], minlength=size)
         counts = np.hstack([before.reshape(-1, k), after.reshape(-1, k)])
         seen = np.flatnonzero(counts.any(1))
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), *(pa.array(x) for x in counts[seen].T)],
@@ -147,13 +201,12 @@ def fitness(moves: np.ndarray) -> float:
 
 
 def exchange(contexts: np.ndarray, moves: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """The best class for each symbol, given the classes that surround it; the end token keeps its own (class 0)."""
+    """The best class for each symbol, given the classes that surround it; class 0 is the end token's."""
     k = len(moves)
     near = np.log((moves + 0.1) / np.outer(moves.sum(1) + 0.1 * k, moves.sum(0) + 0.1 * k))
     gain = contexts[:, :k] @ near + contexts[:, k:] @ near.T
     gain[:, 0] = -np.inf
     best = np.where(contexts.any(1), gain.argmax(1), classes)
-    best[END_SYMBOL] = 0
     return best.astype(np.uint8)
 
 
@@ -166,65 +219,124 @@ def train_class_model(docs: DataFrame, classes: int = 16, sweeps: int = 6) -> Cl
     level = F.floor(F.log2("n") * 16)
     total, distinct = 0, 0
     levels = counts.groupBy(level.alias("level")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).orderBy(F.desc("level")).collect()
-    limits = {CLUSTERED: 1e9, LOOKED_UP: 1e9}
+    limits = {SUMMED_UP: 1e9, LOOKED_UP: 1e9}
     for x in levels:
         total, distinct = total + x["n"], distinct + x["words"]
         limits = {size: x["level"] if distinct <= size else least for size, least in limits.items()}
-    top = counts.where(level >= limits[LOOKED_UP]).select("word", "n", (level >= limits[CLUSTERED]).alias("own")).toArrow()
+    top = counts.where((level >= limits[SUMMED_UP]) & (F.col("word") != int(END))).toArrow()
     order = np.argsort(top["word"].to_numpy().view(np.uint64))
-    words, own = top["word"].to_numpy().view(np.uint64)[order], top["own"].to_numpy()[order]
-    symbols = np.where(own, np.cumsum(own) + END_SYMBOL, 0)
-    symbols[words == END] = END_SYMBOL
-    known = Vocabulary(words, top["n"].to_numpy()[order], symbols.astype(np.uint16))
+    words, n, ending = top["word"].to_numpy().view(np.uint64)[order], top["n"].to_numpy()[order], top["ending"].to_numpy()[order]
+    symbols = np.arange(len(words)) + END_SYMBOL + 1
+    known = Vocabulary(np.concatenate([[END], words]), np.concatenate([[END_SYMBOL], symbols]).astype(np.uint16))
 
     runs = stored(texts.mapInArrow(_as_symbols(known), "symbols binary"))
-    current = np.full(END_SYMBOL + 1 + int(own.sum()), classes - 1, np.uint8)
-    single = np.flatnonzero(own & (words != END))
-    frequent = single[np.argsort(-known.counts[single], kind="stable")[:classes - 2]]
-    current[known.symbols[frequent]] = np.arange(1, len(frequent) + 1)
+    others = counts.where((level < limits[SUMMED_UP]) & (F.col("word") != int(END)))
+    near = stored(texts.mapInArrow(_neighbours(known), "word long, slot int, other long"))
+    lists = stored(near.where("slot > 1").groupBy("word").agg(F.collect_list("slot").alias("slots")))
+    pairs = stored(near.where("slot = 1").select("word", "other"))
+    none = F.array().cast("array<int>")
+
+    frequent = counts.where(F.col("word") != int(END)).orderBy(F.desc("n"), "word").limit(classes - 2).select("word").collect()
+    first = {x["word"]: i + 1 for i, x in enumerate(frequent)}
+    current = np.full(len(words) + END_SYMBOL + 1, classes - 1, np.uint8)
     current[END_SYMBOL] = 0
+    for word, own in first.items():
+        current[symbols[words == np.int64(word).view(np.uint64)]] = own
+    start = F.lit(classes - 1)
+    for word, own in first.items():
+        start = F.when(F.col("word") == word, own).otherwise(start)
+    placed = others.select("word", start.cast("int").alias("class"))
     best = None
     for sweep in range(sweeps + 1):
+        of = lambda name: placed.select(F.col("word").alias(name), F.col("class").alias(f"{name}_class"))
+        more = (pairs.join(of("word"), "word").join(of("other"), "other")
+                .select(F.inline(F.array(F.struct("word", (F.col("other_class") + classes).alias("slot")),
+                                         F.struct(F.col("other").alias("word"), F.col("word_class").alias("slot")))))
+                .groupBy("word").agg(F.collect_list("slot").alias("more")))
+        around = stored(placed.join(lists, "word", "left").join(more, "word", "left")
+                        .select("word", "class", F.coalesce("slots", none).alias("slots"), F.coalesce("more", none).alias("more"))
+                        .mapInArrow(_surroundings(current, classes), "word long, class int, around array<long>"))
+        sums = (around.groupBy(F.col("word").isNull().alias("given"), "class")
+                .agg(*(F.sum(F.get("around", F.lit(i))).alias(f"c{i}") for i in range(2 * classes))).toArrow())
+        given, at = sums["given"].to_numpy(), sums["class"].to_numpy()
+        added = np.stack([sums[f"c{i}"].to_numpy() for i in range(2 * classes)], 1)
         contexts = _class_contexts(runs, current, classes)
+        contexts[at[given]] += added[given]
         moves = np.zeros((classes, classes))
         np.add.at(moves, current, contexts[:, classes:])
+        moves[at[~given]] += added[~given][:, classes:]
         if best is None or fitness(moves) > fitness(best[1]):
-            best = current, moves
-        current = exchange(contexts, moves, current)
-    current, moves = best
-
-    others = counts.where(level < limits[CLUSTERED]).groupBy("ending").count().toArrow()
-    distinct_in = (np.bincount(current[known.symbols[single]], minlength=classes)
-                   + np.bincount(current[others["ending"].to_numpy()], others["count"].to_numpy(), classes))
+            best = current, moves, placed
+        if sweep < sweeps:
+            current = exchange(contexts, moves, current)
+            current[END_SYMBOL] = 0
+            placed = stored(around.where("word is not null").mapInArrow(_choose(moves), "word long, class int"))
+    current, moves, placed = best
+
+    others = stored(others.join(placed, "word"))
+    kinds_of = others.groupBy("ending", "class").count().toArrow()
+    by_ending = np.zeros((ENDINGS, classes), np.int64)
+    np.add.at(by_ending, (kinds_of["ending"].to_numpy(), kinds_of["class"].to_numpy()), kinds_of["count"].to_numpy())
+    np.add.at(by_ending, (ending, current[symbols]), 1)
+    distinct_in = by_ending.sum(0)
+    endings = np.where(by_ending.any(1), by_ending.argmax(1), max(1, distinct_in.argmax())).astype(np.uint8)
+    distinct_in[0] += total > 0
+    listed = others.where(level >= limits[LOOKED_UP]).select("word", "n", "class").toArrow()
+    ends = counts.where(F.col("word") == int(END)).agg(F.sum("n")).first()[0] or 0
+    words = np.concatenate([[END], words, listed["word"].to_numpy().view(np.uint64)])
+    values = np.concatenate([[ends * 256], n * 256 + current[symbols], listed["n"].to_numpy() * 256 + listed["class"].to_numpy()])
+    order = np.argsort(words)
+    known = Vocabulary(words[order], values[order].astype(np.int64))
     sizes = moves.sum(0) + distinct_in + 1
     kinds = (moves > 0).sum(1)[:, None]
     chance = (moves + (kinds + 1) * (sizes / sizes.sum())) / (moves.sum(1)[:, None] + kinds + 1)
-    return ClassModel(known, counts, current, np.log10(chance), sizes, total, distinct)
+    return ClassModel(known, others, endings, np.log10(chance), sizes, total, distinct)
 
 
-def _score(model: ClassModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    known, classes, moves, sizes = model.vocabulary, model.classes, model.moves, np.log10(model.sizes)
-
+def _score(known: Vocabulary, endings: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each text's classes as bytes, what its frequent words count, and its other words with their places."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 40
         for batch in batches:
             for first, data, at in blocks(batch["text"]):
-                tokens, symbols, rows = _tokens(data, at)
-                counts, symbols = _look_up(tokens, symbols, known)
-                c = classes[symbols]
-                order = moves[np.concatenate([[0], c[:-1]]), c] - sizes[c]
-                of = lambda x: pa.array(np.add.reduceat(x, rows[:-1]))
-                rare = np.flatnonzero(counts == 0)
+                tokens, ending, rows = _tokens(data, at)
+                values = known.look_up(tokens)
+                counts = values >> 8
+                rare = np.flatnonzero((counts == 0) & (tokens != END))
+                classes = np.where(counts > 0, values & 255, endings[ending]).astype(np.uint8)
+                classes[tokens == END] = 0
                 n = len(at) - 1
+                of = lambda x: pa.array(np.add.reduceat(x, rows[:-1]))
+                to = pa.array(np.searchsorted(rare, rows).astype(np.int32))
+                places = rare - rows[np.searchsorted(rows, rare, "right") - 1]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(number, number + n)), batch["doc_id"].slice(first, n), pa.array(np.diff(rows)),
-                     of((counts > 0).astype(np.int64)), of(np.log10(counts + 1)), of(order),
-                     pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, rows).astype(np.int32)), pa.array(tokens[rare].view(np.int64)))],
-                    ["row", "doc_id", "n_tokens", "n_known", "counts", "order", "rare"])
+                     of((counts > 0).astype(np.int64)), of(np.log10(counts + 1)),
+                     pa.array([classes[a:b].tobytes() for a, b in zip(rows, rows[1:])], pa.binary()),
+                     pa.ListArray.from_arrays(to, pa.array(tokens[rare].view(np.int64))), pa.ListArray.from_arrays(to, pa.array(places.astype(np.int32)))],
+                    ["row", "doc_id", "n_tokens", "n_known", "counts", "classes", "rare", "places"])
                 number += n
     return run
 
 
+def _add_order(moves: np.ndarray, sizes: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Puts the classes found for a text's rare words in their places and adds up the chances of its order."""
+    sizes = np.log10(sizes)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            order = []
+            for text, found in zip(batch["classes"], batch["found"]):
+                c = np.frombuffer(text.as_buffer(), np.uint8).copy()
+                if found.is_valid:
+                    x = found.values.to_numpy()
+                    c[x >> 8] = x & 255
+                order.append(float((moves[np.concatenate([[0], c[:-1]]), c] - sizes[c]).sum()))
+            yield pa.RecordBatch.from_arrays([*(batch[x] for x in ("doc_id", "n_tokens", "n_known", "counts")), pa.array(order, pa.float64())],
+                                             ["doc_id", "n_tokens", "n_known", "counts", "order"])
+    return run
+
+
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     """One row per document: doc_id, n_tokens, n_known, base_score and score (log10 probabilities of the text).
 
@@ -232,11 +344,15 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     empty text is its end token alone. Rows that repeat a doc_id are scored one by one.
     """
     slim = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    found = stored(slim.mapInArrow(_score(model), "row long, doc_id long, n_tokens long, n_known long, counts double, order double, rare array<long>"))
-    rare = (found.select("row", F.explode("rare").alias("word")).join(model.counts, "word")
-            .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_counts")))
-    counts = F.col("counts") + F.coalesce("more_counts", F.lit(0.0))
-    return found.drop("rare").join(rare, "row", "left").select(
+    found = stored(slim.mapInArrow(_score(model.known, model.endings), "row long, doc_id long, n_tokens long, n_known long, counts double, "
+                                   "classes binary, rare array<long>, places array<int>"))
+    rare = (found.select("row", F.inline(F.arrays_zip(F.col("rare").alias("word"), F.col("places").alias("place")))).join(model.others, "word")
+            .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_counts"),
+                                F.collect_list(F.col("place").cast("long") * 256 + F.col("class")).alias("found")))
+    whole = found.drop("rare", "places").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        (counts - F.col("n_tokens") * float(np.log10(model.total + model.distinct + 1))).alias("base_score"),
-        (counts + F.col("order")).alias("score"))
+        (F.col("counts") + F.coalesce("more_counts", F.lit(0.0))).alias("counts"), "classes", "found")
+    return (whole.mapInArrow(_add_order(model.moves, model.sizes), "doc_id long, n_tokens long, n_known long, counts double, order double")
+            .select("doc_id", "n_tokens", "n_known",
+                    (F.col("counts") - F.col("n_tokens") * float(np.log10(model.total + model.distinct + 1))).alias("base_score"),
+                    (F.col("counts") + F.col("order")).alias("score")))

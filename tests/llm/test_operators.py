@@ -139,6 +139,17 @@ def test_class_bigrams_beat_unigrams_on_unseen_texts(spark):
     assert sum(r["score"] for r in unseen) > sum(r["base_score"] for r in unseen)
 
 
+def test_class_bigrams_do_not_depend_on_the_words_held_in_memory(spark, monkeypatch):
+    docs = table(spark, ODD + [prose(k, 60, "abc" if k % 2 else "xyz") for k in range(60)])
+    found = []
+    for summed_up, looked_up in ((1 << 15, 1 << 19), (40, 200), (0, 0)):
+        monkeypatch.setattr(class_ngrams, "SUMMED_UP", summed_up)
+        monkeypatch.setattr(class_ngrams, "LOOKED_UP", looked_up)
+        model = class_ngrams.train_class_model(docs.where("doc_id % 5 != 0"), classes=5, sweeps=3)
+        found.append([tuple(r) for r in class_ngrams.score_texts(docs, model).orderBy("doc_id").collect()])
+    assert np.allclose(found[0], found[1]) and np.allclose(found[0], found[2])
+
+
 def test_languages_of_held_out_and_mixed_texts(spark):
     letters = {"one": "abcdefg", "two": "stuvwxy"}
     rows = [(k, prose(k, 60, letters[lang]), lang) for k, lang in enumerate(["one", "two"] * 60)] + [(500, None, "one"), (501, "12 34", None)]
