@@ -29,15 +29,16 @@ def drop_site_lines(pages: DataFrame, ratio: float = 0.1, least_pages: int = 5)
     """One row per page: page_id, host, text (what is left), n_lines and n_dropped.
 
     pages has page_id, url and html. A line goes when more than `ratio` of its host's pages, and at least
-    `least_pages`, carry it; pages without a host count as one site. A host has no more such lines than
+    `least_pages`, carry it; on a smaller site all pages must, and at least three, since two may just be
+    the same page twice. Pages without a host count as one site. A host has no more such lines than
     its average page has lines, divided by the ratio, so they fit beside each page. Null html is empty;
     repeated rows are pages of their own.
     """
     lines = pages.select("page_id", host_of(F.col("url").cast("string")).alias("host"), visible_lines(F.coalesce(F.col("html").cast("string"), F.lit(""))).alias("lines"))
     totals = lines.groupBy("host").agg(F.count("*").alias("pages"))
     held = (lines.select("host", F.explode(F.array_distinct(F.transform("lines", lambda x: F.xxhash64(x)))).alias("line"))
-            .groupBy("host", "line").agg(F.count("*").alias("held")).where(F.col("held") >= least_pages))
-    common = (held.join(totals, "host").where(F.col("held") > ratio * F.col("pages"))
+            .groupBy("host", "line").agg(F.count("*").alias("held")).where(F.col("held") >= min(least_pages, 3)))
+    common = (held.join(totals, "host").where((F.col("held") > ratio * F.col("pages")) & (F.col("held") >= F.least(F.lit(least_pages), "pages")))
               .groupBy("host").agg(F.collect_list("line").alias("common")))
     kept = F.when(F.col("common").isNull(), F.col("lines")).otherwise(F.filter("lines", lambda x: ~F.array_contains("common", F.xxhash64(x))))
     return (lines.join(common, "host", "left").withColumn("kept", kept)

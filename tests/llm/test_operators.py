@@ -172,6 +172,12 @@ def test_site_lines_by_share_of_pages(spark):
     assert found[21]["text"] == "Menu" and found[20]["text"] == "" and len(found) == 12
 
 
+def test_site_lines_of_small_sites_are_on_all_pages(spark):
+    rows = [(10 * n + k, f"http://site{n}.example/", f"<p>Menu<p>{'Most' if k else 'Own'}<p>Line {k}") for n in (2, 3, 4) for k in range(n)]
+    found = {r["page_id"]: r["text"] for r in site_lines.drop_site_lines(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[21] == "Menu\nMost\nLine 1" and found[31] == found[41] == "Most\nLine 1"
+
+
 def test_personal_data_in_made_up_texts(spark):
     texts = [*ODD, "a@b.com_x@y.org, x@local 1.2.3.4.5.6.7.8 300.1.1.1 é +1 (876) 555-7384 and 4111 1111 1111 1111.", "4111111111111111  4111111111111112"]
     found = {r["doc_id"]: [tuple(x) for x in r["spans"] if x["strict"]] for r in personal_data.personal_data(table(spark, texts)).collect()}
