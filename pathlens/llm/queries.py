@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pathlens.llm import (class_ngrams, decontamination, fingerprints, language, mixing, near_duplicates, personal_data, repeated_bytes,
-                          resharding, site_lines)
+                          resharding, site_lines, url_filter)
 
 SHARDS = 8
+#: Sites whose pages are always or never taken, whatever their addresses say.
+SITE_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 FORM_WEIGHTS = {("long",): 0.3, ("article",): 0.5, ("note",): 0.2}
 
 
@@ -90,3 +92,9 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents connected by 85 percent of common four-word shingles."""
     return near_duplicates.near_duplicates(_documents(spark, folder), size=4, alike=85)
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which web pages to take, by their addresses alone."""
+    found = url_filter.judge_urls(spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url"), SITE_RULES)
+    return found.select("page_id", "judged.*")
