@@ -79,6 +79,12 @@ def time_bucket(us, width_us: int = MICROS_PER_HOUR) -> Column:
     return F.coalesce(F.floor(_col(us) / F.lit(width_us)).cast("long"), F.lit(NULL_BUCKET))
 
 
+def last_full_week(shard: str) -> _dt.date:
+    """The Monday of the last week whose Sunday is not after a shard label's day."""
+    day = _dt.datetime.strptime(shard, "%Y%m%d").date() + _dt.timedelta(days=1)
+    return day - _dt.timedelta(days=day.weekday() + 7)
+
+
 def parse_date(value) -> _dt.date:
     """Accept a ``date``, ``datetime`` or ISO text and return a ``date``."""
     if isinstance(value, _dt.datetime):

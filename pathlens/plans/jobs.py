@@ -16,8 +16,9 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pathlens.functions.clock import parse_date, utc_wall
+from pathlens.functions.clock import last_full_week, parse_date, utc_wall
 from pathlens.functions.lists import ACTIVITY_EVENTS, ENGAGEMENT_EVENTS, NAVIGATION_EVENTS
 from pathlens.operators import cohorts as _cohorts
 from pathlens.operators import events as _events
@@ -29,13 +30,16 @@ from pathlens.plans import analytics as _analytics
 from pathlens.plans import approx as _approx
 from pathlens.plans import models as _models
 from pathlens.plans import maintenance as _maintenance
+from pathlens.plans import profiles as _profiles
 from pathlens.plans import quality as _quality
 from pathlens.plans import reports
 from pathlens.plans import schedule as _schedule
+from pathlens.plans import sessions as _sessions
+from pathlens.plans import shopping as _shopping
 from pathlens.session import job_dir
 from pathlens.sources import load as _load
 from pathlens.sources.scan import Tables, table_path
-from pathlens.sources.schemas import APP_EVENTS_SCHEMA, NEW_USERS_SCHEMA, USER_EVENTS_SCHEMA, USER_PROFILES_SCHEMA
+from pathlens.sources.schemas import APP_EVENTS_SCHEMA, ARTICLE_EVENTS_SCHEMA, NEW_USERS_SCHEMA, USER_EVENTS_SCHEMA, USER_PROFILES_SCHEMA
 
 DEFAULT_START = _dt.date(2025, 9, 1)
 DEFAULT_END = _dt.date(2025, 10, 26)
@@ -346,6 +350,41 @@ def growth_by_platform(spark: SparkSession, folder: str, start=DEFAULT_START, en
     return _analytics.growth_by_platform(Tables(folder).app_events(spark), start, end)
 
 
+def reconcile_event_exports(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(folder)
+    return _quality.reconcile_event_exports(t.app_events(spark), t.user_events(spark))
+
+
+def events_profile_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(folder)
+    return _profiles.events_profile_as_of(t.user_events(spark), t.profile_changes(spark))
+
+
+def frequent_action_sequences(spark: SparkSession, folder: str, min_share: float = 0.005) -> DataFrame:
+    return _sessions.frequent_action_sequences(Tables(folder).app_events(spark), min_share)
+
+
+def stitch_anonymous_events(spark: SparkSession, folder: str) -> DataFrame:
+    return _sessions.stitch_anonymous_events(Tables(folder).app_events(spark))
+
+
+def order_attribution(spark: SparkSession, folder: str, hours: int = 168) -> DataFrame:
+    return _shopping.order_attribution(Tables(folder).app_events(spark, ARTICLE_EVENTS_SCHEMA), hours)
+
+
+def goods_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    return _shopping.goods_affinity(Tables(folder).app_events(spark))
+
+
+def style_recommendations(spark: SparkSession, folder: str, week=None) -> DataFrame:
+    """Learns from the views before ``week``, by default the last full week delivered."""
+    views = Tables(folder).style_views(spark)
+    if week is None:
+        last = views.agg(F.max("shard")).first()[0]
+        week = last_full_week(last) if last else DEFAULT_START
+    return _shopping.style_recommendations(views, week)
+
+
 # --- stored tables ----------------------------------------------------------------------------
 
 def _stored(spark: SparkSession, folder: str, name: str) -> str:
@@ -398,12 +437,23 @@ def latest_profile_values(spark: SparkSession, folder: str, shards=None, target:
     return _maintenance.latest_profile_values(spark, Tables(folder).user_profiles(spark), target, shards)
 
 
+def profile_history(spark: SparkSession, folder: str, shards=None, target: str | None = None) -> DataFrame:
+    target = target or _stored(spark, folder, "profile_history")
+    return _profiles.profile_history(spark, Tables(folder).profile_changes(spark), target, shards)
+
+
 def scheduled_report_run(spark: SparkSession, folder: str, run_date=DEFAULT_END, output_root: str | None = None,
                          start=None, as_of=None) -> DataFrame:
     output_root = output_root or _stored(spark, folder, "reports")
     return _schedule.scheduled_report_run(spark, Tables(folder), output_root, run_date, start, as_of)
 
 
+def daily_refresh(spark: SparkSession, folder: str, run_date=DEFAULT_END, root: str | None = None,
+                  start=None, as_of=None) -> DataFrame:
+    root = root or job_dir(spark, folder, "refresh")
+    return _schedule.daily_refresh(spark, folder, root, run_date, start=start, as_of=as_of)
+
+
 # --- approximate variants and models ----------------------------------------------------------
 
 # Last complete week whose following week still holds activity: the churn model scores it.

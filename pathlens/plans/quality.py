@@ -132,3 +132,21 @@ def dedupe_user_events(user_events: DataFrame) -> DataFrame:
     """One row per distinct (user, name, time) with its earliest shard and copy count."""
     return user_events.groupBy("user_id", "event_name", "timestamp_micros").agg(
         F.min("shard").alias("shard"), F.count(F.lit(1)).alias("copies"))
+
+
+def reconcile_event_exports(app_events: DataFrame, user_events: DataFrame) -> DataFrame:
+    """Per Seoul day and event name, how many events both exports have and how many only one of them.
+
+    An event is a user, a name in canonical form and an instant; repeated and
+    late deliveries count once.
+    """
+    nested = unnest_events(app_events).select("user_id", canonical_name("name").alias("event_name"), "timestamp_micros",
+                                              F.lit(True).alias("app"), F.lit(False).alias("flat"))
+    flat = user_events.select("user_id", canonical_name("event_name").alias("event_name"), "timestamp_micros",
+                              F.lit(False).alias("app"), F.lit(True).alias("flat"))
+    events = (nested.unionByName(flat).where("user_id is not null and timestamp_micros is not null")
+              .groupBy("user_id", "event_name", "timestamp_micros").agg(F.max("app").alias("app"), F.max("flat").alias("flat")))
+    counts = events.groupBy(local_date("timestamp_micros").alias("day"), "event_name").agg(
+        _count(F.col("app") & F.col("flat")).alias("in_both"), _count(~F.col("flat")).alias("only_app_events"),
+        _count(~F.col("app")).alias("only_user_events"), F.count(F.lit(1)).alias("n"))
+    return counts.withColumn("matched_share", F.col("in_both") / F.col("n")).drop("n")

@@ -1,8 +1,9 @@
-"""The daily run: all five reports for one date, each stored under its run date.
+"""The daily run: deliveries taken in, then all five reports for one date, each stored under its run date.
 
 Each report is written to its own folder, partitioned by ``run_date``; a rerun
-for a date overwrites that date's partition, also with no rows, and nothing else.  Spark swaps the partition in only when the write commits; a
-failing report leaves its previous partition untouched and fails the run.
+for a date replaces that date's partition, also by no rows, and nothing else.
+All rows of a report are computed before its partition is touched, so a report
+that fails at any point leaves its previous partition as it was and fails the run.
 """
 
 from __future__ import annotations
@@ -12,9 +13,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathlens.functions.clock import date_literal, parse_date
+from pathlens.functions.clock import date_literal, parse_date, shard_label
 from pathlens.plans import reports
-from pathlens.sources.scan import Tables
+from pathlens.sources.load import load_table, load_user_events, read_stored, replace_partition, set_aside_schema
+from pathlens.sources.merge import read_if_present
+from pathlens.sources.scan import Tables, TablesUntil, table_path
+from pathlens.sources.schemas import SCHEMAS
 
 REPORTS = ("after_action_rate", "existing_user_paths", "retained_new_user_paths", "feed_paths_by_age",
            "wau_by_age")
@@ -44,9 +48,36 @@ def scheduled_report_run(spark: SparkSession, tables: Tables, output_root: str,
     d = parse_date(run_date)
     written = []
     for name, df in report_frames(spark, tables, d, start, as_of, names, day).items():
-        path = f"{output_root.rstrip('/')}/{name}"
-        # The date's own folder is overwritten, so that a rerun without rows leaves none behind.
-        df.write.mode("overwrite").parquet(f"{path}/run_date={d.isoformat()}")
-        n = spark.read.parquet(path).where(F.col("run_date") == date_literal(d)).count()
+        n = replace_partition(df, f"{output_root.rstrip('/')}/{name}", "run_date", date_literal(d), d.isoformat())
         written.append((name, d, n))
     return spark.createDataFrame(written, "report string, run_date date, rows_written bigint")
+
+
+def _shards_until(rows: DataFrame | None, last: str) -> set[str]:
+    return set() if rows is None else {r[0] for r in rows.where(F.col("shard") <= last).select("shard").distinct().collect()}
+
+
+def daily_refresh(spark: SparkSession, delivered: str, root: str, run_date, **report_arguments) -> DataFrame:
+    """Store every delivery up to ``run_date`` under ``root``, then build the reports from the stored tables alone.
+
+    A shard that was delivered anew replaces its stored copy, one that is no
+    longer delivered is emptied. Rows set aside and later shards reach no
+    report. Returns (stage, name, rows, quarantined): the stored and set-aside
+    rows of each table up to the date, and each report's rows.
+    """
+    d = parse_date(run_date)
+    last, out = shard_label(d), []
+    for name in ("app_events", "user_events", "new_users", "user_profiles"):
+        source, target, schema = table_path(delivered, name), f"{root.rstrip('/')}/{name}", SCHEMAS[name]
+        until = lambda rows: 0 if rows is None else rows.where(F.col("shard") <= last).count()
+        shards = sorted(_shards_until(spark.read.schema(schema).parquet(source), last) | _shards_until(read_if_present(spark, target, schema), last))
+        aside = 0
+        if name == "user_events":
+            load_user_events(spark, source, target, f"{target}_quarantine", schema, shards)
+            aside = until(read_if_present(spark, f"{target}_quarantine", set_aside_schema(schema)))
+        else:
+            load_table(spark, source, target, schema, shards)
+        out.append(("load", name, until(read_stored(spark, target, schema)), aside))
+    written = scheduled_report_run(spark, TablesUntil(root, last), f"{root.rstrip('/')}/reports", d, **report_arguments)
+    out += [("report", r["report"], r["rows_written"], 0) for r in written.collect()]
+    return spark.createDataFrame(out, "stage string, name string, rows bigint, quarantined bigint")

@@ -7,8 +7,8 @@ other stored shards stay as they are.  Spark stages the output and swaps
 partitions only when the write commits, so a failed load leaves the stored
 table unchanged and a rerun of the same shards gives the same table.
 
-A stored shard is replaced only by a load that produces rows for it; loading
-a shard whose delivery is now empty leaves the old copy in place.
+A requested shard whose delivery is now empty is emptied in the stored table.
+Every load appends the rows it found per shard to a table beside the target.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pathlens.functions.clock import local_date, local_wall, monday_of, utc_wall
 from pathlens.functions.lists import SESSION_KEY
 from pathlens.plans.quality import canonical_name
+from pathlens.session import reliable_checkpoint
 
 
 def _strip_nullability(dt: T.DataType) -> T.DataType:
@@ -65,6 +66,22 @@ def write_shards(df: DataFrame, target: str, partition: str = "shard") -> None:
      .partitionBy(partition).parquet(target))
 
 
+def replace_partition(rows: DataFrame, target: str, partition: str, value: F.Column, folder: str) -> int:
+    """Replace one partition, ``folder`` by name, by ``rows``, also by none; return their number.
+
+    All rows are computed and stored elsewhere first. If that fails, the
+    partition stays as it was.
+    """
+    rows = reliable_checkpoint(rows)
+    n = rows.count()
+    if n:
+        (rows.withColumn(partition, value).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition).parquet(target))
+    else:
+        rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{partition}={folder}")
+    return n
+
+
 def clear_shards(spark: SparkSession, target: str, requested: DataFrame, kept: DataFrame, schema: T.StructType) -> None:
     """Empty the stored partitions of ``requested`` shards that have no row in ``kept``.
 
@@ -87,9 +104,11 @@ def read_stored(spark: SparkSession, target: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
 
-def rows_per_shard(df: DataFrame) -> DataFrame:
-    """Rows per shard: the load report."""
-    return df.groupBy("shard").agg(F.count(F.lit(1)).alias("rows"))
+def record_load(requested: DataFrame, rows: DataFrame, target: str) -> None:
+    """Append what a load found to ``<target>_loads``: shard, rows and the time; 0 for shards without rows."""
+    found = rows.groupBy("shard").agg(F.count(F.lit(1)).alias("rows"))
+    report = requested.select("shard").distinct().join(found, "shard", "left").na.fill(0, ["rows"])
+    report.withColumn("loaded_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}_loads")
 
 
 def load_table(spark: SparkSession, source: str, target: str, schema: T.StructType,
@@ -100,8 +119,10 @@ def load_table(spark: SparkSession, source: str, target: str, schema: T.StructTy
     """
     shards = None if shards is None else list(shards)
     rows = select_shards(read_declared(spark, source, schema), shards)
+    requested = _requested(spark, rows, shards)
     write_shards(rows, target)
-    clear_shards(spark, target, _requested(spark, rows, shards), rows, schema)
+    clear_shards(spark, target, requested, rows, schema)
+    record_load(requested, rows, target)
     return read_stored(spark, target, schema)
 
 
@@ -112,6 +133,11 @@ def user_event_problem() -> F.Column:
             .when(name != canonical_name(name), F.lit("non-canonical event name")))
 
 
+def set_aside_schema(schema: T.StructType) -> T.StructType:
+    """The columns of a quarantine table: those of the delivered rows and why each was set aside."""
+    return T.StructType([*schema.fields, T.StructField("reason", T.StringType())])
+
+
 def load_user_events(spark: SparkSession, source: str, target: str, quarantine: str, schema: T.StructType,
                      shards: Iterable[str] | None = None) -> DataFrame:
     """Load flat events, setting aside rows with a NULL time or a non-canonical name.
@@ -123,11 +149,12 @@ def load_user_events(spark: SparkSession, source: str, target: str, quarantine:
     rows = select_shards(read_declared(spark, source, schema), shards).withColumn("reason", user_event_problem())
     requested = _requested(spark, rows, shards)
     good, bad = rows.where(F.col("reason").isNull()).drop("reason"), rows.where(F.col("reason").isNotNull())
-    set_aside = T.StructType([*schema.fields, T.StructField("reason", T.StringType())])
+    set_aside = set_aside_schema(schema)
     write_shards(good, target)
     write_shards(bad.select(*set_aside.fieldNames()), quarantine)
     clear_shards(spark, target, requested, good, schema)
     clear_shards(spark, quarantine, requested, bad, set_aside)
+    record_load(requested, rows, target)
     return read_stored(spark, target, schema)
 
 

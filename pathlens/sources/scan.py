@@ -1,4 +1,4 @@
-"""Scans of the four tables and the shard-range filters that prune them.
+"""Scans of the delivered tables and the shard-range filters that prune them.
 
 A path may be a single Parquet file, a folder of files, or a folder partitioned
 by ``shard=yyyyMMdd``.  In the partitioned case the shard filters below become
@@ -18,6 +18,7 @@ from pathlens.functions.clock import parse_date, shard_label
 from pathlens.sources.schemas import (
     APP_EVENTS_SCHEMA,
     NEW_USERS_SCHEMA,
+    PROFILE_CHANGES_SCHEMA,
     SESSION_EVENTS_SCHEMA,
     STYLE_VIEWS_SCHEMA,
     USER_EVENTS_SCHEMA,
@@ -88,7 +89,7 @@ def shard_lookahead(df: DataFrame, start, end, days: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """Where the four tables live; ``folder`` holds one entry per table."""
+    """Where the tables live; ``folder`` holds one entry per table."""
 
     folder: str
 
@@ -102,8 +103,30 @@ class Tables:
     def style_views(self, spark: SparkSession) -> DataFrame:
         return _scan(spark, table_path(self.folder, "style_views"), STYLE_VIEWS_SCHEMA)
 
+    def profile_changes(self, spark: SparkSession) -> DataFrame:
+        return _scan(spark, table_path(self.folder, "profile_changes"), PROFILE_CHANGES_SCHEMA)
+
     def new_users(self, spark: SparkSession) -> DataFrame:
         return scan_new_users(spark, table_path(self.folder, "new_users"))
 
     def user_profiles(self, spark: SparkSession) -> DataFrame:
         return scan_user_profiles(spark, table_path(self.folder, "user_profiles"))
+
+
+@dataclass(frozen=True)
+class TablesUntil(Tables):
+    """The tables without shards after ``last``."""
+
+    last: str
+
+    def app_events(self, spark: SparkSession, schema=SESSION_EVENTS_SCHEMA) -> DataFrame:
+        return shard_range(super().app_events(spark, schema), None, self.last)
+
+    def user_events(self, spark: SparkSession) -> DataFrame:
+        return shard_range(super().user_events(spark), None, self.last)
+
+    def new_users(self, spark: SparkSession) -> DataFrame:
+        return shard_range(super().new_users(spark), None, self.last)
+
+    def user_profiles(self, spark: SparkSession) -> DataFrame:
+        return shard_range(super().user_profiles(spark), None, self.last)

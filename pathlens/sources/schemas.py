@@ -39,6 +39,7 @@ def app_events_schema(value_fields=("string_value", "int_value", "double_value")
 
 APP_EVENTS_SCHEMA = app_events_schema()
 SESSION_EVENTS_SCHEMA = app_events_schema(("int_value",))
+ARTICLE_EVENTS_SCHEMA = app_events_schema(("int_value", "double_value"))
 
 USER_EVENTS_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()),
@@ -60,6 +61,14 @@ USER_PROFILES_SCHEMA = T.StructType([
     T.StructField("shard", T.StringType()),
 ])
 
+PROFILE_CHANGES_SCHEMA = T.StructType([
+    T.StructField("user_id", T.StringType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("string_value", T.StringType()),
+    T.StructField("valid_from", T.TimestampType()),
+    T.StructField("shard", T.StringType()),
+])
+
 STYLE_VIEWS_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()),
     T.StructField("style_id", T.LongType()),
@@ -74,4 +83,6 @@ SCHEMAS = {
     "user_events": USER_EVENTS_SCHEMA,
     "new_users": NEW_USERS_SCHEMA,
     "user_profiles": USER_PROFILES_SCHEMA,
+    "profile_changes": PROFILE_CHANGES_SCHEMA,
+    "style_views": STYLE_VIEWS_SCHEMA,
 }

@@ -17,11 +17,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pathlens.functions.clock import NULL_BUCKET, week_start
+from pathlens.functions.clock import NULL_BUCKET, local_date, week_start
 from pathlens.functions.lists import ACTIVITY_EVENTS, ENGAGEMENT_EVENTS
 from pathlens.operators.events import distinct_session_events, session_event_rows
 from pathlens.operators.follow_up import follow_up_rates
@@ -30,7 +30,7 @@ from pathlens.operators.paths import format_paths, session_paths_us
 from pathlens.session import reliable_checkpoint
 from pathlens.sources.load import write_shards
 from pathlens.sources.merge import partition_values, read_if_present
-from pathlens.sources.schemas import SESSION_EVENTS_SCHEMA, USER_EVENTS_SCHEMA
+from pathlens.sources.schemas import SESSION_EVENTS_SCHEMA, STYLE_VIEWS_SCHEMA, USER_EVENTS_SCHEMA
 
 
 def _run(spark: SparkSession, source: str, schema: T.StructType, checkpoint: str,
@@ -202,3 +202,44 @@ def stream_session_paths(spark: SparkSession, source: str, out: str, names: Sequ
     if stored is None:
         return spark.createDataFrame([], PATH_SCHEMA).drop("bucket")
     return stored.drop("bucket")
+
+
+VIEWER_DELTA = T.StructType([
+    T.StructField("style_id", T.LongType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("batch_id", T.LongType()),
+])
+TRENDING_SCHEMA = T.StructType([
+    T.StructField("rank", T.IntegerType()), T.StructField("style_id", T.LongType()),
+    T.StructField("viewers", T.LongType()), T.StructField("day", T.DateType()),
+])
+
+
+def stream_trending_styles(spark: SparkSession, source: str, out: str, k: int = 10, max_files: int = 64) -> DataFrame:
+    """Each Seoul day's ``k`` styles with the most viewers, kept in a table partitioned by day.
+
+    A batch stores who viewed what, then ranks the days it touched anew, so
+    late views count on their own day and may push a style out of its list.
+    Ties go to the smaller style.
+    """
+    deltas, result = f"{out}/viewers", f"{out}/trending"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        seen = batch.where("user_id is not null and timestamp_micros is not null").select(
+            "style_id", "user_id", local_date("timestamp_micros").alias("day")).distinct()
+        _write_delta(seen, deltas, batch_id, extra_partition="day")
+        viewers = read_if_present(spark, deltas, VIEWER_DELTA)
+        touched = partition_values(viewers.where(F.col("batch_id") == batch_id), "day") if viewers else []
+        if touched:
+            counts = (viewers.where(F.col("day").isin(touched)).select("day", "style_id", "user_id").distinct()
+                      .groupBy("day", "style_id").agg(F.count(F.lit(1)).alias("viewers")))
+            best = Window.partitionBy("day").orderBy(F.desc("viewers"), "style_id")
+            top = counts.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            write_shards(reliable_checkpoint(top.select(*TRENDING_SCHEMA.fieldNames())), result, "day")
+
+    _run(spark, source, STYLE_VIEWS_SCHEMA, f"{out}/checkpoint", handle, max_files)
+    stored = read_if_present(spark, result, TRENDING_SCHEMA)
+    if stored is None:
+        stored = spark.createDataFrame([], TRENDING_SCHEMA)
+    return stored.select("day", "rank", "style_id", "viewers")
