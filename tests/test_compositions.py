@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from pathlens.functions.lists import ENGAGEMENT_EVENTS
 from pathlens.plans import jobs
 
@@ -36,20 +38,21 @@ def test_session_depth_by_age_counts_sessions_and_users_per_cell(spark, sf001):
     assert want and got == want
 
 
-def test_entry_event_retention_matches_its_cohort_and_returners(spark, sf001):
+def test_entry_event_retention_counts_signups_of_all_days(spark, sf001):
     start, end = jobs.DEFAULT_START, jobs.DEFAULT_COHORT_END
-    got = {r.entry_event: (r.new_users, r.retained, r.retention_rate)
-           for r in jobs.entry_event_retention(spark, sf001).collect()}
-    first = jobs.new_user_first_paths(spark, sf001, start, end).select("user_id", "event_name").toPandas()
-    members = set(jobs.signup_cohort(spark, sf001, start, end).toPandas()["id"])
-    back = set(jobs.retained_users(spark, sf001, start, end).toPandas()["user_id"])
+    hour = lambda us: (us + 9 * 3_600_000_000) // 3_600_000_000
+    signups, looks = {}, {}
+    for r in spark.read.parquet(f"{sf001}/new_users.parquet").select("id", F.unix_micros("created_at").alias("us")).collect():
+        signups[str(r.id)] = min(r.us, signups.get(str(r.id), r.us))
+    for r in spark.read.parquet(f"{sf001}/user_events.parquet").where("event_name = 'see_style_feed' and timestamp_micros is not null").collect():
+        looks.setdefault(r.user_id, set()).add(hour(r.timestamp_micros))
     want = {}
-    for r in first.itertuples():
-        if r.user_id not in members:
-            continue
+    for r in jobs.new_user_first_paths(spark, sf001, start, end).select("user_id", "event_name").collect():
+        day = dt.date(1970, 1, 1) + dt.timedelta(days=hour(signups[r.user_id]) // 24)
+        assert start <= day <= end
+        returned = any(168 <= h - hour(signups[r.user_id]) < 336 for h in looks.get(r.user_id, ()))
         n, k = want.get(r.event_name, (0, 0))
-        want[r.event_name] = (n + 1, k + int(r.user_id in back))
-    assert want and set(got) == set(want)
-    for name, (n, k) in want.items():
-        assert got[name][:2] == (n, k)
-        assert abs(got[name][2] - k / n) < 1e-12
+        want[r.event_name] = (n + 1, k + int(returned))
+    got = {r.entry_event: (r.new_users, r.retained, r.retention_rate) for r in jobs.entry_event_retention(spark, sf001).collect()}
+    assert want and {name: x[:2] for name, x in got.items()} == want
+    assert all(abs(got[name][2] - k / n) < 1e-12 for name, (n, k) in want.items())
