@@ -3,18 +3,18 @@
 Every document is the set of its distinct word shingles. The set is dealt by hash into blocks, and
 the shingles of a block are XOR-ed together, so that a shingle which two documents share cancels out
 of any comparison and each differing one can change one block only. Sets alike enough to link differ
-in at most d shingles, so with more than d blocks in common at least one block is equal (pigeonhole);
-joining on equal blocks therefore loses no link.
+in at most d shingles, so of any d + 1 blocks that both put first at least one is equal (pigeonhole);
+joining on these blocks therefore loses no link.
 
-The number of blocks is the document's size band. It grows with the set by splitting one block at a
-time, which keeps most blocks of neighbouring bands the same, and a document needs to be listed under
-its own band only. Blocks with few shingles are listed only where the fuller ones don't suffice, which
-keeps a passage that many documents share from bringing them all together.
+Documents are banded by size, up to each power of two, and all of a band have equally many blocks. One
+that may link with a document of the next band is listed there as well. Which blocks come first is the
+same for all documents: those with most shingles that are not common. A passage that many documents
+share thus fills the last blocks, which hardly any document has to list, and does not bring them together.
 
 Candidates are first held against whole bit sketches, whose Hamming distance is never more than the
 number of differing shingles, and then against the sets themselves. Within a block's documents each is
 compared with one pivot; those that this leaves in different components are compared pairwise, first by
-sketches of fixed size within the join, so that only pairs near the threshold become rows.
+size and sketches of fixed size within the join, so that only pairs near the threshold become rows.
 """
 
 from __future__ import annotations
@@ -39,40 +39,38 @@ def shingle_set(hashes: np.ndarray, size: int) -> np.ndarray:
     return np.unique(shingles(hashes, max(1, min(size, len(hashes)))))
 
 
-def _block_count(n: float, alike: int) -> int:
-    """A sixth more blocks than linked sets of this size need to have one in common."""
-    wider = 100 / alike
-    return int(n * 1.17 * (1 + wider) * (100 - alike) / (100 + alike) / (2 - wider)) + 3
+def _is_common(found: np.ndarray, common: np.ndarray | None) -> np.ndarray:
+    """Which shingles are marked as common in a bitmap of their last bits; others may share a mark by chance."""
+    if common is None:
+        return np.zeros(len(found), bool)
+    bit = found & np.uint64(8 * len(common) - 1)
+    return (common[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _differing(n: int, alike: int) -> int:
-    """Blocks of a set of n shingles that a linked set can lack or hold with other contents.
+def _first_blocks(found: np.ndarray, rare: np.ndarray, count: int, n: int) -> np.ndarray:
+    """Keys of the first n blocks with shingles. Should all lie in fewer, each shingle is a block of its own as well."""
+    block = (found >> np.uint64(24)).astype(np.int64) & (count - 1)
+    order = np.argsort(block, kind="stable")
+    starts = np.flatnonzero(np.diff(block[order], prepend=-1))
+    keys = mix(np.bitwise_xor.reduceat(mix(found[order]), starts) ^ mix((block[order][starts] + (count << 32)).astype(np.uint64)))
+    keys = keys[np.lexsort((keys, -np.add.reduceat(rare[order].astype(np.int64), starts)))][:n]
+    if len(keys) == n:
+        return keys
+    return np.concatenate([keys, mix(found[np.lexsort((found, ~rare))][:n])])
 
-    Each block that a larger set has more comes from splitting one of these; each that a smaller set has less leaves two unmatched.
-    """
-    most, fewest = n * 100 // alike, -(-n * alike // 100)
-    own = _block_count(n, alike)
-    changed = lambda other: (n + other) * (100 - alike) // (100 + alike) + 1
-    return max(changed(most) + _block_count(most, alike) - own, changed(fewest) + 2 * (own - _block_count(fewest, alike)))
 
-
-def block_keys(found: np.ndarray, alike: int) -> np.ndarray:
-    """One 64-bit key for each listed block of a set: which block it is, whatever the band, and the XOR of its shingles."""
+def block_keys(found: np.ndarray, alike: int, common: np.ndarray | None = None) -> np.ndarray:
+    """64-bit keys of the listed blocks of a set; none for a set so small that only equal ones link with it."""
     n = len(found)
-    count = _block_count(n, alike)
-    half = 1 << (count.bit_length() - 1)
-    spread = (found >> np.uint64(24)).astype(np.int64)
-    block = spread & (2 * half - 1)
-    block = np.where(block < count, block, block - half)
-    sizes = np.bincount(block, minlength=count)
-    order = np.argsort(block.astype(np.uint16) if count < 1 << 16 else block, kind="stable")
-    sums = np.zeros(count, np.uint64)
-    full = np.flatnonzero(sizes)
-    sums[full] = np.bitwise_xor.reduceat(mix(found[order]), (np.cumsum(sizes) - sizes)[full])
-    number = np.arange(count)
-    modulus = np.where((number < count - half) | (number >= half), 2 * half, half)
-    least = np.sort(sizes)[::-1][_differing(n, alike)]
-    return mix(sums ^ mix(((number << 32) + modulus).astype(np.uint64)))[sizes >= least]
+    most, fewest = n * 100 // alike, -(-n * alike // 100)
+    if most == fewest:
+        return found[:0]
+    rare, band = ~_is_common(found, common), 1 << (n - 1).bit_length()
+    listed = lambda other: (n + other) * (100 - alike) // (100 + alike) + 1
+    keys = [_first_blocks(found, rare, max(1, band // 2), listed(min(most, band)))]
+    if most > band:
+        keys.append(_first_blocks(found, rare, band, listed(most)))
+    return np.concatenate(keys)
 
 
 def bit_sketch(found: np.ndarray, size: int = 0) -> np.ndarray:
@@ -92,7 +90,41 @@ def list_array(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat.view(np.int64)))
 
 
-def _sketches(size: int, alike: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _repeated(size: int, at_once: int = 1 << 21) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Shingles that several of some thousand neighbouring documents have, with the number of these."""
+    def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(found[n > 1].view(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, held = [], 0
+        for batch in batches:
+            for _, data, at in blocks(batch["text"]):
+                hashes, rows = words(data, at)
+                sets += [shingle_set(hashes[a:b], size) for a, b in zip(rows, rows[1:]) if b > a]
+                held += len(hashes)
+                if held > at_once:
+                    yield counted(sets)
+                    sets, held = [], 0
+        yield counted(sets)
+    return run
+
+
+def common_shingles(docs: DataFrame, size: int, least: int = 16, bits: int = 26) -> np.ndarray:
+    """A bitmap of 2**bits marks for the shingles that at least about `least` documents have.
+
+    It only orders blocks: whatever is marked, no link is lost.
+    """
+    place = F.col("shingle").bitwiseAND((1 << bits) - 1)
+    often = docs.mapInArrow(_repeated(size), "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    pages = often.groupBy(F.shiftright(place, 15).alias("page")).agg(F.bitmap_construct_agg(place.bitwiseAND(32767)).alias("marks"))
+    out = np.zeros((1 << bits - 15, 4096), np.uint8)
+    for page, marks in pages.collect():
+        out[page] = np.frombuffer(marks, np.uint8)
+    return out.ravel()
+
+
+def _sketches(size: int, alike: int, common: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, at in blocks(batch["text"]):
@@ -102,7 +134,7 @@ def _sketches(size: int, alike: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
                     found = shingle_set(hashes[a:b], size) if b > a else hashes[:0]
                     for to, value in zip(out, (
                             len(found), np.bitwise_xor.reduce(found).view(np.int64), mix(found).sum(dtype=np.uint64).view(np.int64),
-                            block_keys(found, alike) if b > a else found, bit_sketch(found) if b > a else found.view(np.int64),
+                            block_keys(found, alike, common) if b > a else found, bit_sketch(found) if b > a else found.view(np.int64),
                             bit_sketch(found, 64 * BRIEF))):
                         to.append(value)
                 yield pa.RecordBatch.from_arrays(
@@ -162,7 +194,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, alike: int = 80) -> DataFram
     if not 60 <= alike <= 100:
         raise ValueError("alike is a percentage from 60 to 100")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    every = stored(docs.mapInArrow(_sketches(size, alike), SKETCHED))
+    every = stored(docs.mapInArrow(_sketches(size, alike, common_shingles(docs.select("text"), size)), SKETCHED))
     same = every.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("class_id"))
     heads = every.where("n_shingles > 0").join(
         same.select("set_a", "set_b", F.col("class_id").alias("doc_id")), ["set_a", "set_b", "doc_id"], "left_semi")
@@ -184,6 +216,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, alike: int = 80) -> DataFram
     differing = sum(F.bit_count(F.col(f"bits{k}_a").bitwiseXOR(F.col(f"bits{k}_b"))) for k in range(BRIEF))
     rest = (left.join(right.drop("pivot"), "key")
             .where("doc_id_a < doc_id_b and component_a != component_b and doc_id_a != pivot")
+            .where(100 * F.least("n_shingles_a", "n_shingles_b") >= alike * F.greatest("n_shingles_a", "n_shingles_b"))
             .where(differing * (100 + alike) <= (F.col("n_shingles_a") + F.col("n_shingles_b")) * (100 - alike))
             .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
     links = first.unionByName(_linked(rest, heads, docs, size, alike))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pathlens.llm import class_ngrams, decontamination, fingerprints, language, mixing, near_duplicates, personal_data, repeated_bytes, resharding, site_lines
 from pathlens.llm.components import components
 from pathlens.llm.running import TOP, running_total
+from pathlens.llm import words as hashing
 from pathlens.llm.suffix_order import suffix_array
 
 SCHEMA = "doc_id long, text string, shard string, slot string, id string"
@@ -80,7 +81,7 @@ def test_near_duplicates_match_all_pairs(spark, size, alike):
     assert_near_duplicates(spark, texts, size, alike)
 
 
-@pytest.mark.parametrize("size, alike, shingles", [(4, 85, [115, 243, 246, 498, 1008]), (5, 80, [74, 155, 319, 646])])
+@pytest.mark.parametrize("size, alike, shingles", [(4, 85, [61, 115, 127, 243, 253, 498, 1020]), (5, 80, [15, 31, 60, 124, 250, 319, 509])])
 def test_near_duplicates_where_the_number_of_blocks_doubles(spark, size, alike, shingles):
     texts = []
     for n in shingles:
@@ -97,6 +98,19 @@ def test_linked_sets_list_a_common_block_at_the_least_similarity():
             assert set(near_duplicates.block_keys(np.sort(found), alike)) & set(near_duplicates.block_keys(np.sort(part), alike))
 
 
+def test_crowds_of_small_or_partly_common_texts_list_nothing_in_common(spark):
+    one_word = table(spark, [f"w{k}" for k in range(20_000)])
+    assert near_duplicates.near_duplicates(one_word).where("doc_id != component_id").count() == 0
+    shared = prose(1, 120, "ijklmnop")
+    texts = [f"{prose(2 * k, 150)} {shared} {prose(2 * k + 1, 150)}" for k in range(100)]
+    marks = near_duplicates.common_shingles(table(spark, texts).select("text"), 5)
+    sets = [near_duplicates.shingle_set(hashing.words(data, np.array([0, len(data)]))[0], 5) for data in (np.frombuffer(x.encode(), np.uint8) for x in texts)]
+    listed = lambda marks: Counter(int(key) for found in sets for key in near_duplicates.block_keys(found, 80, marks))
+    # A few texts may run into the passage with the same word.
+    assert max(listed(marks).values()) < 10 < max(listed(None).values())
+    assert_near_duplicates(spark, [*texts, texts[0] + " more", shared, shared + " more"], 5, 80)
+
+
 @pytest.mark.parametrize("crowd", [50_000, 0])
 def test_repeated_bytes_match_every_window(spark, crowd):
     shared, n = prose(50, 200), 300
