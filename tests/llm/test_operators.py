@@ -192,6 +192,22 @@ def test_site_lines_of_small_sites_are_on_all_pages(spark):
     assert found[21] == "Menu\nMost\nLine 1" and found[31] == found[41] == "Most\nLine 1"
 
 
+def test_broken_pages_are_read_in_one_pass(spark):
+    htmls = ["a<p>b" + "<!--" * 250_000, "<script>" * 100_000, "a" + "<p " * 300_000, "a" + " " * 500_000 + "b", "<head><title>t<body>c<!-- d --> e",
+             "<p>x</p><style>y</style >z<head>w</head>v"]
+    pages = spark.createDataFrame([(k, "http://a.example/", x) for k, x in enumerate(htmls)], "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in site_lines.drop_site_lines(pages).collect()}
+    assert found[0] == "a\nb" and found[1] == "" and len(found[2]) == 900_000 and len(found[3]) == 500_002
+    assert found[4] == "c  e" and found[5] == "x\nz v"
+
+
+def test_long_runs_of_personal_data(spark):
+    texts = ["a@b" + ".c" * 50_000, "a [at] b" + " [dot] c" * 20_000, "1." * 50_000, "+1" + "-2" * 50_000, "4 " * 50_000]
+    found = {r["doc_id"]: [tuple(x) for x in r["spans"] if x["strict"]] for r in personal_data.personal_data(table(spark, texts)).collect()}
+    assert found[0] == [("email", 0, 100_003, True)] and not found[1] and not found[3] and not found[4]
+    assert found[2][:2] == [("ip", 0, 7, True), ("ip", 8, 15, True)] and len(found[2]) == 12_500
+
+
 def test_personal_data_in_made_up_texts(spark):
     texts = [*ODD, "a@b.com_x@y.org, x@local 1.2.3.4.5.6.7.8 300.1.1.1 é +1 (876) 555-7384 and 4111 1111 1111 1111.", "4111111111111111  4111111111111112"]
     found = {r["doc_id"]: [tuple(x) for x in r["spans"] if x["strict"]] for r in personal_data.personal_data(table(spark, texts)).collect()}
