@@ -20,7 +20,7 @@ LINE_ENDS = r"(?i)</?(?:p|div|br|li|ul|ol|h[1-6]|tr|td|th|table|nav|article|sect
 def visible_lines(html: Column) -> Column:
     """The text lines of a page in order, without markup and outer blanks; blank lines are left out."""
     text = F.regexp_replace(F.regexp_replace(F.regexp_replace(html, HIDDEN, " "), LINE_ENDS, "\n"), r"<[^<>]*+>", "")
-    lines = F.transform(F.split(text, r"[\r\n]+"), lambda x: F.regexp_replace(x, r"^\s++|(?<!\s)\s++$", ""))
+    lines = F.transform(F.split(text, r"[\r\n]+"), lambda x: F.regexp_replace(x, r"^\s++|\s(?<!\s\s)\s*+$", ""))
     return F.filter(lines, lambda x: x != "")
 
 
