@@ -18,7 +18,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathlens.functions.clock import last_full_week, parse_date, utc_wall
+from pathlens.functions.clock import last_full_week, parse_date, shard_label, utc_wall
 from pathlens.functions.lists import ACTIVITY_EVENTS, ENGAGEMENT_EVENTS, NAVIGATION_EVENTS
 from pathlens.operators import cohorts as _cohorts
 from pathlens.operators import events as _events
@@ -33,13 +33,21 @@ from pathlens.plans import maintenance as _maintenance
 from pathlens.plans import profiles as _profiles
 from pathlens.plans import quality as _quality
 from pathlens.plans import reports
+from pathlens.plans import returning as _returning
 from pathlens.plans import schedule as _schedule
 from pathlens.plans import sessions as _sessions
 from pathlens.plans import shopping as _shopping
 from pathlens.session import job_dir
 from pathlens.sources import load as _load
 from pathlens.sources.scan import Tables, table_path
-from pathlens.sources.schemas import APP_EVENTS_SCHEMA, ARTICLE_EVENTS_SCHEMA, NEW_USERS_SCHEMA, USER_EVENTS_SCHEMA, USER_PROFILES_SCHEMA
+from pathlens.sources.schemas import (
+    APP_EVENTS_SCHEMA,
+    ARTICLE_EVENTS_SCHEMA,
+    NEW_USERS_SCHEMA,
+    SEARCH_EVENTS_SCHEMA,
+    USER_EVENTS_SCHEMA,
+    USER_PROFILES_SCHEMA,
+)
 
 DEFAULT_START = _dt.date(2025, 9, 1)
 DEFAULT_END = _dt.date(2025, 10, 26)
@@ -372,6 +380,42 @@ def order_attribution(spark: SparkSession, folder: str, hours: int = 168) -> Dat
     return _shopping.order_attribution(Tables(folder).app_events(spark, ARTICLE_EVENTS_SCHEMA), hours)
 
 
+def goods_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return _shopping.goods_performance(Tables(folder).app_events(spark, ARTICLE_EVENTS_SCHEMA))
+
+
+def search_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    return _shopping.search_outcomes(Tables(folder).app_events(spark, SEARCH_EVENTS_SCHEMA))
+
+
+def _delivered_days(table: DataFrame) -> tuple[_dt.date, _dt.date]:
+    """The first and last day of which a table holds deliveries; the default period's for an empty table."""
+    first, last = table.agg(F.min("shard"), F.max("shard")).first()
+    day = lambda shard: _dt.datetime.strptime(shard, "%Y%m%d").date()
+    return (day(first), day(last)) if first else (DEFAULT_START, DEFAULT_END)
+
+
+def time_to_first_order(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Covers the signups of all days of which events were delivered."""
+    t = Tables(folder)
+    events = t.user_events(spark)
+    return _returning.time_to_first_order(t.new_users(spark), events, t.user_profiles(spark), *_delivered_days(events), as_of)
+
+
+def push_return_effect(spark: SparkSession, folder: str) -> DataFrame:
+    events = Tables(folder).user_events(spark)
+    return _returning.push_return_effect(events, _delivered_days(events)[1])
+
+
+def winback_push_list(spark: SparkSession, folder: str, week=None) -> DataFrame:
+    """For ``week``, by default the one after the last full week delivered."""
+    t = Tables(folder)
+    events = t.user_events(spark)
+    if week is None:
+        week = last_full_week(shard_label(_delivered_days(events)[1])) + _dt.timedelta(days=7)
+    return _returning.winback_push_list(events, t.profile_changes(spark), t.style_views(spark), week)
+
+
 def goods_affinity(spark: SparkSession, folder: str) -> DataFrame:
     return _shopping.goods_affinity(Tables(folder).app_events(spark))
 

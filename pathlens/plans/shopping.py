@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from pathlens.functions.clock import MICROS_PER_HOUR, SEOUL_OFFSET_HOURS, local_date, naive_micros, week_start
 from pathlens.functions.lists import SESSION_KEY
@@ -15,6 +18,14 @@ from pathlens.session import reliable_checkpoint
 
 ORDER_EVENT = "visit_order_complete"
 TOUCH_EVENTS = ("open_marketing_push", "open_deep_link", "open_with_app_link")
+SEARCH_EVENT = "search_keyword"
+# Who took which step with an article, from looking to buying.
+SHOPPING_STEPS = {
+    "viewers": "see_goods_detail",
+    "savers": "click_add_wishlist",
+    "carters": "click_goods_detail_add_cart",
+    "buyers": ORDER_EVENT,
+}
 
 
 def first_param(key: str, field: str) -> Column:
@@ -48,6 +59,59 @@ def order_attribution(app_events: DataFrame, hours: int = 168, touches: Sequence
         F.count(F.lit(1)).alias("orders"), F.count_distinct("user_id").alias("buyers"), F.sum("revenue").alias("revenue"))
 
 
+def goods_performance(app_events: DataFrame) -> DataFrame:
+    """Weekly viewers, savers, carters, buyers and revenue of every article.
+
+    An article has a row for each week in which somebody viewed, saved, carted
+    or bought it.  ``conversion`` is the share of the week's viewers who also
+    bought the article that week.  Events are dealt out by week, article and
+    user for dropping copies and for finding what each user did; only one row
+    for each of these goes on to the article's totals.
+    """
+    lines = _article_events(app_events, list(SHOPPING_STEPS.values())).where("goods_no is not null")
+    bought = F.col("name") == ORDER_EVENT
+    lines = lines.select(week_start("us").alias("week"), "goods_no", "user_id", "name", F.when(bought, F.col("us")).alias("us"),
+                         F.when(bought, F.col("price")).alias("price"))
+    lines = lines.repartition("week", "goods_no", "user_id").distinct()
+    did = lines.groupBy("week", "goods_no", "user_id").agg(
+        *(F.bool_or(F.col("name") == event).alias(who) for who, event in SHOPPING_STEPS.items()), F.sum("price").alias("spent"))
+    totals = did.groupBy("week", "goods_no").agg(
+        *(F.count_if(F.col(who)).alias(who) for who in SHOPPING_STEPS), F.coalesce(F.sum("spent"), F.lit(0.0)).alias("revenue"),
+        F.count_if(F.col("viewers") & F.col("buyers")).alias("both"))
+    return totals.select("week", "goods_no", *SHOPPING_STEPS, "revenue", F.try_divide("both", "viewers").alias("conversion"))
+
+
+@F.pandas_udf(StringType())
+def plain_term(terms: pd.Series) -> pd.Series:
+    """Search terms in composed letters and lower case, with single blanks; NULL where nothing is left."""
+    return terms.map(lambda t: " ".join(unicodedata.normalize("NFC", t).lower().split()) or None, na_action="ignore")
+
+
+def search_outcomes(app_events: DataFrame) -> DataFrame:
+    """Per search term: searches, searchers, and the searches that led to an article, a cart or an order.
+
+    A search leads to what happens in its session after it, until and including
+    the moment of the session's next search.  Several terms searched at one
+    instant share what follows.
+    """
+    outcomes = {"viewed": SHOPPING_STEPS["viewers"], "carted": SHOPPING_STEPS["carters"], "ordered": ORDER_EVENT}
+    rows = unnest_events(app_events, [SEARCH_EVENT, *outcomes.values()]).where("user_id is not null and timestamp_micros is not null")
+    sessions = F.filter("params", lambda p: (p["key"] == F.lit(SESSION_KEY)) & p["value"]["int_value"].isNotNull())
+    rows = rows.select("user_id", "name", F.col("timestamp_micros").alias("us"), F.when(F.col("name") == SEARCH_EVENT, first_param("search_term", "string_value")).alias("term"),
+                       F.explode(sessions).alias("p")).select(F.struct("user_id", F.col("p.value.int_value").alias("id")).alias("session"), "name", "us", "term")
+    searches = reliable_checkpoint(rows.where(F.col("name") == SEARCH_EVENT).select("session", "us", plain_term("term").alias("term"))
+                                   .where("term is not null").distinct())
+    # A search holds from the next microsecond on, so what happens at its own instant belongs to the one before.
+    moments = searches.select("session", "us").distinct().select("session", (F.col("us") + 1).alias("us"), F.col("us").alias("searched"))
+    later = attach_as_of(rows.where(F.col("name") != SEARCH_EVENT).select("session", "us", "name"), moments, "session", "us", ["searched"], MICROS_PER_HOUR)
+    led = later.where("searched is not null").groupBy("session", F.col("searched").alias("us")).agg(
+        *(F.bool_or(F.col("name") == event).alias(what) for what, event in outcomes.items()))
+    by_user = searches.join(led, ["session", "us"], "left").groupBy("term", "session.user_id").agg(
+        F.count(F.lit(1)).alias("searches"), *(F.count_if(F.col(what)).alias(what) for what in outcomes))
+    return by_user.groupBy("term").agg(F.sum("searches").alias("searches"), F.count(F.lit(1)).alias("searchers"),
+                                       *(F.sum(what).alias(what) for what in outcomes))
+
+
 def session_baskets(app_events: DataFrame) -> DataFrame:
     """Distinct ``(user_id, session, goods)``: every article that an event of a labelled session names."""
     numbers = lambda key: F.array_distinct(F.filter(F.transform(F.filter("params", lambda p: p["key"] == F.lit(key)), lambda p: p["value"]["int_value"]),

@@ -40,6 +40,7 @@ def app_events_schema(value_fields=("string_value", "int_value", "double_value")
 APP_EVENTS_SCHEMA = app_events_schema()
 SESSION_EVENTS_SCHEMA = app_events_schema(("int_value",))
 ARTICLE_EVENTS_SCHEMA = app_events_schema(("int_value", "double_value"))
+SEARCH_EVENTS_SCHEMA = app_events_schema(("string_value", "int_value"))
 
 USER_EVENTS_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()),

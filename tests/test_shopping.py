@@ -4,6 +4,7 @@ import datetime as dt
 import itertools
 import os
 import random
+import unicodedata
 from collections import Counter, defaultdict
 
 import pytest
@@ -15,12 +16,15 @@ from pathlens.sources.schemas import APP_EVENTS_SCHEMA, STYLE_VIEWS_SCHEMA
 
 HOUR, SEOUL = 3_600_000_000, dt.datetime(1970, 1, 1, 9)
 TOUCHES = ("open_marketing_push", "open_deep_link", "open_with_app_link")
+SHOPPING = ("see_goods_detail", "click_add_wishlist", "click_goods_detail_add_cart", "search_keyword", "search_keyword")
+# Made-up search terms: one word composed and decomposed, in two cases, with odd blanks, empty and missing.
+TERMS = ("caf\u00e9", "CAFE\u0301", "  red \t\u3000 dress ", "Red Dress", " ", "", None, "\ud55c\ubcf5", "\u1112\u1161\u11ab\u1107\u1169\u11a8")
 FIRST = 1_757_000_000_000_000
 
 
 def bundle(user, *events):
-    """A made-up bundle; an event is (name, time, parameters), a parameter (key, int or double)."""
-    value = lambda v: (None, v if isinstance(v, int) else None, v if isinstance(v, float) else None)
+    """A made-up bundle; an event is (name, time, parameters), a parameter (key, text, int or double)."""
+    value = lambda v: (v if isinstance(v, str) else None, v if isinstance(v, int) else None, v if isinstance(v, float) else None)
     return (user, "ios"), [(name, us, [(k, value(v)) for k, v in params]) for name, us, params in events], "20250905"
 
 
@@ -33,17 +37,18 @@ def made_up_bundles():
             params = [("ga_session_id", session)] if rng.random() < 0.9 else []
             params += [("goods_no", rng.choice([1, 2, 3, None])) for _ in range(rng.randrange(3))]
             params += [("price", rng.choice([1.5, 20.0, None]))] if rng.random() < 0.7 else []
-            name = rng.choice([*TOUCHES, "visit_order_complete", "visit_order_complete", "click_like"])
+            params += [("search_term", rng.choice(TERMS))] if rng.random() < 0.9 else []
+            name = rng.choice([*TOUCHES, "visit_order_complete", "visit_order_complete", "click_like", *SHOPPING])
             events.append((name, rng.choice([None, FIRST + rng.randrange(500) * HOUR, FIRST + rng.randrange(5) * HOUR]), params))
         out.append(bundle(user, *events))
     return out + out[:20]
 
 
 def events_of(bundles):
-    """(user, name, time, [(key, int, double)]) for every delivered event."""
+    """(user, name, time, [(key, int, double, text)]) for every delivered event."""
     for who, events, _ in bundles:
         for name, us, params in events or ():
-            yield who[0], name, us, [(k, v and v[1], v and v[2]) for k, v in params or ()]
+            yield who[0], name, us, [(k, v and v[1], v and v[2], v and v[0]) for k, v in params or ()]
 
 
 @pytest.fixture(scope="module", params=["made up", "sf0.001", "odd"])
@@ -81,14 +86,61 @@ def test_orders_belong_to_the_last_touch(app, hours):
     assert all(abs(found[k][2] - want[k][2]) < 1e-6 for k in want)
 
 
+def monday(us):
+    day = (SEOUL + dt.timedelta(microseconds=us)).date()
+    return day - dt.timedelta(days=day.weekday())
+
+
+def test_weekly_figures_of_articles(app):
+    bundles, table = app
+    steps = {"see_goods_detail": 0, "click_add_wishlist": 1, "click_goods_detail_add_cart": 2, "visit_order_complete": 3}
+    users, lines = defaultdict(lambda: [set(), set(), set(), set()]), defaultdict(set)
+    for user, name, us, params in events_of(bundles):
+        goods = first(params, "goods_no", 1)
+        if name in steps and None not in (user, us, goods):
+            users[monday(us), goods][steps[name]].add(user)
+            if name == "visit_order_complete":
+                lines[monday(us), goods].add((user, us, first(params, "price", 2)))
+    want = {k: (*map(len, did), sum(p or 0.0 for _, _, p in lines[k]), len(did[0] & did[3]) / len(did[0]) if did[0] else None) for k, did in users.items()}
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in shopping.goods_performance(table).collect()}
+    assert want and found.keys() == want.keys()
+    assert all(found[k] == pytest.approx(want[k]) for k in want)
+
+
+def outcomes_of_searches(bundles):
+    sessions = defaultdict(set)
+    for user, name, us, params in events_of(bundles):
+        for key, session, _, _ in params:
+            if key == "ga_session_id" and None not in (user, session, us):
+                sessions[user, session].add((us, name, first(params, "search_term", 3) if name == "search_keyword" else None))
+    want = defaultdict(lambda: [0, set(), 0, 0, 0])
+    for (user, _), events in sessions.items():
+        terms = {(us, " ".join(unicodedata.normalize("NFC", t).lower().split())) for us, _, t in events if t is not None}
+        searches = {(us, t) for us, t in terms if t}
+        for us, term in searches:
+            until = min((t for t, _ in searches if t > us), default=float("inf"))
+            then = {name for t, name, _ in events if us < t <= until}
+            row = want[term]
+            row[0], row[1] = row[0] + 1, row[1] | {user}
+            for i, name in enumerate(["see_goods_detail", "click_goods_detail_add_cart", "visit_order_complete"], 2):
+                row[i] += name in then
+    return {term: (n, len(users), *led) for term, (n, users, *led) in want.items()}
+
+
+def test_searches_lead_to_what_follows_them(app):
+    bundles, table = app
+    want = outcomes_of_searches(bundles)
+    assert {r["term"]: tuple(r)[1:] for r in shopping.search_outcomes(table).collect()} == want and want
+
+
 @pytest.mark.parametrize("part", [256, 1])
 def test_pairs_of_articles_by_shared_baskets(app, part):
     bundles, table = app
     baskets = defaultdict(set)
     for user, _, _, params in events_of(bundles):
-        for key, session, _ in params:
+        for key, session, _, _ in params:
             if user is not None and key == "ga_session_id" and session is not None:
-                baskets[user, session] |= {v for k, v, _ in params if k == "goods_no" and v is not None}
+                baskets[user, session] |= {v for k, v, _, _ in params if k == "goods_no" and v is not None}
     baskets = [b for b in baskets.values() if b]
     n, both = Counter(x for b in baskets for x in b), Counter(p for b in baskets for p in itertools.combinations(sorted(b), 2))
     want = {(a, b): (k, k / n[a], k / n[b], k * len(baskets) / (n[a] * n[b])) for (a, b), k in both.items()}
@@ -101,7 +153,7 @@ def test_frequent_sequences_are_contained_often_enough(app):
     bundles, table = app
     steps = defaultdict(set)
     for user, name, us, params in events_of(bundles):
-        for key, session, _ in params:
+        for key, session, _, _ in params:
             if key == "ga_session_id" and None not in (user, session, us) and name in ENGAGEMENT_EVENTS:
                 steps[user, session].add((us, name))
     paths = [[name for name, _ in itertools.groupby(name for _, name in sorted(x))] for x in steps.values()]
@@ -119,7 +171,7 @@ def test_frequent_sequences_are_contained_often_enough(app):
 
 def test_anonymous_events_go_to_the_only_user_of_a_session(app):
     bundles, table = app
-    rows = {(user, session, name, us) for user, name, us, params in events_of(bundles) for key, session, _ in params if key == "ga_session_id"}
+    rows = {(user, session, name, us) for user, name, us, params in events_of(bundles) for key, session, _, _ in params if key == "ga_session_id"}
     users = defaultdict(set)
     for user, session, _, _ in rows:
         if user is not None and session is not None:
