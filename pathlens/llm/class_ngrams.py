@@ -8,7 +8,7 @@ one in each class for words never seen in training. With a single class this is
 model, which is reported beside it.
 
 Every word is counted and clustered on its own, however rare. The most frequent words' contexts are summed
-up in tables of fixed size that travel through the driver; all others keep lists of their neighbours in
+up in tables of fixed size that travel through the driver; all others keep counts of their neighbours in
 Spark tables, and tasks choose their classes. Where the line between them falls changes no result. A word
 never seen takes the class of most words that end like it.
 """
@@ -101,12 +101,24 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out()
 
 
-def _as_symbols(known: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Blocks of text as runs of 16-bit symbols; each text follows the end of another."""
+def _as_symbols(known: Vocabulary, first: Vocabulary, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Blocks of text as runs of 16-bit symbols; each text follows the end of another.
+
+    A task's last row counts instead how often each of `k` classes is followed by each. Classes are those of
+    `first`, modulo `k`; words that it does not list are in the last one.
+    """
+    names = ["symbols", "moves"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        moves = np.zeros(k * k, np.int64)
         for batch in batches:
             for _, data, at in blocks(batch["text"]):
-                yield pa.RecordBatch.from_arrays([pa.array([known.look_up(_tokens(data, at)[0]).tobytes()], pa.binary())], ["symbols"])
+                tokens = np.concatenate([[END], _tokens(data, at)[0]])
+                yield pa.RecordBatch.from_arrays([pa.array([known.look_up(tokens[1:]).tobytes()], pa.binary()), pa.nulls(1, pa.list_(pa.int64()))], names)
+                listed = first.look_up(tokens)
+                classes = np.where(listed == 0, k - 1, listed % k)
+                moves += np.bincount(classes[:-1] * k + classes[1:], minlength=k * k)
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.binary()), pa.array([moves.tolist()], pa.list_(pa.int64()))], names)
     return run
 
 
@@ -131,38 +143,36 @@ def _neighbours(known: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return run
 
 
-def _surroundings(classes: np.ndarray, k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """How often each class surrounds a word, from its lists of neighbours (slots) and of their classes (more).
+def _exchange_others(classes: np.ndarray, moves: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The best class for each word, from how often it stands beside which symbols (slots) and classes (more).
 
-    Rows without a word are what the task's words add to the contexts of a symbol, given as `class`.
+    Rows without a word hold a task's sums under the given classes: what its words add to the contexts of a
+    symbol, given as `class`, and the contexts of its own words of class c, given as -1 - c.
     """
+    k = len(moves)
     names = ["word", "class", "around"]
 
-    def lists(counts: np.ndarray) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array(np.arange(0, counts.size + 1, 2 * k, dtype=np.int32)), pa.array(counts.ravel().astype(np.int64)))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        given = np.zeros(len(classes) * 2 * k, np.int64)
+        given, of_class = np.zeros(len(classes) * 2 * k), np.zeros((k, 2 * k))
         for batch in batches:
             own, n = batch["class"].to_numpy(), batch.num_rows
-            row = lambda x: np.repeat(np.arange(n), batch[x].value_lengths().to_numpy())
-            slots, at = batch["slots"].flatten().to_numpy(), row("slots")
-            around = np.bincount(at * 2 * k + (slots & 1) * k + classes[slots >> 1], minlength=n * 2 * k)
-            around += np.bincount(row("more") * 2 * k + batch["more"].flatten().to_numpy(), minlength=n * 2 * k)
-            given += np.bincount((slots >> 1) * 2 * k + (1 - (slots & 1)) * k + own[at], minlength=len(given))
-            yield pa.RecordBatch.from_arrays([batch["word"], batch["class"], lists(around)], names)
+            around = np.zeros(n * 2 * k)
+            for name in ("slots", "more"):
+                at, found = np.repeat(np.arange(n), batch[name].value_lengths().to_numpy()), batch[name].flatten()
+                slots, times = found.field("slot").to_numpy(), found.field("n").to_numpy()
+                if name == "slots":
+                    given += np.bincount((slots >> 1) * 2 * k + (1 - (slots & 1)) * k + own[at], times, len(given))
+                    slots = (slots & 1) * k + classes[slots >> 1]
+                around += np.bincount(at * 2 * k + slots, times, n * 2 * k)
+            around = around.reshape(n, 2 * k)
+            np.add.at(of_class, own, around)
+            chosen = pa.array(exchange(around, moves, own).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([batch["word"], chosen, pa.nulls(n, pa.list_(pa.int64()))], names)
         given = given.reshape(-1, 2 * k)
         seen = np.flatnonzero(given.any(1))
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(seen), pa.int64()), pa.array(seen.astype(np.int32)), lists(given[seen])], names)
-    return run
-
-
-def _choose(moves: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            contexts = batch["around"].flatten().to_numpy().reshape(-1, 2 * len(moves))
-            yield pa.RecordBatch.from_arrays(
-                [batch["word"], pa.array(exchange(contexts, moves, batch["class"].to_numpy()).astype(np.int32))], ["word", "class"])
+        sums = np.vstack([given[seen], of_class]).astype(np.int64)
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(0, sums.size + 1, 2 * k, dtype=np.int32)), pa.array(sums.ravel()))
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(sums), pa.int64()), pa.array(np.concatenate([seen, -1 - np.arange(k)]).astype(np.int32)), lists], names)
     return run
 
 
@@ -229,48 +239,54 @@ def train_class_model(docs: DataFrame, classes: int = 16, sweeps: int = 6) -> Cl
     symbols = np.arange(len(words)) + END_SYMBOL + 1
     known = Vocabulary(np.concatenate([[END], words]), np.concatenate([[END_SYMBOL], symbols]).astype(np.uint16))
 
-    runs = stored(texts.mapInArrow(_as_symbols(known), "symbols binary"))
-    others = counts.where((level < limits[SUMMED_UP]) & (F.col("word") != int(END)))
-    near = stored(texts.mapInArrow(_neighbours(known), "word long, slot int, other long"))
-    lists = stored(near.where("slot > 1").groupBy("word").agg(F.collect_list("slot").alias("slots")))
-    pairs = stored(near.where("slot = 1").select("word", "other"))
-    none = F.array().cast("array<int>")
-
+    # The most frequent words start in a class each, all others in the last.
     frequent = counts.where(F.col("word") != int(END)).orderBy(F.desc("n"), "word").limit(classes - 2).select("word").collect()
-    first = {x["word"]: i + 1 for i, x in enumerate(frequent)}
-    current = np.full(len(words) + END_SYMBOL + 1, classes - 1, np.uint8)
-    current[END_SYMBOL] = 0
-    for word, own in first.items():
-        current[symbols[words == np.int64(word).view(np.uint64)]] = own
+    alone = sorted([(int(END), classes), *((x["word"] % (1 << 64), i + 1) for i, x in enumerate(frequent))])
+    first = Vocabulary(np.array([word for word, _ in alone], np.uint64), np.array([own for _, own in alone], np.int64))
+    runs = stored(texts.mapInArrow(_as_symbols(known, first, classes), "symbols binary, moves array<long>"))
+    counted = runs.select(F.posexplode("moves").alias("at", "n")).groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    moves = np.zeros(classes * classes)
+    moves[counted["at"].to_numpy()] = counted["n"].to_numpy()
+    moves = moves.reshape(classes, classes)
+    runs = runs.where("symbols is not null").select("symbols")
+    own = first.look_up(known.words)
+    current = np.concatenate([[classes - 1], np.where(own == 0, classes - 1, own % classes)]).astype(np.uint8)
+
+    others = counts.where((level < limits[SUMMED_UP]) & (F.col("word") != int(END)))
+    near = stored(texts.mapInArrow(_neighbours(known), "word long, slot int, other long").where("slot > 0")
+                  .groupBy("word", "slot", "other").agg(F.count("*").alias("n")))
+    beside = F.collect_list(F.struct("slot", "n"))
+    none = F.array().cast("array<struct<slot: int, n: bigint>>")
+    lists = stored(others.select("word").join(near.where("slot > 1").groupBy("word").agg(beside.alias("slots")), "word", "left")
+                   .select("word", F.coalesce("slots", none).alias("slots")))
+    pairs = near.where("slot = 1").select("word", "other", "n")
     start = F.lit(classes - 1)
-    for word, own in first.items():
-        start = F.when(F.col("word") == word, own).otherwise(start)
+    for i, x in enumerate(frequent):
+        start = F.when(F.col("word") == x["word"], i + 1).otherwise(start)
     placed = others.select("word", start.cast("int").alias("class"))
     best = None
     for sweep in range(sweeps + 1):
         of = lambda name: placed.select(F.col("word").alias(name), F.col("class").alias(f"{name}_class"))
         more = (pairs.join(of("word"), "word").join(of("other"), "other")
-                .select(F.inline(F.array(F.struct("word", (F.col("other_class") + classes).alias("slot")),
-                                         F.struct(F.col("other").alias("word"), F.col("word_class").alias("slot")))))
-                .groupBy("word").agg(F.collect_list("slot").alias("more")))
-        around = stored(placed.join(lists, "word", "left").join(more, "word", "left")
-                        .select("word", "class", F.coalesce("slots", none).alias("slots"), F.coalesce("more", none).alias("more"))
-                        .mapInArrow(_surroundings(current, classes), "word long, class int, around array<long>"))
-        sums = (around.groupBy(F.col("word").isNull().alias("given"), "class")
+                .select(F.inline(F.array(F.struct("word", (F.col("other_class") + classes).alias("slot"), "n"),
+                                         F.struct(F.col("other").alias("word"), F.col("word_class").alias("slot"), "n"))))
+                .repartition("word").groupBy("word", "slot").agg(F.sum("n").alias("n")).groupBy("word").agg(beside.alias("more")))
+        # Words choose by the order of classes before the last exchange, so one pass both counts and exchanges.
+        found = stored(lists.join(placed, "word").join(more, "word", "left").select("word", "class", "slots", F.coalesce("more", none).alias("more"))
+                       .mapInArrow(_exchange_others(current, moves), "word long, class int, around array<long>"))
+        sums = (found.where("word is null").groupBy("class")
                 .agg(*(F.sum(F.get("around", F.lit(i))).alias(f"c{i}") for i in range(2 * classes))).toArrow())
-        given, at = sums["given"].to_numpy(), sums["class"].to_numpy()
-        added = np.stack([sums[f"c{i}"].to_numpy() for i in range(2 * classes)], 1)
+        at, added = sums["class"].to_numpy(), np.stack([sums[f"c{i}"].to_numpy() for i in range(2 * classes)], 1)
         contexts = _class_contexts(runs, current, classes)
-        contexts[at[given]] += added[given]
+        contexts[at[at >= 0]] += added[at >= 0]
+        chosen = exchange(contexts, moves, current)
+        chosen[END_SYMBOL] = 0
         moves = np.zeros((classes, classes))
         np.add.at(moves, current, contexts[:, classes:])
-        moves[at[~given]] += added[~given][:, classes:]
+        moves[-1 - at[at < 0]] += added[at < 0][:, classes:]
         if best is None or fitness(moves) > fitness(best[1]):
             best = current, moves, placed
-        if sweep < sweeps:
-            current = exchange(contexts, moves, current)
-            current[END_SYMBOL] = 0
-            placed = stored(around.where("word is not null").mapInArrow(_choose(moves), "word long, class int"))
+        current, placed = chosen, found.where("word is not null").select("word", "class")
     current, moves, placed = best
 
     others = stored(others.join(placed, "word"))
