@@ -26,7 +26,13 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
-    """The slim side of a join, stored, and broadcast when it has at most `rows` rows; Spark decides otherwise."""
+def broadcast_if_small(df: DataFrame, rows: int = 1_000_000, size: int = 32 << 20) -> DataFrame:
+    """The slim side of a join, stored, and broadcast when it is small; Spark decides otherwise.
+
+    Small is at most `rows` rows whose values, written out as text, take at most `size` bytes.
+    """
     df = stored(df)
-    return F.broadcast(df) if df.count() <= rows else df
+    if df.count() > rows:
+        return df
+    taken = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(df) if taken <= size else df
