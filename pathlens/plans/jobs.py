@@ -37,6 +37,7 @@ from pathlens.plans import returning as _returning
 from pathlens.plans import schedule as _schedule
 from pathlens.plans import sessions as _sessions
 from pathlens.plans import shopping as _shopping
+from pathlens.plans import users as _users
 from pathlens.session import job_dir
 from pathlens.sources import load as _load
 from pathlens.sources.scan import Tables, table_path
@@ -429,6 +430,20 @@ def style_recommendations(spark: SparkSession, folder: str, week=None) -> DataFr
     return _shopping.style_recommendations(views, week)
 
 
+def taste_segments(spark: SparkSession, folder: str, week=None, k: int = 8) -> DataFrame:
+    """Learns from the views before ``week``, by default the last full week delivered."""
+    views = Tables(folder).style_views(spark)
+    return _users.taste_segments(views, week or last_full_week(shard_label(_delivered_days(views)[1])), k)
+
+
+def user_week_features(spark: SparkSession, folder: str, last_week=None) -> DataFrame:
+    """For all weeks up to ``last_week``, by default the last full week delivered."""
+    t = Tables(folder)
+    events = t.user_events(spark)
+    last_week = last_week or last_full_week(shard_label(_delivered_days(events)[1]))
+    return _users.user_week_features(events, t.style_views(spark), t.new_users(spark), t.profile_changes(spark), last_week)
+
+
 # --- stored tables ----------------------------------------------------------------------------
 
 def _stored(spark: SparkSession, folder: str, name: str) -> str:

@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pathlens.functions.clock import NULL_BUCKET, local_date, week_start
+from pathlens.functions.clock import MICROS_PER_DAY, MICROS_PER_HOUR, NULL_BUCKET, local_date, time_bucket, week_start
 from pathlens.functions.lists import ACTIVITY_EVENTS, ENGAGEMENT_EVENTS
-from pathlens.operators.events import distinct_session_events, session_event_rows
+from pathlens.operators.events import distinct_session_events, session_event_rows, unnest_events
 from pathlens.operators.follow_up import follow_up_rates
 from pathlens.operators.growth import growth_accounting
 from pathlens.operators.paths import format_paths, session_paths_us
+from pathlens.operators.sequence import attach_next
+from pathlens.plans.shopping import ORDER_EVENT, SHOPPING_STEPS, first_param
 from pathlens.session import reliable_checkpoint
 from pathlens.sources.load import write_shards
 from pathlens.sources.merge import partition_values, read_if_present
@@ -243,3 +245,56 @@ def stream_trending_styles(spark: SparkSession, source: str, out: str, k: int =
     if stored is None:
         stored = spark.createDataFrame([], TRENDING_SCHEMA)
     return stored.select("day", "rank", "style_id", "viewers")
+
+
+CART_EVENT_DELTA = T.StructType([
+    T.StructField("user_id", T.StringType()), T.StructField("goods_no", T.LongType()),
+    T.StructField("us", T.LongType()), T.StructField("ordered", T.BooleanType()), T.StructField("carted", T.BooleanType()),
+    T.StructField("day", T.LongType()), T.StructField("batch_id", T.LongType()),
+])
+CART_SCHEMA = T.StructType([
+    T.StructField("user_id", T.StringType()), T.StructField("goods_no", T.LongType()),
+    T.StructField("us", T.LongType()), T.StructField("answered", T.BooleanType()), T.StructField("day", T.LongType()),
+])
+ARRIVED_DELTA = T.StructType([T.StructField("shard", T.StringType()), T.StructField("batch_id", T.LongType())])
+
+
+def stream_abandoned_carts(spark: SparkSession, source: str, out: str, hours: int = 168, max_files: int = 64) -> DataFrame:
+    """Articles that a user put in the cart and within ``hours`` neither ordered nor put there again.
+
+    Every cart is kept, in a table partitioned by day, with whether it was
+    answered.  A batch looks again at the carts of the days it touched and of
+    the days shortly before, so a late order withdraws its cart.  Carts whose
+    hours end after the last day delivered are still open and not returned.
+    Keep to one value of ``hours`` for one ``out`` folder.
+    """
+    deltas, arrived, result = f"{out}/cart_events", f"{out}/arrived", f"{out}/carts"
+    cart, span = SHOPPING_STEPS["carters"], -(-hours // 24)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        name, us = F.col("name"), F.col("timestamp_micros")
+        rows = (unnest_events(batch, [cart, ORDER_EVENT]).select("user_id", first_param("goods_no", "int_value").alias("goods_no"), us.alias("us"), "name")
+                .where("user_id is not null and goods_no is not null and us is not null").groupBy("user_id", "goods_no", "us")
+                .agg(F.bool_or(name == ORDER_EVENT).alias("ordered"), F.bool_or(name == cart).alias("carted"))
+                .withColumn("day", time_bucket("us", MICROS_PER_DAY)))
+        _write_delta(rows, deltas, batch_id, extra_partition="day")
+        _write_delta(batch.agg(F.max("shard").alias("shard")), arrived, batch_id)
+        events = read_if_present(spark, deltas, CART_EVENT_DELTA)
+        touched = partition_values(events.where(F.col("batch_id") == batch_id), "day") if events else []
+        if touched:
+            again = sorted({day - k for day in touched for k in range(span + 1)})
+            needed = sorted({day + k for day in again for k in range(span + 1)})
+            moments = (events.where(F.col("day").isin(needed)).groupBy("user_id", "goods_no", "us", "day")
+                       .agg(F.bool_or("ordered").alias("ordered"), F.bool_or("carted").alias("carted")))
+            followed = attach_next(moments, ["user_id", "goods_no"], ["us"], ["us"], F.col("day"))
+            soon = F.coalesce(F.col("next_us") - F.col("us") <= hours * MICROS_PER_HOUR, F.lit(False))
+            carts = followed.where(F.col("carted") & F.col("day").isin(again)).withColumn("answered", F.col("ordered") | soon)
+            write_shards(reliable_checkpoint(carts.select(*CART_SCHEMA.fieldNames())), result, "day")
+
+    _run(spark, source, SESSION_EVENTS_SCHEMA, f"{out}/checkpoint", handle, max_files)
+    carts, shards = read_if_present(spark, result, CART_SCHEMA), read_if_present(spark, arrived, ARRIVED_DELTA)
+    if carts is None or shards is None:
+        return spark.createDataFrame([], "user_id string, goods_no bigint, carted_at timestamp")
+    last_day = F.to_date(F.lit(shards.agg(F.max("shard")).first()[0]), "yyyyMMdd")
+    closed = local_date(F.col("us") + hours * MICROS_PER_HOUR) <= last_day
+    return carts.where(~F.col("answered") & closed).select("user_id", "goods_no", F.timestamp_micros("us").alias("carted_at"))

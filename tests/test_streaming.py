@@ -1,6 +1,7 @@
 """Stream jobs over files that arrive in several steps, with a restart in between."""
 
 import datetime as dt
+import random
 
 from pathlens.functions.lists import ACTIVITY_EVENTS
 from pathlens.operators.follow_up import follow_up_rates
@@ -88,3 +89,36 @@ def test_session_path_stream_revises_sessions(spark, scratch):
         got = incremental.stream_session_paths(spark, land, out, names=["a", "b", "c"], max_files=2)
     assert sorted((r.user_id, r.event_name, r.next_action1, r.next_action2, r.next_action3, r.steps) for r in got.collect()) == [
         (u, "a", "b", "c", "a", 4) for u in ("u1", "u2")]
+
+
+CART_BUNDLES = ("user_dim struct<user_id: string, platform: string>, event_dim array<struct<name: string, timestamp_micros: bigint, "
+                "params: array<struct<key: string, value: struct<int_value: bigint>>>>>, shard string")
+
+
+def _abandoned(bundles, hours):
+    """Carts that nothing answered, from all bundles at once in plain Python."""
+    moments = {(user[0], (params or [(None, (None,))])[0][1][0], us, name) for user, events, _ in bundles for name, us, params in events}
+    moments = {m for m in moments if None not in m[:3]}
+    end = dt.datetime.strptime(max(shard for *_, shard in bundles), "%Y%m%d") + dt.timedelta(days=1)
+    seoul = lambda us: dt.datetime(1970, 1, 1, 9) + dt.timedelta(microseconds=us)
+    span, cart = hours * 3_600_000_000, "click_goods_detail_add_cart"
+    return sorted((user, goods, us) for user, goods, us, name in moments if name == cart and seoul(us + span) < end and not any(
+        m[:2] == (user, goods) and (us < m[2] <= us + span or (m[2] == us and m[3] != cart)) for m in moments))
+
+
+def test_late_orders_withdraw_abandoned_carts(spark, scratch):
+    # Made-up bundles for the test: few users and articles, many ties, and moments exactly 30 hours apart.
+    rng, names = random.Random(3), ["click_goods_detail_add_cart"] * 2 + ["visit_order_complete"]
+    moment = lambda: rng.choice([None, *[BASE + 10_800_000_000 * rng.randrange(160)] * 9])
+    event = lambda: (rng.choice(names), moment(), rng.choice([None, *[[("goods_no", (rng.choice([1, 2, 3, None]),)), ("goods_no", (9,))]] * 9]))
+    bundles = [((rng.choice(["u1", "u2", "u3", "u4", "u5", "u6", None]), "ios"), [event()], f"202509{rng.randrange(1, 20):02d}") for _ in range(260)]
+    bundles += bundles[:30]
+    land, out = f"{scratch}/land", f"{scratch}/out"
+    shown = []
+    for last in (130, len(bundles)):
+        part = bundles[shown and 130 or 0:last]
+        spark.createDataFrame(part, CART_BUNDLES).repartition(3).write.mode("append").parquet(land)
+        found = incremental.stream_abandoned_carts(spark, land, out, hours=30, max_files=2)
+        shown.append(sorted(map(tuple, found.selectExpr("user_id", "goods_no", "unix_micros(carted_at)").collect())))
+        assert shown[-1] == _abandoned(bundles[:last], 30)
+    assert set(shown[0]) - set(shown[1]) and set(shown[1]) - set(shown[0])
