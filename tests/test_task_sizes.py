@@ -47,6 +47,7 @@ def _run(spark, df_of, group):
     "entry_event_counts",
     "next_step_counts",
     "path_drilldown",
+    "session_paths",
 ])
 def test_larger_input_is_dealt_out_to_more_tasks(spark, scratch, monkeypatch, job):
     _stored(spark, scratch)
