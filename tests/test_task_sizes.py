@@ -48,6 +48,7 @@ def _run(spark, df_of, group):
     "next_step_counts",
     "path_drilldown",
     "session_paths",
+    "session_paths_padded",
 ])
 def test_larger_input_is_dealt_out_to_more_tasks(spark, scratch, monkeypatch, job):
     _stored(spark, scratch)
