@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from pathlens.functions.clock import utc_wall
 from pathlens.operators.events import session_event_rows
 from pathlens.sources.merge import merge_by_shard, read_if_present
+from pathlens.sources.scan import deal_out
 
 SESSION_EVENT_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()),
@@ -33,7 +34,7 @@ PROFILE_BUCKETS = 64
 
 
 def _session_updates(app_events: DataFrame) -> DataFrame:
-    rows = session_event_rows(app_events)
+    rows = deal_out(session_event_rows(app_events), "user_id", "session", "event_name", "us")
     per_key = rows.groupBy("user_id", "session", "event_name", "us").agg(F.min("shard").alias("first_shard"))
     t = utc_wall("us")
     return per_key.select("user_id", "session", "event_name", t.alias("event_time"), "first_shard",
@@ -41,7 +42,7 @@ def _session_updates(app_events: DataFrame) -> DataFrame:
 
 
 def _session_reduce(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*SESSION_EVENT_KEYS, "event_date").agg(F.min("first_shard").alias("first_shard"))
+    return deal_out(rows, *SESSION_EVENT_KEYS).groupBy(*SESSION_EVENT_KEYS, "event_date").agg(F.min("first_shard").alias("first_shard"))
 
 
 def merge_session_events(spark: SparkSession, app_events: DataFrame, target: str,
