@@ -51,6 +51,7 @@ def _run(spark, df_of, group):
     "session_paths_padded",
     "session_summary",
     "merge_session_events",
+    "session_events",
 ])
 def test_larger_input_is_dealt_out_to_more_tasks(spark, scratch, monkeypatch, job):
     _stored(spark, scratch)
