@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pathlens.sources.scan import deal_out
+
 _B = "__bucket"
 
 
@@ -54,6 +56,7 @@ def attach_next(df: DataFrame, keys: Sequence[str], order: Sequence[str], carry:
     # Per bucket: its first row, then its last (one row when they coincide).
     edges = (win.where(F.col("__next").isNull() | F.col("__first"))
              .withColumn("__last", F.col("__next").isNull()))
+    edges = deal_out(edges, *keys)
     across_buckets = Window.partitionBy(*keys).orderBy(F.col(_B).asc_nulls_first(), F.col("__last").asc())
     across = (edges.withColumn("__next", F.lead("__carry").over(across_buckets))
               .where(F.col("__last")).drop("__last"))

@@ -52,6 +52,7 @@ def _run(spark, df_of, group):
     "session_summary",
     "merge_session_events",
     "session_events",
+    "collapse_repeats",
 ])
 def test_larger_input_is_dealt_out_to_more_tasks(spark, scratch, monkeypatch, job):
     _stored(spark, scratch)
