@@ -53,6 +53,7 @@ def _run(spark, df_of, group):
     "merge_session_events",
     "session_events",
     "collapse_repeats",
+    "feed_markov_stationary",
 ])
 def test_larger_input_is_dealt_out_to_more_tasks(spark, scratch, monkeypatch, job):
     _stored(spark, scratch)
