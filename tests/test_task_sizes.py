@@ -54,6 +54,7 @@ def _run(spark, df_of, group):
     "session_events",
     "collapse_repeats",
     "feed_markov_stationary",
+    "feed_transition_counts",
 ])
 def test_larger_input_is_dealt_out_to_more_tasks(spark, scratch, monkeypatch, job):
     _stored(spark, scratch)
