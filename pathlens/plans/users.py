@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pathlens.functions.clock import MICROS_PER_HOUR, SEOUL_OFFSET_HOURS, date_literal, local_date, monday_of, naive_micros
 from pathlens.plans.shopping import ORDER_EVENT
 from pathlens.session import reliable_checkpoint
+from pathlens.sources.scan import deal_out
 
 LATEST_ATTRIBUTES = ("membership_level", "push_opt_in")
 WEEKS_BACK = 4
@@ -44,17 +45,18 @@ def user_week_features(user_events: DataFrame, style_views: DataFrame, new_users
     last_week = date_literal(last_week)
     at = F.col("timestamp_micros")
     events = user_events.where("user_id is not null and timestamp_micros is not null").withColumn("known", _known_week(at))
-    days = events.groupBy("user_id", local_date(at).alias("day")).agg(F.min("known").alias("known"))
+    days = deal_out(events.withColumn("day", local_date(at)), "user_id", "day").groupBy("user_id", "day").agg(F.min("known").alias("known"))
     orders = (events.where(F.col("event_name") == ORDER_EVENT).groupBy("user_id", at).agg(F.min("known").alias("known"))
               .withColumn("day", local_date(at)))
-    styles = (style_views.where("user_id is not null and timestamp_micros is not null")
-              .groupBy("user_id", "style_id", local_date(at).alias("day")).agg(F.min(_known_week(at)).alias("known")))
+    views = style_views.where("user_id is not null and timestamp_micros is not null").withColumn("day", local_date(at))
+    styles = deal_out(views, "user_id", "style_id", "day").groupBy("user_id", "style_id", "day").agg(F.min(_known_week(at)).alias("known"))
 
     counted = ("active_days", "orders", "styles")
     ones = lambda rows, name: rows.select("user_id", "week", *(F.lit(int(c == name)).cast("long").alias(c) for c in counted))
-    counts = (ones(_recent(days, last_week), "active_days").unionByName(ones(_recent(orders, last_week), "orders"))
-              .unionByName(ones(_recent(styles, last_week).select("user_id", "week", "style_id").distinct(), "styles"))
-              .groupBy("user_id", "week").agg(*(F.sum(c).alias(c) for c in counted)))
+    seen = deal_out(_recent(styles, last_week).select("user_id", "week", "style_id"), "user_id", "week", "style_id").distinct()
+    facts = (ones(_recent(days, last_week), "active_days").unionByName(ones(_recent(orders, last_week), "orders"))
+             .unionByName(ones(seen, "styles")))
+    counts = deal_out(facts, "user_id", "week").groupBy("user_id", "week").agg(*(F.sum(c).alias(c) for c in counted))
 
     signed = F.unix_micros("created_at")
     signups = new_users.select(F.col("id").cast("string").alias("user_id"), _known_week(signed).alias("known"), local_date(signed).alias("signup"))
