@@ -16,6 +16,7 @@ from pathlens.functions.clock import local_date
 from pathlens.functions.lists import SESSION_KEY
 from pathlens.operators.events import unnest_events
 from pathlens.operators.segments import BIRTHYEAR_KEY
+from pathlens.sources.scan import deal_out
 
 
 def _count(cond) -> F.Column:
@@ -110,7 +111,9 @@ def shard_lateness(app_events: DataFrame, user_events: DataFrame) -> DataFrame:
 def duplicate_deliveries(app_events: DataFrame, user_events: DataFrame, new_users: DataFrame) -> DataFrame:
     """Per source and shard, delivered rows, distinct rows and repeats."""
     def per_shard(df: DataFrame, source: str) -> DataFrame:
-        copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        # Equal rows meet by their hash, so that no task gathers the distinct rows of a whole file first.
+        met = deal_out(df.withColumn("__hash", F.xxhash64(*df.columns)), "__hash")
+        copies = met.groupBy(*met.columns).agg(F.count(F.lit(1)).alias("n"))
         return copies.groupBy("shard").agg(F.sum("n").cast("long").alias("rows"),
                                            F.count(F.lit(1)).alias("distinct_rows")).select(
             F.lit(source).alias("source"), "shard", "rows", "distinct_rows",

@@ -58,6 +58,7 @@ def _run(spark, df_of, group):
     "next_action_model",
     "approx_session_length_quantiles",
     "user_week_features",
+    "duplicate_deliveries",
 ])
 def test_larger_input_is_dealt_out_to_more_tasks(spark, scratch, monkeypatch, job):
     _stored(spark, scratch)
