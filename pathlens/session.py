@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +35,17 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored_checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet into the shared checkpoint folder and read back.
+
+    Unlike the rows of ``df.checkpoint()``, those of large tables are stored
+    compressed, by column.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/pathlens/checkpoints/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def input_key(folder: str) -> str:
     """A short stable name for an input folder."""
     norm = folder if "://" in folder else os.path.abspath(folder)

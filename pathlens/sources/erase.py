@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pathlens.session import reliable_checkpoint
+from pathlens.session import stored_checkpoint
 from pathlens.sources.load import clear_shards, set_aside_schema, write_shards
 from pathlens.sources.merge import read_if_present
 from pathlens.sources.schemas import SCHEMAS, USER_EVENTS_SCHEMA
@@ -29,7 +29,7 @@ def _erase(spark: SparkSession, path: str, schema, owner: str, users: DataFrame)
     losing = [shard for shard, _, gone in counts if gone]
     if losing:
         touched = rows.where(F.col("shard").isin(losing))
-        kept = reliable_checkpoint(touched.join(users, F.col("__owner") == users["user_id"], "left_anti").drop("__owner"))
+        kept = stored_checkpoint(touched.join(users, F.col("__owner") == users["user_id"], "left_anti").drop("__owner"))
         write_shards(kept, path)
         clear_shards(spark, path, spark.createDataFrame([(s,) for s in losing], "shard string"), kept, schema)
     return counts
@@ -43,7 +43,8 @@ def erase_users(spark: SparkSession, root: str, users: DataFrame) -> DataFrame:
     loading.  Returns one row per table: ``table_name``, ``rows_before``,
     ``rows_removed``, ``rows_after`` and ``shards_changed``.
     """
-    users = reliable_checkpoint(users.select(F.col("user_id").cast("string").alias("user_id")).where("user_id is not null").distinct())
+    # Read from files, the list has a known size, and Spark spares the tables a shuffle where it is short.
+    users = stored_checkpoint(users.select(F.col("user_id").cast("string").alias("user_id")).where("user_id is not null").distinct())
     out = []
     for name, schema in SCHEMAS.items():
         path, owner = f"{root.rstrip('/')}/{name}", OWNERS.get(name, "user_id")

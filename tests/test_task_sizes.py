@@ -1,11 +1,17 @@
-"""Tasks that hold no more rows when the input grows."""
+"""Tasks that hold no more rows when the input grows, and intermediate rows that take little disk."""
+
+import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from pathlens.functions.lists import NAVIGATION_EVENTS
 from pathlens.plans import jobs
+from pathlens.session import checkpoint_root
 from pathlens.sources import scan
+from pathlens.sources.erase import erase_users
+from pathlens.sources.load import load_table
+from pathlens.sources.schemas import APP_EVENTS_SCHEMA
 
 
 def _stored(spark, folder):
@@ -70,3 +76,14 @@ def test_larger_input_is_dealt_out_to_more_tasks(spark, scratch, monkeypatch, jo
     dealt, many = _run(spark, lambda: run(spark, scratch, **named[1]), f"{job}-many")
     assert whole and dealt == whole
     assert few <= 16 < many
+
+
+def test_erasure_keeps_rows_compressed_in_between(spark, scratch):
+    _stored(spark, scratch)
+    size = lambda folder: sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files)
+    table, shared = f"{scratch}/stored/app_events", checkpoint_root(spark).removeprefix("file:")
+    load_table(spark, f"{scratch}/app_events.parquet", table, APP_EVENTS_SCHEMA)
+    before, stored = size(shared), size(table)
+    found = erase_users(spark, f"{scratch}/stored", spark.createDataFrame([("u7",)], "user_id string")).where("table_name = 'app_events'").first()
+    assert found["rows_removed"] == 10 and found["rows_after"] == 2995
+    assert size(shared) - before < 3 * stored
