@@ -1,6 +1,7 @@
 """Every corpus operator on small texts made up for the tests, against direct computations."""
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter
@@ -164,6 +165,18 @@ def test_class_bigrams_do_not_depend_on_the_words_held_in_memory(spark, monkeypa
     assert np.allclose(found[0], found[1]) and np.allclose(found[0], found[2])
 
 
+def test_class_bigrams_leave_no_tables_of_single_sweeps(spark, monkeypatch):
+    docs = table(spark, [prose(k, 60) for k in range(30)])
+    monkeypatch.setattr(class_ngrams, "SUMMED_UP", 40)
+    kept = []
+    for sweeps in (1, 4):
+        folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+        before = set(os.listdir(folder))
+        class_ngrams.train_class_model(docs, classes=5, sweeps=sweeps)
+        kept.append(len(set(os.listdir(folder)) - before))
+    assert kept[0] == kept[1] <= 2
+
+
 def test_languages_of_held_out_and_mixed_texts(spark):
     letters = {"one": "abcdefg", "two": "stuvwxy"}
     rows = [(k, prose(k, 60, letters[lang]), lang) for k, lang in enumerate(["one", "two"] * 60)] + [(500, None, "one"), (501, "12 34", None)]
