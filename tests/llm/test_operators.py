@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -275,3 +276,15 @@ def test_flow_and_shards(spark):
     # The third that is largest anyway keeps all it can: only what no longer fits has moved.
     moved = plan.groupBy("old_shard", "shard").agg(F.sum("size").alias("n")).collect()
     assert len(moved) <= 5
+
+
+def test_contexts_are_compared_in_parts_of_a_steady_size(monkeypatch):
+    sizes, whole = [], repeated_bytes.repeated_parts
+    monkeypatch.setattr(repeated_bytes, "CONTEXTS_AT_ONCE", 1 << 18)
+    monkeypatch.setattr(repeated_bytes, "repeated_parts", lambda grams, offsets, texts, length: sizes.append(sum(map(len, texts))) or whole(grams, offsets, texts, length))
+    rng = random.Random(3)
+    texts = [rng.randbytes(250) for _ in range(3000)]
+    rows = pa.table({"gram": np.repeat(np.arange(3000), 2), "context": np.arange(6000), "offset": np.full(6000, 100), "bytes": [x for x in texts for _ in "ab"]})
+    found = [x for batch in repeated_bytes._compare(240)(iter(rows.to_batches())) for x in batch["context"].to_pylist()]
+    assert found == list(range(6000))
+    assert sum(sizes) == 6000 * 250 and max(sizes) < 3 * (1 << 18)
