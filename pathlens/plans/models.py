@@ -23,6 +23,7 @@ from pathlens.operators.events import session_events_us
 from pathlens.operators.paths import SESSION_KEYS, collapse_repeats
 from pathlens.operators.segments import age_groups_wau
 from pathlens.operators.sequence import attach_next
+from pathlens.sources.scan import deal_out
 
 DAMPING = 0.85
 ORDER_EVENT = "visit_order_complete"
@@ -195,12 +196,10 @@ def next_action_model(app_events: DataFrame, test_week=None) -> DataFrame:
     keys, order = list(SESSION_KEYS), ["us", "event_name"]
     seq = attach_next(ev, keys, order, ["event_name", "us"], F.col("hour"), names=["nxt", "nxt_us"])
     seq = attach_next(seq, keys, order, ["nxt"], F.col("hour"), names=["nxt2"])
-    starts = ev.groupBy(*keys).agg(F.min("us").alias("start_us"))
     newest = app_events.agg(F.to_date(F.max("shard"), "yyyyMMdd")).scalar()
     last_week = F.lit(parse_date(test_week)) if test_week else F.trunc(F.date_sub(newest, 6), "week")
-    labelled = starts.select(*keys, F.coalesce(week_start("start_us") == last_week, F.lit(False)).alias("is_test"))
-    cond = [seq[k].eqNullSafe(labelled[k]) for k in keys]
-    seq = seq.join(labelled, cond).select(*[seq[c] for c in seq.columns], "is_test")
+    start = F.min("us").over(Window.partitionBy(*keys))
+    seq = deal_out(seq, *keys).withColumn("is_test", F.coalesce(week_start(start) == last_week, F.lit(False)))
     train = seq.where(~F.col("is_test"))
     test = seq.where(F.col("is_test"))
 
