@@ -195,7 +195,7 @@ def next_action_model(app_events: DataFrame, test_week=None) -> DataFrame:
     ev = session_events_us(app_events).where(F.col("user_id").isNotNull())
     keys, order = list(SESSION_KEYS), ["us", "event_name"]
     seq = attach_next(ev, keys, order, ["event_name", "us"], F.col("hour"), names=["nxt", "nxt_us"])
-    seq = attach_next(seq, keys, order, ["nxt"], F.col("hour"), names=["nxt2"])
+    seq = attach_next(deal_out(seq, *keys, "hour"), keys, order, ["nxt"], F.col("hour"), names=["nxt2"])
     newest = app_events.agg(F.to_date(F.max("shard"), "yyyyMMdd")).scalar()
     last_week = F.lit(parse_date(test_week)) if test_week else F.trunc(F.date_sub(newest, 6), "week")
     start = F.min("us").over(Window.partitionBy(*keys))

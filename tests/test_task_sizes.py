@@ -87,3 +87,11 @@ def test_erasure_keeps_rows_compressed_in_between(spark, scratch):
     found = erase_users(spark, f"{scratch}/stored", spark.createDataFrame([("u7",)], "user_id string")).where("table_name = 'app_events'").first()
     assert found["rows_removed"] == 10 and found["rows_after"] == 2995
     assert size(shared) - before < 3 * stored
+
+
+def test_next_action_model_leaves_no_shuffle_of_sessions_to_the_number_of_cores(spark, scratch, monkeypatch):
+    _stored(spark, scratch)
+    monkeypatch.setattr(scan, "BYTES_AT_ONCE", 1 << 10)
+    plan = jobs.next_action_model(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [x for x in plan.splitlines() if "Exchange hashpartitioning(" in x and "session#" in x]
+    assert shuffles and not [x for x in shuffles if "ENSURE_REQUIREMENTS" in x]
