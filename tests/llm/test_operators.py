@@ -113,6 +113,28 @@ def test_crowds_of_small_or_partly_common_texts_list_nothing_in_common(spark):
     assert_near_duplicates(spark, [*texts, texts[0] + " more", shared, shared + " more"], 5, 80)
 
 
+def test_long_texts_below_the_threshold_do_not_become_pairs(spark, monkeypatch):
+    base, texts = prose(5, 3000, "abcdefghijklmnop").split(), []
+    for k in range(24):
+        text = list(base)
+        for place in random.Random(k).sample(range(len(text)), 55):
+            text[place] = f"new{k}x{place}"
+        texts.append(" ".join(text))
+    texts.append(texts[-1] + " more")
+    compared, linked = [], near_duplicates._linked
+    monkeypatch.setattr(near_duplicates, "_linked", lambda pairs, *args: compared.append(pairs.count()) or linked(pairs, *args))
+    found = near_duplicates.near_duplicates(table(spark, texts)).where("doc_id != component_id").collect()
+    assert [(r["doc_id"], r["component_id"]) for r in found] == [(24, 23)]
+    # First each text with its groups' pivots, then the others: only the two that link are near enough.
+    assert compared[1] <= 1
+
+
+def test_keys_of_the_same_documents_are_one_group(spark):
+    listed = spark.createDataFrame([(k, d) for k in range(50) for d in (3, 8, 9)] + [(50, 3), (50, 9), (51, 4)], "key long, doc_id long")
+    found = near_duplicates._groups(listed).groupBy("key", "pivot").agg(F.sort_array(F.collect_list("doc_id")).alias("ids")).collect()
+    assert sorted((r["pivot"], r["ids"]) for r in found) == [(3, [3, 8, 9]), (3, [3, 9])]
+
+
 @pytest.mark.parametrize("crowd", [50_000, 0])
 def test_repeated_bytes_match_every_window(spark, crowd):
     shared, n = prose(50, 200), 300
