@@ -268,6 +268,17 @@ def test_fingerprints_estimate_weighted_similarity(spark):
     assert abs(np.mean(errors)) < 0.05 and found[3]["marks"] == found[4]["marks"] and found[3]["near_next"] == 1
 
 
+def test_fingerprints_are_shuffled_once_to_meet_the_next_ones(spark):
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = fingerprints.edit_likeness(table(spark, [prose(k, 50) for k in range(9)]))
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_shortages_go_to_siblings_first(spark):
     rows = [("r", "a", 10, 1.0), ("r", "b", 1000, 1.0), ("r", "c", 1000, 2.0)]
     nodes = spark.createDataFrame(rows, "above string, node string, capacity long, weight double").withColumn("budget", F.lit(310))
