@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -214,6 +215,18 @@ def test_languages_of_held_out_and_mixed_texts(spark):
     assert language.train_language_model(docs.limit(0)) is None
 
 
+def test_labelling_takes_no_more_memory_for_more_texts():
+    model = language.LanguageModel(list("abcde"), np.ones((language.BUCKETS, 5), np.float32), np.eye(5, dtype=np.float32))
+    most = []
+    for n in (3500, 7000):
+        batch = pa.RecordBatch.from_pydict({"doc_id": list(range(n)), "text": ["a bc " * 100] * n, "has_letter": [True] * n})
+        tracemalloc.start()
+        assert sum(x.num_rows for x in language._labeller(model)(iter([batch]))) == n
+        most.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert most[1] < 1.3 * most[0] and most[1] < 150 << 20
+
+
 def test_site_lines_by_share_of_pages(spark):
     page = lambda k: f"<head><title>t</title></head><nav>Menu</nav><p>Own line {k}</p><p>{'Rare' if k == 3 else 'x' + str(k)}</p>"
     rows = [(k, "http://User@Site.example:80/a", page(k)) for k in range(10)] + [(20, None, None), (21, "http://other.example/", "<p>Menu")]
