erase_users: write the remaining rows once, count a load's shards once

Symptom: erase_users and the loads before it read every table many times over for one small report.
Evidence: over 0.13 GB of tables it read 91.7 million rows with 76 exchanges in its plans; each load listed and counted its shards in five separate passes, and each erasure stored the remaining rows before writing them again.
Fix: a load counts its rows per shard in one pass and uses the counts for clearing and recording; an erasure writes the remaining rows straight into their shards, which Spark replaces only once all new files are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1745 -> 1411 s, shuffle 6.93 -> 6.93 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 3.58 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6063 -> 4707 s, shuffle 41.74 -> 41.73 GB, spill 0.00 -> 0.00 GB, read 31.02 -> 21.29 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 1722 -> 1214 s, shuffle 7.03 -> 7.03 GB, spill 0.00 -> 0.00 GB, read 5.31 -> 3.66 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -29,9 +29,9 @@ def _erase(spark: SparkSession, path: str, schema, owner: str, users: DataFrame)
     losing = [shard for shard, _, gone in counts if gone]
     if losing:
         touched = rows.where(F.col("shard").isin(losing))
-        kept = stored_checkpoint(touched.join(users, F.col("__owner") == users["user_id"], "left_anti").drop("__owner"))
-        write_shards(kept, path)
-        clear_shards(spark, path, spark.createDataFrame([(s,) for s in losing], "shard string"), kept, schema)
+        # Spark replaces the shards only after all their new files are written, so they can be read until then.
+        write_shards(touched.join(users, F.col("__owner") == users["user_id"], "left_anti").drop("__owner"), path)
+        clear_shards(spark, path, [shard for shard, n, gone in counts if n == gone], schema)
     return counts
 
 

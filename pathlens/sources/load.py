@@ -82,21 +82,26 @@ def replace_partition(rows: DataFrame, target: str, partition: str, value: F.Col
     return n
 
 
-def clear_shards(spark: SparkSession, target: str, requested: DataFrame, kept: DataFrame, schema: T.StructType) -> None:
-    """Empty the stored partitions of ``requested`` shards that have no row in ``kept``.
+def clear_shards(spark: SparkSession, target: str, shards: list[str], schema: T.StructType) -> None:
+    """Empty the stored partitions of ``shards``.
 
     A partition write leaves partitions alone for which it has no rows, so
     these are overwritten with an empty file each.
     """
-    stored = spark.read.schema(schema).parquet(target).select("shard").distinct()
-    stale = stored.join(requested.select("shard").distinct(), "shard").join(kept.select("shard").distinct(), "shard", "left_anti")
+    if not shards:
+        return
+    stale = select_shards(spark.read.schema(schema).parquet(target), shards).select("shard").distinct()
     empty = spark.createDataFrame([], schema).drop("shard")
     for row in stale.collect():
         empty.write.mode("overwrite").parquet(f"{target.rstrip('/')}/shard={row['shard']}")
 
 
-def _requested(spark: SparkSession, rows: DataFrame, shards: Iterable[str] | None) -> DataFrame:
-    return rows.select("shard") if shards is None else spark.createDataFrame([(s,) for s in shards], "shard string")
+def count_shards(rows: DataFrame, shards: Iterable[str] | None = None, problem: F.Column | None = None) -> dict[str | None, tuple[int, int]]:
+    """How many rows each shard has, and how many of them have a ``problem``; 0 for those of ``shards`` without rows."""
+    bad = F.lit(None) if problem is None else problem
+    # Rows without a shard belong to none that could be loaded again, so they are not counted.
+    found = {shard: (n, aside) for shard, n, aside in rows.groupBy("shard").agg(F.count("shard"), F.count(bad)).collect()}
+    return found if shards is None else {shard: found.get(shard, (0, 0)) for shard in shards}
 
 
 def read_stored(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
@@ -104,10 +109,9 @@ def read_stored(spark: SparkSession, target: str, schema: T.StructType) -> DataF
     return spark.read.schema(schema).parquet(target).select(*schema.fieldNames())
 
 
-def record_load(requested: DataFrame, rows: DataFrame, target: str) -> None:
+def record_load(spark: SparkSession, found: dict[str | None, tuple[int, int]], target: str) -> None:
     """Append what a load found to ``<target>_loads``: shard, rows and the time; 0 for shards without rows."""
-    found = rows.groupBy("shard").agg(F.count(F.lit(1)).alias("rows"))
-    report = requested.select("shard").distinct().join(found, "shard", "left").na.fill(0, ["rows"])
+    report = spark.createDataFrame([(shard, n) for shard, (n, _) in found.items()], "shard string, rows bigint")
     report.withColumn("loaded_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}_loads")
 
 
@@ -119,10 +123,10 @@ def load_table(spark: SparkSession, source: str, target: str, schema: T.StructTy
     """
     shards = None if shards is None else list(shards)
     rows = select_shards(read_declared(spark, source, schema), shards)
-    requested = _requested(spark, rows, shards)
+    found = count_shards(rows, shards)
     write_shards(rows, target)
-    clear_shards(spark, target, requested, rows, schema)
-    record_load(requested, rows, target)
+    clear_shards(spark, target, [shard for shard, (n, _) in found.items() if not n], schema)
+    record_load(spark, found, target)
     return read_stored(spark, target, schema)
 
 
@@ -147,14 +151,14 @@ def load_user_events(spark: SparkSession, source: str, target: str, quarantine:
     """
     shards = None if shards is None else list(shards)
     rows = select_shards(read_declared(spark, source, schema), shards).withColumn("reason", user_event_problem())
-    requested = _requested(spark, rows, shards)
+    found = count_shards(rows, shards, F.col("reason"))
     good, bad = rows.where(F.col("reason").isNull()).drop("reason"), rows.where(F.col("reason").isNotNull())
     set_aside = set_aside_schema(schema)
     write_shards(good, target)
     write_shards(bad.select(*set_aside.fieldNames()), quarantine)
-    clear_shards(spark, target, requested, good, schema)
-    clear_shards(spark, quarantine, requested, bad, set_aside)
-    record_load(requested, rows, target)
+    clear_shards(spark, target, [shard for shard, (n, aside) in found.items() if n == aside], schema)
+    clear_shards(spark, quarantine, [shard for shard, (_, aside) in found.items() if not aside], set_aside)
+    record_load(spark, found, target)
     return read_stored(spark, target, schema)
 
 
