@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pathlens.functions.clock import date_literal, parse_date, shard_label
 from pathlens.plans import reports
-from pathlens.sources.load import load_table, load_user_events, read_stored, replace_partition, set_aside_schema
+from pathlens.sources.load import count_shards, load_table, load_user_events, replace_partition, set_aside_schema, user_event_problem
 from pathlens.sources.merge import read_if_present
 from pathlens.sources.scan import Tables, TablesUntil, table_path
 from pathlens.sources.schemas import SCHEMAS
@@ -69,15 +69,19 @@ def daily_refresh(spark: SparkSession, delivered: str, root: str, run_date, **re
     last, out = shard_label(d), []
     for name in ("app_events", "user_events", "new_users", "user_profiles"):
         source, target, schema = table_path(delivered, name), f"{root.rstrip('/')}/{name}", SCHEMAS[name]
-        until = lambda rows: 0 if rows is None else rows.where(F.col("shard") <= last).count()
-        shards = sorted(_shards_until(spark.read.schema(schema).parquet(source), last) | _shards_until(read_if_present(spark, target, schema), last))
-        aside = 0
+        rows = spark.read.schema(schema).parquet(source).where(F.col("shard") <= last)
+        stored = _shards_until(read_if_present(spark, target, schema), last)
         if name == "user_events":
-            load_user_events(spark, source, target, f"{target}_quarantine", schema, shards)
-            aside = until(read_if_present(spark, f"{target}_quarantine", set_aside_schema(schema)))
+            quarantine = f"{target}_quarantine"
+            stored |= _shards_until(read_if_present(spark, quarantine, set_aside_schema(schema)), last)
+            found = dict.fromkeys(stored, (0, 0)) | count_shards(rows, problem=user_event_problem())
+            load_user_events(spark, source, target, quarantine, schema, sorted(found), found)
         else:
-            load_table(spark, source, target, schema, shards)
-        out.append(("load", name, until(read_stored(spark, target, schema)), aside))
+            found = dict.fromkeys(stored, (0, 0)) | count_shards(rows)
+            load_table(spark, source, target, schema, sorted(found), found)
+        aside = sum(bad for _, bad in found.values())
+        # Every shard up to the date was just replaced by its delivery, so the table holds what was counted there.
+        out.append(("load", name, sum(n for n, _ in found.values()) - aside, aside))
     written = scheduled_report_run(spark, TablesUntil(root, last), f"{root.rstrip('/')}/reports", d, **report_arguments)
     out += [("report", r["report"], r["rows_written"], 0) for r in written.collect()]
     return spark.createDataFrame(out, "stage string, name string, rows bigint, quarantined bigint")

@@ -116,14 +116,15 @@ def record_load(spark: SparkSession, found: dict[str | None, tuple[int, int]], t
 
 
 def load_table(spark: SparkSession, source: str, target: str, schema: T.StructType,
-               shards: Iterable[str] | None = None) -> DataFrame:
+               shards: Iterable[str] | None = None, found: dict[str, tuple[int, int]] | None = None) -> DataFrame:
     """Load delivered rows of ``shards`` (default all) unchanged; return the stored table.
 
     A requested shard without delivered rows is emptied in the stored table.
+    ``found`` are the shards' counts by :func:`count_shards`, where the caller has them already.
     """
     shards = None if shards is None else list(shards)
     rows = select_shards(read_declared(spark, source, schema), shards)
-    found = count_shards(rows, shards)
+    found = count_shards(rows, shards) if found is None else found
     write_shards(rows, target)
     clear_shards(spark, target, [shard for shard, (n, _) in found.items() if not n], schema)
     record_load(spark, found, target)
@@ -143,15 +144,16 @@ def set_aside_schema(schema: T.StructType) -> T.StructType:
 
 
 def load_user_events(spark: SparkSession, source: str, target: str, quarantine: str, schema: T.StructType,
-                     shards: Iterable[str] | None = None) -> DataFrame:
+                     shards: Iterable[str] | None = None, found: dict[str, tuple[int, int]] | None = None) -> DataFrame:
     """Load flat events, setting aside rows with a NULL time or a non-canonical name.
 
     Bad rows go unchanged to ``quarantine`` with a ``reason`` column; the rest
-    go unchanged to ``target``.  Both are partitioned by shard.
+    go unchanged to ``target``.  Both are partitioned by shard.  ``found`` is
+    as in :func:`load_table`, with :func:`user_event_problem` as the problem.
     """
     shards = None if shards is None else list(shards)
     rows = select_shards(read_declared(spark, source, schema), shards).withColumn("reason", user_event_problem())
-    found = count_shards(rows, shards, F.col("reason"))
+    found = count_shards(rows, shards, F.col("reason")) if found is None else found
     good, bad = rows.where(F.col("reason").isNull()).drop("reason"), rows.where(F.col("reason").isNotNull())
     set_aside = set_aside_schema(schema)
     write_shards(good, target)

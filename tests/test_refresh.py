@@ -73,6 +73,28 @@ def test_refresh_ends_like_a_first_run_on_the_present_deliveries(spark, data_dir
     assert loads.agg(F.sum("rows")).first()[0] == counts["app_events"]
 
 
+def test_refresh_counts_each_delivery_once_and_forgets_withdrawn_rows(spark, data_dir, scratch, monkeypatch):
+    sources = {name: f"{data_dir}/sf0.001/{name}.parquet" for name in SCHEMAS}
+    monkeypatch.setattr(schedule, "table_path", lambda folder, name: f"{folder}/{name}" if name == "user_events" else sources[name])
+    monkeypatch.setattr(schedule, "report_frames", lambda *_: {"report": spark.range(3)})
+    counted, count = [], load.count_shards
+    for module in (schedule, load):
+        monkeypatch.setattr(module, "count_shards", lambda rows, *a, **b: counted.append(rows) or count(rows, *a, **b))
+    good, bad, later = ("u", "visit", 1, "20250902"), ("u", "VISIT ", 1, "20250901"), ("u", "visit", None, "20251006")
+    for delivery, rows in (("first", [good, good, bad, later]), ("second", [good, later])):
+        spark.createDataFrame(rows, USER_EVENTS_SCHEMA).write.parquet(f"{scratch}/{delivery}/user_events")
+    run = lambda delivery, root: {tuple(r) for r in schedule.daily_refresh(spark, f"{scratch}/{delivery}", f"{scratch}/{root}", "2025-10-05").collect()}
+    assert ("load", "user_events", 2, 1) in run("first", "twice")
+    assert len(counted) == 4
+    found = run("second", "twice")
+    assert ("load", "user_events", 1, 0) in found and found == run("second", "once")
+    tables = [("user_events", USER_EVENTS_SCHEMA), ("user_events_quarantine", load.set_aside_schema(USER_EVENTS_SCHEMA))]
+    assert [load.read_stored(spark, f"{scratch}/twice/{name}", schema).count() for name, schema in tables] == [1, 0]
+    for name in ("app_events", "new_users", "user_profiles"):
+        rows = load.read_stored(spark, f"{scratch}/twice/{name}", SCHEMAS[name]).count()
+        assert ("load", name, rows, 0) in found and rows
+
+
 def test_a_report_that_fails_last_keeps_its_partition(spark, data_dir, scratch, monkeypatch):
     tables = Tables(os.path.join(data_dir, "sf0.001"))
     frames = lambda fails: lambda *_: {"report": spark.range(100).repartition(3).select("id", F.when(F.lit(fails) & (F.col("id") == 99), F.raise_error(F.lit("made up"))).alias("x"))}
